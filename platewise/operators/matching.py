@@ -65,19 +65,34 @@ def lookup_exact(names: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def lookup_foods(names: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Exact match, else the shortest catalog name containing the key, else none.
-    Columns: name, key, food_name, match_type."""
-    exact = lookup_exact(names, catalog)
-    part = partial_index(catalog).withColumnRenamed("food_name", "partial_food")
-    joined = exact.join(part, exact["key"] == part["sub"], "left")
-    food = F.coalesce(F.col("food_name"), F.when(F.col("key") != "", F.col("partial_food")))
+def attach_match(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``key``, ``food_name`` and ``match_type`` to rows holding a ``name``: exact match,
+    else the shortest catalog name containing the key, else none (also for a null name).
+
+    Two left equi-joins against catalog-derived indexes, so it also works row by row on a
+    stream (stream-static joins)."""
+    exact = exact_index(catalog).select(F.col("match_key").alias("_ekey"), F.col("food_name").alias("_exact"))
+    part = partial_index(catalog).select(F.col("sub").alias("_pkey"), F.col("food_name").alias("_partial"))
+    keyed = rows.withColumn("key", name_key(F.col("name")))
+    joined = keyed.join(exact, F.col("key") == F.col("_ekey"), "left").join(
+        part, F.col("key") == F.col("_pkey"), "left"
+    )
+    usable = F.col("key") != ""
+    food = F.when(usable, F.coalesce(F.col("_exact"), F.col("_partial")))
     match_type = (
-        F.when(F.col("food_name").isNotNull(), F.lit(MATCH_EXACT))
+        F.when(usable & F.col("_exact").isNotNull(), F.lit(MATCH_EXACT))
         .when(food.isNotNull(), F.lit(MATCH_PARTIAL))
         .otherwise(F.lit(MATCH_NONE))
     )
-    return joined.select("name", "key", food.alias("food_name"), match_type.alias("match_type"))
+    return joined.withColumn("food_name", food).withColumn("match_type", match_type).drop(
+        "_ekey", "_exact", "_pkey", "_partial"
+    )
+
+
+def lookup_foods(names: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Exact match, else the shortest catalog name containing the key, else none.
+    Columns: name, key, food_name, match_type."""
+    return attach_match(names.select("name"), catalog).select("name", "key", "food_name", "match_type")
 
 
 def _verified(v: Column) -> Column:
