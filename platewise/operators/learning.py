@@ -19,8 +19,17 @@ from pyspark.sql import functions as F
 from platewise.functions.keys import lowered_trimmed
 from platewise.functions.numbers import score_value
 
-HOLD_OUT = F.col("response_id") % 10 == 0
-VALIDATE = F.col("response_id") % 10 == 1
+
+
+def _held_out():
+    """Every tenth reply (response_id % 10 = 0) is held out for evaluation."""
+    return F.col("response_id") % 10 == 0
+
+
+def _validation():
+    """A tenth of the training rows, used to choose between the model and the baseline."""
+    return F.col("response_id") % 10 == 1
+
 FEATURES = ("calories", "protein", "carbs", "fat")
 
 
@@ -53,8 +62,8 @@ def cuisine_from_ingredients(accepted: DataFrame) -> DataFrame:
     """Multinomial naive Bayes over ingredient counts, trained on all but every tenth reply,
     with the most frequent cuisine as the fallback model."""
     ex = cuisine_examples(accepted)
-    train, held = ex.filter(~HOLD_OUT), ex.filter(HOLD_OUT)
-    fit_part, check_part = train.filter(~VALIDATE), train.filter(VALIDATE)
+    train, held = ex.filter(~_held_out()), ex.filter(_held_out())
+    fit_part, check_part = train.filter(~_validation()), train.filter(_validation())
     majority = _most_frequent(train, "actual")
     use_model = False
     if check_part.limit(1).count() and fit_part.limit(1).count():
@@ -101,8 +110,8 @@ def health_score_model(history: DataFrame, flat: DataFrame) -> DataFrame:
     """Ridge regression of the health score on the four amounts, trained on all but every tenth
     reply, with the training mean as the fallback model."""
     ex = score_examples(history, flat)
-    train, held = ex.filter(~HOLD_OUT), ex.filter(HOLD_OUT)
-    fit_part, check_part = train.filter(~VALIDATE), train.filter(VALIDATE)
+    train, held = ex.filter(~_held_out()), ex.filter(_held_out())
+    fit_part, check_part = train.filter(~_validation()), train.filter(_validation())
     mean = train.select(F.avg("actual")).first()[0]
     use_model = False
     if check_part.limit(1).count() and fit_part.limit(2).count() > 1:
