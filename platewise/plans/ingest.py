@@ -77,7 +77,11 @@ def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, qua
             new_history = new_history.join(
                 existing.select("user_id", "seq", "day"), ["user_id", "seq", "day"], "left_anti"
             )
-        new_history.write.mode("append").partitionBy("day").parquet(history_path)
+        # Range-partitioning on (day, user_id) gives each task a contiguous slice of days, so a
+        # task writes few, user-clustered files per day (and a busy day is split by users).
+        new_history.repartitionByRange("day", "user_id").write.mode("append").partitionBy("day").parquet(
+            history_path
+        )
 
         rejected = parsed.filter(F.col("reject_reason").isNotNull()).withColumn(
             "day", utc_date(F.col("captured_at"))
@@ -86,7 +90,9 @@ def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, qua
         held = read_parquet_or_none(spark, quarantine_path)
         if held is not None:
             rejected = rejected.join(held.select("response_id"), "response_id", "left_anti")
-        rejected.write.mode("append").partitionBy("day").parquet(quarantine_path)
+        rejected.repartitionByRange("day", "response_id").write.mode("append").partitionBy("day").parquet(
+            quarantine_path
+        )
     finally:
         parsed.unpersist()
     return spark.read.parquet(history_path)
