@@ -179,12 +179,10 @@ def search_foods(catalog: DataFrame, query: str | None, limit: int = 8) -> DataF
 
     A null or empty query gives no rows; a blank one gives an empty key that every food
     contains. ``contains`` is literal, so % and _ have no wildcard meaning."""
-    spark = catalog.sparkSession
     if query is None or query == "":
         hits = catalog.limit(0)
     else:
-        key = spark.range(1).select(name_key(F.lit(query)).alias("key"))
-        hits = catalog.join(F.broadcast(key), F.col("match_key").contains(F.col("key")), "left_semi")
+        hits = catalog.filter(F.col("match_key").contains(name_key(F.lit(query))))
     top = hits.orderBy("food_name").limit(limit)
     rank = F.row_number().over(Window.orderBy("food_name"))
     return top.select(
