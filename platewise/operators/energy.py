@@ -109,12 +109,12 @@ def energy_targets(profiles: DataFrame) -> DataFrame:
 def budget_columns(total: Column, need: Column) -> list[Column]:
     """remaining, progress, status and amount of intake ``total`` against daily need ``need``.
 
-    Exactly 0 remaining counts as over; progress is null unless the need is positive (guarded
-    with ``when`` because ``least`` ignores nulls)."""
+    Exactly 0 remaining counts as over; progress is null unless the need is positive and there
+    is an intake (guarded with ``when`` because ``least`` ignores nulls)."""
     remaining = need - total
     return [
         remaining.alias("remaining"),
-        F.when(need > 0, F.least(F.try_divide(total, need), F.lit(1.0))).alias("progress"),
+        F.when((need > 0) & total.isNotNull(), F.least(F.try_divide(total, need), F.lit(1.0))).alias("progress"),
         F.when(remaining.isNotNull(), F.when(remaining > 0, F.lit("remaining")).otherwise(F.lit("over"))).alias("status"),
         F.abs(remaining).try_cast("bigint").alias("amount"),
     ]

@@ -31,6 +31,9 @@ def _validation():
     return F.col("response_id") % 10 == 1
 
 FEATURES = ("calories", "protein", "carbs", "fat")
+# A model replaces its baseline only when it is at least this much better on validation rows
+# (absolute accuracy, relative error), so noise alone never selects it.
+MIN_GAIN = 0.01
 
 
 def cuisine_examples(accepted: DataFrame) -> DataFrame:
@@ -72,7 +75,8 @@ def cuisine_from_ingredients(accepted: DataFrame) -> DataFrame:
         scored = IndexToString(inputCol="prediction", outputCol="guess", labels=labels).transform(
             trial.transform(check_part)
         )
-        use_model = _accuracy(scored, F.col("guess")) > _accuracy(check_part, F.lit(_most_frequent(fit_part, "actual")))
+        baseline = _accuracy(check_part, F.lit(_most_frequent(fit_part, "actual")))
+        use_model = _accuracy(scored, F.col("guess")) >= baseline + MIN_GAIN
     if use_model:
         model = _cuisine_model(train)
         labels = model.stages[0].labels
@@ -117,7 +121,8 @@ def health_score_model(history: DataFrame, flat: DataFrame) -> DataFrame:
     if check_part.limit(1).count() and fit_part.limit(2).count() > 1:
         trial = _regression(fit_part)
         fit_mean = fit_part.select(F.avg("actual")).first()[0]
-        use_model = _rmse(trial.transform(check_part), F.col("prediction")) < _rmse(check_part, F.lit(fit_mean))
+        baseline = _rmse(check_part, F.lit(fit_mean))
+        use_model = _rmse(trial.transform(check_part), F.col("prediction")) <= baseline * (1 - MIN_GAIN)
     if use_model:
         out = _regression(train).transform(held)
         return out.select("response_id", "actual", F.col("prediction").alias("predicted"))
