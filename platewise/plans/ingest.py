@@ -40,6 +40,13 @@ HISTORY_COLUMNS = (
 QUARANTINE_COLUMNS = ("response_id", "user_id", "seq", "captured_at", "received_at", "day", "reject_reason", "raw_text")
 
 
+def _by_day(df: DataFrame) -> DataFrame:
+    """Group rows by day before a day-partitioned write with a REBALANCE hint: rows are
+    hash-partitioned on day (so each task writes few day folders), and AQE splits a busy day
+    over several tasks and merges small days, so no day lands whole in one task."""
+    return df.hint("rebalance", "day")
+
+
 def write_food_catalog(catalog_files: DataFrame, path: str) -> DataFrame:
     """Load every catalog file into the typed catalog table at ``path`` and return it.
 
@@ -77,11 +84,7 @@ def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, qua
             new_history = new_history.join(
                 existing.select("user_id", "seq", "day"), ["user_id", "seq", "day"], "left_anti"
             )
-        # Range-partitioning on (day, user_id) gives each task a contiguous slice of days, so a
-        # task writes few, user-clustered files per day (and a busy day is split by users).
-        new_history.repartitionByRange("day", "user_id").write.mode("append").partitionBy("day").parquet(
-            history_path
-        )
+        _by_day(new_history).write.mode("append").partitionBy("day").parquet(history_path)
 
         rejected = parsed.filter(F.col("reject_reason").isNotNull()).withColumn(
             "day", utc_date(F.col("captured_at"))
@@ -90,9 +93,7 @@ def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, qua
         held = read_parquet_or_none(spark, quarantine_path)
         if held is not None:
             rejected = rejected.join(held.select("response_id"), "response_id", "left_anti")
-        rejected.repartitionByRange("day", "response_id").write.mode("append").partitionBy("day").parquet(
-            quarantine_path
-        )
+        _by_day(rejected).write.mode("append").partitionBy("day").parquet(quarantine_path)
     finally:
         parsed.unpersist()
     return spark.read.parquet(history_path)
