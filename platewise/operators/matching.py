@@ -65,14 +65,21 @@ def lookup_exact(names: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def attach_match(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_indexes(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(exact index, partial index) of a catalog; both depend on the catalog only, so a catalog
+    release can write them once next to the catalog table."""
+    return exact_index(catalog), partial_index(catalog)
+
+
+def attach_match(rows: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Add ``key``, ``food_name`` and ``match_type`` to rows holding a ``name``: exact match,
     else the shortest catalog name containing the key, else none (also for a null name).
 
     Two left equi-joins against catalog-derived indexes, so it also works row by row on a
-    stream (stream-static joins)."""
-    exact = exact_index(catalog).select(F.col("match_key").alias("_ekey"), F.col("food_name").alias("_exact"))
-    part = partial_index(catalog).select(F.col("sub").alias("_pkey"), F.col("food_name").alias("_partial"))
+    stream (stream-static joins). ``indexes`` are the catalog's precomputed match indexes."""
+    exact_idx, partial_idx = indexes or match_indexes(catalog)
+    exact = exact_idx.select(F.col("match_key").alias("_ekey"), F.col("food_name").alias("_exact"))
+    part = partial_idx.select(F.col("sub").alias("_pkey"), F.col("food_name").alias("_partial"))
     keyed = rows.withColumn("key", name_key(F.col("name")))
     joined = keyed.join(exact, F.col("key") == F.col("_ekey"), "left").join(
         part, F.col("key") == F.col("_pkey"), "left"
@@ -89,17 +96,17 @@ def attach_match(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def lookup_foods(names: DataFrame, catalog: DataFrame) -> DataFrame:
+def lookup_foods(names: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Exact match, else the shortest catalog name containing the key, else none.
     Columns: name, key, food_name, match_type."""
-    return attach_match(names.select("name"), catalog).select("name", "key", "food_name", "match_type")
+    return attach_match(names.select("name"), catalog, indexes).select("name", "key", "food_name", "match_type")
 
 
 def _verified(v: Column) -> Column:
     return F.struct(v.alias("text"), F.lit(None).cast("double").alias("num"))
 
 
-def enrich(analyses: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich(analyses: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Overwrite nutrients, allergens and cuisine with catalog values where the name matches.
 
     Adds ``match_type``, ``catalog_food`` and ``was_enriched``; keeps every other column and the
@@ -107,7 +114,7 @@ def enrich(analyses: DataFrame, catalog: DataFrame) -> DataFrame:
     ``g`` unit; no portion scaling. Names are resolved once per distinct name and joined back;
     AQE splits the partitions of very popular names in that join."""
     names = distinct_names(analyses)
-    found = lookup_foods(names, catalog).join(
+    found = lookup_foods(names, catalog, indexes).join(
         catalog.select(
             F.col("food_name"),
             F.col("calories").alias("_c_calories"),

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.operators import matching
 from platewise.operators.history import flatten_history
 from platewise.plans.ingest import append_history, parse_distinct_replies, write_food_catalog
 from platewise.storage import fresh_dir, shared_dir
@@ -38,6 +39,19 @@ def catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(_written[key])
 
 
+def match_indexes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The catalog's exact and partial match indexes, written once next to the catalog."""
+    key = ("indexes", *_stamp(spark, tables_dir, ("catalog_files",)))
+    if key not in _written:
+        root = fresh_dir(spark, "catalog-indexes")
+        exact, partial = matching.match_indexes(catalog_table(spark, tables_dir))
+        exact.write.parquet(f"{root}/exact")
+        partial.write.parquet(f"{root}/partial")
+        _written[key] = root
+    root = _written[key]
+    return spark.read.parquet(f"{root}/exact"), spark.read.parquet(f"{root}/partial")
+
+
 def parsed_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct reply with its parsed analysis or reject reason, written once."""
     key = ("parsed", *_stamp(spark, tables_dir, ("meal_responses",)))
@@ -58,6 +72,7 @@ def history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
             catalog_table(spark, tables_dir),
             f"{root}/history",
             f"{root}/quarantine",
+            match_indexes(spark, tables_dir),
         )
         _written[key] = f"{root}/history"
     return spark.read.parquet(_written[key])

@@ -61,14 +61,14 @@ def parse_distinct_replies(replies: DataFrame) -> DataFrame:
     return parse_replies(replies.dropDuplicates(["response_id"]))
 
 
-def history_rows(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+def history_rows(parsed: DataFrame, catalog: DataFrame, indexes=None) -> DataFrame:
     """Accepted, enriched analyses in the history table's shape."""
     ok = parsed.filter(F.col("reject_reason").isNull())
-    enriched = enrich(ok, catalog).withColumn("day", utc_date(F.col("captured_at")))
+    enriched = enrich(ok, catalog, indexes).withColumn("day", utc_date(F.col("captured_at")))
     return enriched.select(*HISTORY_COLUMNS)
 
 
-def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
+def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, quarantine_path: str, indexes=None) -> DataFrame:
     """Append accepted analyses to history (partitioned by day) and rejected replies to the
     quarantine, each exactly once.
 
@@ -78,7 +78,7 @@ def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, qua
     spark = parsed.sparkSession
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        new_history = history_rows(parsed, catalog)
+        new_history = history_rows(parsed, catalog, indexes)
         existing = read_parquet_or_none(spark, history_path)
         if existing is not None:
             new_history = new_history.join(
@@ -100,11 +100,12 @@ def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, qua
 
 
 def ingest_meal_analyses(
-    replies: DataFrame, catalog: DataFrame, history_path: str, quarantine_path: str
+    replies: DataFrame, catalog: DataFrame, history_path: str, quarantine_path: str, indexes=None
 ) -> DataFrame:
     """Parse replies, enrich accepted ones against the catalog, quarantine rejected ones and
-    append each accepted reply to the history table once. Returns the history table."""
-    return append_history(parse_distinct_replies(replies), catalog, history_path, quarantine_path)
+    append each accepted reply to the history table once. Returns the history table.
+    ``indexes`` are the catalog's precomputed match indexes, if written."""
+    return append_history(parse_distinct_replies(replies), catalog, history_path, quarantine_path, indexes)
 
 
 ENRICHED_FIELDS = ("match_type", "catalog_food", "nutrients", "allergens", "cuisine")

@@ -49,8 +49,9 @@ def ingest_meal_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "ingest")
     replies = read_table(spark, tables_dir, "meal_responses")
     catalog = context.catalog_table(spark, tables_dir)
-    run_ingest(replies, catalog, f"{root}/history", f"{root}/quarantine")
-    out = run_ingest(replies, catalog, f"{root}/history", f"{root}/quarantine")
+    indexes = context.match_indexes(spark, tables_dir)
+    run_ingest(replies, catalog, f"{root}/history", f"{root}/quarantine", indexes)
+    out = run_ingest(replies, catalog, f"{root}/history", f"{root}/quarantine", indexes)
     return out.select(*HISTORY_OUTPUT)
 
 
@@ -61,12 +62,14 @@ def lookup_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = matching.distinct_names(_accepted(spark, tables_dir))
-    return matching.lookup_foods(names, context.catalog_table(spark, tables_dir))
+    return matching.lookup_foods(names, context.catalog_table(spark, tables_dir), context.match_indexes(spark, tables_dir))
 
 
 def enriched_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted replies after catalog correction, all reply columns kept."""
-    return matching.enrich(_accepted(spark, tables_dir), context.catalog_table(spark, tables_dir))
+    return matching.enrich(
+        _accepted(spark, tables_dir), context.catalog_table(spark, tables_dir), context.match_indexes(spark, tables_dir)
+    )
 
 
 def enrich_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +137,8 @@ def _matched_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted replies (before correction) with their matched food's calories and cuisine."""
     ok = _accepted(spark, tables_dir)
     catalog = context.catalog_table(spark, tables_dir)
-    found = matching.lookup_foods(matching.distinct_names(ok), catalog).filter(F.col("food_name").isNotNull())
+    found = matching.lookup_foods(matching.distinct_names(ok), catalog, context.match_indexes(spark, tables_dir))
+    found = found.filter(F.col("food_name").isNotNull())
     foods = catalog.select(
         "food_name", F.col("calories").alias("food_calories"), F.col("cuisine").alias("food_cuisine")
     )

@@ -37,7 +37,9 @@ def stream_meal_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = context.catalog_table(spark, tables_dir)
     for _ in range(2):
         replies = read_stream(spark, tables_dir, "meal_responses")
-        jobs.meal_ingest_stream(replies, catalog, f"{root}/history", f"{root}/quarantine", f"{root}/checkpoint")
+        jobs.meal_ingest_stream(
+            replies, catalog, f"{root}/history", f"{root}/quarantine", f"{root}/checkpoint", context.match_indexes(spark, tables_dir)
+        )
     history = spark.read.parquet(f"{root}/history")
     return history.select(*[c for c in STREAM_HISTORY_COLUMNS if c in HISTORY_OUTPUT])
 
@@ -55,7 +57,7 @@ def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = context.catalog_table(spark, tables_dir)
-    stream = jobs.match_monitor(read_stream(spark, tables_dir, "meal_responses"), catalog)
+    stream = jobs.match_monitor(read_stream(spark, tables_dir, "meal_responses"), catalog, context.match_indexes(spark, tables_dir))
     return _aggregate(spark, stream, ["hour_start"], "stream-matches")
 
 

@@ -26,7 +26,9 @@ def _count_if(cond) -> F.Column:
 # Continuous ingest -------------------------------------------------------------------------
 
 
-def meal_ingest_stream(replies: DataFrame, catalog: DataFrame, history_path: str, quarantine_path: str, checkpoint: str) -> None:
+def meal_ingest_stream(
+    replies: DataFrame, catalog: DataFrame, history_path: str, quarantine_path: str, checkpoint: str, indexes=None
+) -> None:
     """Ingest a stream of replies into the history and quarantine tables.
 
     Each micro-batch runs the batch ingest step, which skips (user_id, seq) already in history
@@ -34,7 +36,7 @@ def meal_ingest_stream(replies: DataFrame, catalog: DataFrame, history_path: str
     delivered again in a later batch, adds nothing."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        append_history(parse_distinct_replies(batch), catalog, history_path, quarantine_path)
+        append_history(parse_distinct_replies(batch), catalog, history_path, quarantine_path, indexes)
 
     run_to_end(replies, ingest, checkpoint, output_mode="append")
 
@@ -53,11 +55,11 @@ def reject_monitor(replies: DataFrame) -> DataFrame:
     )
 
 
-def match_monitor(replies: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_monitor(replies: DataFrame, catalog: DataFrame, indexes=None) -> DataFrame:
     """Streaming aggregate: per UTC hour of received_at, accepted distinct replies by catalog
     match type (stream-static joins against the catalog indexes)."""
     parsed = parse_replies(replies.dropDuplicates(["response_id"])).filter(F.col("reject_reason").isNull())
-    matched = attach_match(parsed, catalog)
+    matched = attach_match(parsed, catalog, indexes)
     m = F.col("match_type")
     return matched.groupBy(utc_hour_start(F.col("received_at")).alias("hour_start")).agg(
         F.count("*").alias("accepted"),
