@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.json_values import field, json_type, loose, string_list, string_or_null
+from platewise.functions.json_values import json_type, loose, string_list, string_or_null
 
 TEXT_FIELDS = ("name", "short_description", "cuisine", "how_its_made")
 LIST_FIELDS = ("ingredients", "allergens", "dietary_tags", "health_benefits", "health_concerns")
@@ -34,10 +34,18 @@ REJECT_REASONS = ("no_json", "invalid_json", "missing_name", "bad_name", "bad_nu
 
 
 def json_slice(raw: Column) -> Column:
-    """Text from the first '{' to the last '}', or null when there is no such slice."""
+    """Text from the first '{' to the last '}', or null when there is no such slice.
+
+    The greedy regex runs only when a '}' follows the first '{' (found with linear byte
+    searches), so it never backtracks over the text more than once."""
     first = F.instr(raw, "{")
-    last = F.length(raw) - F.instr(F.reverse(raw), "}") + 1
-    return F.when((first > 0) & (F.instr(raw, "}") > 0) & (last > first), F.substring(raw, first, last - first + 1))
+    after_last_close = F.length(F.substring_index(raw, "}", -1))
+    last = F.length(raw) - after_last_close
+    return F.when((first > 0) & (last > first), F.regexp_extract(raw, r"(?s)\{.*\}", 0))
+
+
+def _variant_struct(keys) -> str:
+    return "struct<" + ",".join(f"{k}:variant" for k in keys) + ">"
 
 
 def parse_replies(replies: DataFrame, raw_col: str = "raw_text") -> DataFrame:
@@ -45,7 +53,8 @@ def parse_replies(replies: DataFrame, raw_col: str = "raw_text") -> DataFrame:
 
     All input columns are kept. Accepted rows get the 11 analysis fields; rejected rows get
     nulls in them. Nutrient amounts and the health score stay ``loose`` (text or number) because
-    each report reads them by its own rule.
+    each report reads them by its own rule. The parsed object is cast once into a struct of
+    per-key variants (absent keys become null), so each field is looked up once per row.
     """
     sliced = json_slice(F.col(raw_col))
     wrapped = F.try_parse_json(F.concat(F.lit("["), sliced, F.lit("]")))
@@ -53,32 +62,30 @@ def parse_replies(replies: DataFrame, raw_col: str = "raw_text") -> DataFrame:
     obj = F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")
     single = obj.isNotNull() & F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
     df = df.withColumn("_obj", F.when(single, obj))
+    df = df.withColumn("_f", F.try_variant_get(F.col("_obj"), "$", _variant_struct(ANALYSIS_FIELDS)))
+    df = df.withColumn("_n", F.try_variant_get(F.col("_f.nutrients"), "$", _variant_struct(NUTRIENTS)))
 
-    o = F.col("_obj")
-    name_v = field(o, "name")
-    name_t = json_type(name_v)
-    nutrients_v = field(o, "nutrients")
+    name_v = F.col("_f.name")
+    nutrients_v = F.col("_f.nutrients")
     reason = (
         F.when(~F.col("_sliced_ok"), F.lit("no_json"))
-        .when(o.isNull(), F.lit("invalid_json"))
+        .when(F.col("_obj").isNull(), F.lit("invalid_json"))
         .when(name_v.isNull(), F.lit("missing_name"))
-        .when(~name_t.isin("STRING", "VOID"), F.lit("bad_name"))
-        .when(nutrients_v.isNotNull() & ~json_type(nutrients_v).startswith("OBJECT"), F.lit("bad_nutrients"))
+        .when(~json_type(name_v).isin("STRING", "VOID"), F.lit("bad_name"))
+        .when(nutrients_v.isNotNull() & F.col("_n").isNull(), F.lit("bad_nutrients"))
     )
     df = df.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
 
     fields: dict[str, Column] = {}
     for key in TEXT_FIELDS:
-        fields[key] = string_or_null(field(o, key))
+        fields[key] = string_or_null(F.col(f"_f.{key}"))
     for key in LIST_FIELDS:
-        fields[key] = string_list(field(o, key))
-    nutrients = F.when(
-        nutrients_v.isNotNull(),
-        F.struct(*[loose(field(nutrients_v, k)).alias(k) for k in NUTRIENTS]),
+        fields[key] = string_list(F.col(f"_f.{key}"))
+    fields["nutrients"] = F.when(
+        nutrients_v.isNotNull(), F.struct(*[loose(F.col(f"_n.{k}")).alias(k) for k in NUTRIENTS])
     )
-    fields["nutrients"] = nutrients
-    fields["health_score"] = loose(field(o, "health_score"))
+    fields["health_score"] = loose(F.col("_f.health_score"))
     typed = [F.when(ok, c).alias(k) for k, c in fields.items()]
     keep = [c for c in replies.columns]
     return df.select(*keep, *typed, "reject_reason")
