@@ -9,6 +9,7 @@ later reports in the same process reuse what was written.
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from platewise.storage import fresh_dir, shared_dir
 from platewise.sources.tables import read_table, table_path
 
 _written: dict[tuple, str] = {}
+# Builds are serialised so concurrent reports in one process build each table once.
+_build_lock = threading.RLock()
 
 
 def _stamp(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> tuple:
@@ -32,22 +35,24 @@ def _stamp(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> tupl
 def catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed food catalog (one row per name, latest definition)."""
     key = ("catalog", *_stamp(spark, tables_dir, ("catalog_files",)))
-    if key not in _written:
-        path = fresh_dir(spark, "catalog")
-        write_food_catalog(read_table(spark, tables_dir, "catalog_files"), path)
-        _written[key] = path
+    with _build_lock:
+        if key not in _written:
+            path = fresh_dir(spark, "catalog")
+            write_food_catalog(read_table(spark, tables_dir, "catalog_files"), path)
+            _written[key] = path
     return spark.read.parquet(_written[key])
 
 
 def match_indexes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The catalog's exact and partial match indexes, written once next to the catalog."""
     key = ("indexes", *_stamp(spark, tables_dir, ("catalog_files",)))
-    if key not in _written:
-        root = fresh_dir(spark, "catalog-indexes")
-        exact, partial = matching.match_indexes(catalog_table(spark, tables_dir))
-        exact.write.parquet(f"{root}/exact")
-        partial.write.parquet(f"{root}/partial")
-        _written[key] = root
+    with _build_lock:
+        if key not in _written:
+            root = fresh_dir(spark, "catalog-indexes")
+            exact, partial = matching.match_indexes(catalog_table(spark, tables_dir))
+            exact.write.parquet(f"{root}/exact")
+            partial.write.parquet(f"{root}/partial")
+            _written[key] = root
     root = _written[key]
     return spark.read.parquet(f"{root}/exact"), spark.read.parquet(f"{root}/partial")
 
@@ -55,26 +60,28 @@ def match_indexes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 def parsed_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct reply with its parsed analysis or reject reason, written once."""
     key = ("parsed", *_stamp(spark, tables_dir, ("meal_responses",)))
-    if key not in _written:
-        path = fresh_dir(spark, "parsed-replies")
-        parse_distinct_replies(read_table(spark, tables_dir, "meal_responses")).write.parquet(path)
-        _written[key] = path
+    with _build_lock:
+        if key not in _written:
+            path = fresh_dir(spark, "parsed-replies")
+            parse_distinct_replies(read_table(spark, tables_dir, "meal_responses")).write.parquet(path)
+            _written[key] = path
     return spark.read.parquet(_written[key])
 
 
 def history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched history after ingesting every reply of the folder."""
     key = ("history", *_stamp(spark, tables_dir, ("meal_responses", "catalog_files")))
-    if key not in _written:
-        root = fresh_dir(spark, "history")
-        append_history(
-            parsed_replies(spark, tables_dir),
-            catalog_table(spark, tables_dir),
-            f"{root}/history",
-            f"{root}/quarantine",
-            match_indexes(spark, tables_dir),
-        )
-        _written[key] = f"{root}/history"
+    with _build_lock:
+        if key not in _written:
+            root = fresh_dir(spark, "history")
+            append_history(
+                parsed_replies(spark, tables_dir),
+                catalog_table(spark, tables_dir),
+                f"{root}/history",
+                f"{root}/quarantine",
+                match_indexes(spark, tables_dir),
+            )
+            _written[key] = f"{root}/history"
     return spark.read.parquet(_written[key])
 
 

@@ -121,26 +121,39 @@ def daily_budget(current: DataFrame, targets: DataFrame) -> DataFrame:
 # Favorites ----------------------------------------------------------------------------------
 
 
+# Users are spread over this many buckets in the favorites event store; a micro-batch reads
+# only the buckets of the users it touches.
+STORE_BUCKETS = 256
+
+
 def favorites_stream(events: DataFrame, history: DataFrame, store_path: str, out_path: str, checkpoint: str) -> None:
     """Keep every user's current favorites as favorite actions stream in, in any order.
 
-    The state is a durable event store: each micro-batch adds its events not already stored
-    (by event_id) under its own batch folder, then replays the full stored history of just the
-    users it touched and writes their new lists to a change log (an empty list leaves a marker
-    row). Events arriving out of seq order are handled because each replay sees all of a
-    user's stored events."""
+    The state is a durable event store partitioned by a hash bucket of user_id: each
+    micro-batch adds its events not already stored (by event_id) under its own batch folder,
+    then replays the stored events of just the users it touched (reading only their buckets)
+    and writes their new lists to a change log (an empty list leaves a marker row). Events
+    arriving out of seq order are handled because each replay sees all of a user's events."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.dropDuplicates(["event_id"])
-        stored = read_parquet_or_none(spark, store_path)
-        if stored is not None:
-            earlier = stored.filter(F.col("batch_id") != batch_id).select("event_id")
-            batch = batch.join(earlier, "event_id", "left_anti")
-        batch.write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
+        batch = batch.dropDuplicates(["event_id"]).withColumn(
+            "bucket", F.pmod(F.xxhash64(F.col("user_id")), F.lit(STORE_BUCKETS))
+        )
+        batch = batch.persist()
+        try:
+            buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+            stored = read_parquet_or_none(spark, store_path)
+            if stored is not None:
+                earlier = stored.filter((F.col("batch_id") != batch_id) & F.col("bucket").isin(buckets))
+                batch = batch.join(earlier.select("event_id"), "event_id", "left_anti")
+            batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{store_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
         written = spark.read.parquet(f"{store_path}/batch_id={batch_id}")
         touched = written.select("user_id").distinct()
-        events_of_touched = spark.read.parquet(store_path).drop("batch_id").join(touched, "user_id", "left_semi")
+        store = spark.read.parquet(store_path).filter(F.col("bucket").isin(buckets))
+        events_of_touched = store.drop("batch_id", "bucket").join(touched, "user_id", "left_semi")
         lists = favorites.current_favorites(events_of_touched, history)
         markers = touched.join(lists.select("user_id").distinct(), "user_id", "left_anti").select(
             "user_id",
