@@ -92,17 +92,31 @@ def score_or_zero(v: Column) -> Column:
     return F.coalesce(score_value(v), F.lit(0.0))
 
 
-def catalog_number(v: Column) -> Column:
-    """A catalog nutrient: a JSON number, or text holding one decimal number (blanks allowed)."""
-    text = unicode_trim(v["text"])
-    return F.coalesce(v["num"], _strict_decimal(text))
-
-
 def round_half_up_1(c: Column) -> Column:
     """One decimal, halves away from zero (aggregate outputs)."""
     return F.round(c, 1)
 
 
+# Exact type for sums and means: amounts are short decimals, so decimal arithmetic gives the
+# true mean (7.75, not 7.7499...) whatever the order in which partitions are added.
+EXACT = "decimal(38,9)"
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum in decimal arithmetic (order-independent); double sum if that would overflow."""
+    return F.coalesce(F.try_sum(c.try_cast(EXACT)).cast("double"), F.sum(c))
+
+
+def rounded_sum(c: Column) -> Column:
+    """Sum rounded to one decimal, halves away from zero, computed exactly."""
+    return F.coalesce(F.round(F.try_sum(c.try_cast(EXACT)), 1).cast("double"), F.round(F.sum(c), 1))
+
+
+def rounded_mean(c: Column) -> Column:
+    """Mean rounded to one decimal, halves away from zero, computed exactly."""
+    return F.coalesce(F.round(F.try_avg(c.try_cast(EXACT)), 1).cast("double"), F.round(F.avg(c), 1))
+
+
 def round_half_even_exact_1(c: Column) -> Column:
     """Nearest one-decimal number to the exact binary value, ties to even.
 

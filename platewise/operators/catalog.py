@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.json_values import field, json_type
 from platewise.functions.keys import catalog_match_key, name_key
-from platewise.functions.numbers import DECIMAL_NUMBER, round_half_up_1
+from platewise.functions.numbers import DECIMAL_NUMBER, round_half_up_1, rounded_mean
 from platewise.functions.keys import unicode_trim
 from platewise.sources.catalog_files import catalog_definitions
 
@@ -140,7 +140,7 @@ def cuisine_stats(catalog: DataFrame) -> DataFrame:
     aggregated table only."""
     stats = catalog.groupBy("cuisine").agg(
         F.count("*").alias("food_count"),
-        *[round_half_up_1(F.avg(c)).alias(f"avg_{c}") for c in NUTRIENTS],
+        *[rounded_mean(F.col(c)).alias(f"avg_{c}") for c in NUTRIENTS],
     )
     rank = F.row_number().over(Window.orderBy(F.desc("food_count"), F.asc("cuisine")))
     return stats.select(rank.cast("bigint").alias("rank"), "*")
@@ -150,7 +150,7 @@ def catalog_overview(catalog: DataFrame) -> DataFrame:
     """One row: number of foods, mean, highest and lowest calories (one decimal)."""
     return catalog.agg(
         F.count("*").alias("total_foods"),
-        round_half_up_1(F.avg("calories")).alias("avg_calories"),
+        rounded_mean(F.col("calories")).alias("avg_calories"),
         round_half_up_1(F.max("calories")).alias("max_calories"),
         round_half_up_1(F.min("calories")).alias("min_calories"),
     )

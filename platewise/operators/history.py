@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numbers import (
     amount,
-    round_half_up_1,
+    rounded_mean,
+    rounded_sum,
     score_or_zero,
     strict_grams,
     whole_amount,
@@ -90,10 +91,10 @@ def history_stats(flat: DataFrame, by: list[str]) -> DataFrame:
     decimal). Groups without rows produce nothing."""
     return flat.groupBy(*by).agg(
         F.count("*").alias("analyses"),
-        round_half_up_1(F.avg("calories")).alias("avg_calories"),
-        round_half_up_1(F.sum("calories")).alias("total_calories"),
-        round_half_up_1(F.avg("health_score")).alias("avg_health_score"),
-        round_half_up_1(F.avg("protein")).alias("avg_protein"),
+        rounded_mean(F.col("calories")).alias("avg_calories"),
+        rounded_sum(F.col("calories")).alias("total_calories"),
+        rounded_mean(F.col("health_score")).alias("avg_health_score"),
+        rounded_mean(F.col("protein")).alias("avg_protein"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.numbers import ascii_digits, round_half_up_1
+from platewise.functions.numbers import ascii_digits, exact_sum, round_half_up_1, rounded_mean, rounded_sum
 from platewise.operators.ordering import number_rows, running_totals
 from platewise.sources.tables import utc_date, week_start
 
@@ -56,8 +56,8 @@ def calorie_log_stats(live: DataFrame, by: list[str] | None = None) -> DataFrame
     """Count, total, average and largest entry per group (one decimal); no row when empty."""
     return live.groupBy(*(by or ["user_id"])).agg(
         F.count("*").alias("entries"),
-        round_half_up_1(F.sum("calories")).alias("total"),
-        round_half_up_1(F.avg("calories")).alias("average"),
+        rounded_sum(F.col("calories")).alias("total"),
+        rounded_mean(F.col("calories")).alias("average"),
         round_half_up_1(F.max("calories")).alias("max_entry"),
     )
 
@@ -108,7 +108,7 @@ def weekly_intake_trend(entries: DataFrame) -> DataFrame:
     the week before (a self-join on the week key, one row per user-week on each side)."""
     df = entries.withColumn("day", utc_date(F.col("ts"))).withColumn("week_start", week_start(F.col("day")))
     weeks = df.groupBy("user_id", "week_start").agg(
-        F.sum("calories").alias("total"), F.countDistinct("day").alias("days_logged")
+        exact_sum(F.col("calories")).alias("total"), F.countDistinct("day").alias("days_logged")
     )
     prev = weeks.select(
         "user_id", F.date_add(F.col("week_start"), 7).alias("week_start"), F.col("total").alias("_prev_total")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.numbers import rounded_sum
 from platewise.operators import energy, favorites, logs
 from platewise.plans import context
 from platewise.sources.tables import read_distinct, read_table, utc_date
@@ -92,7 +93,7 @@ def daily_budget_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     force at the end of that day."""
     entries = calorie_entries(spark, tables_dir)
     days = entries.groupBy("user_id", utc_date(F.col("ts")).alias("day")).agg(
-        F.round(F.sum("calories"), 1).alias("total")
+        rounded_sum(F.col("calories")).alias("total")
     )
     with_profile = energy.profile_at_day_end(days, read_table(spark, tables_dir, "profile_updates"))
     need = F.when(energy.profile_valid(_profile_field), energy.tdee(_profile_field))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.numbers import EXACT
 from platewise.operators import energy, favorites, logs
 from platewise.operators.matching import MATCH_EXACT, MATCH_NONE, MATCH_PARTIAL, attach_match
 from platewise.operators.parse import REJECT_REASONS, parse_replies
@@ -96,20 +97,20 @@ def daily_intake_stream(events: DataFrame, history: DataFrame) -> DataFrame:
         F.col("cal").isNotNull()
     )
     return entries.groupBy("user_id", "day").agg(
-        F.count("*").alias("entries"), F.sum("cal").alias("_sum"), F.max("cal").alias("_max")
+        F.count("*").alias("entries"), F.try_sum(F.col("cal").try_cast(EXACT)).alias("_sum"), F.max("cal").alias("_max")
     )
 
 
 def daily_budget(current: DataFrame, targets: DataFrame) -> DataFrame:
     """Budget columns for each user-day total against the user's daily need."""
     df = current.join(targets.select("user_id", "tdee"), "user_id", "left")
-    total = F.round(F.col("_sum"), 1)
+    total = F.round(F.col("_sum"), 1).cast("double")
     out = df.select(
         "user_id",
         "day",
         "entries",
         total.alias("total"),
-        F.round(F.col("_sum") / F.col("entries"), 1).alias("average"),
+        F.round(F.col("_sum") / F.col("entries"), 1).cast("double").alias("average"),
         F.round(F.col("_max"), 1).alias("max_entry"),
         "tdee",
     )
