@@ -18,7 +18,8 @@ from platewise.operators.parse import ANALYSIS_FIELDS
 
 
 def record_key() -> Column:
-    """Content key of an analysis record over its 11 fields."""
+    """Content key of an analysis record over its 11 fields (stored in the history table as
+    ``record_key`` when a row is written, so favorites need not re-hash every analysis)."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in ANALYSIS_FIELDS])), 256)
 
 
@@ -29,7 +30,8 @@ def current_favorite_rows(events: DataFrame, history: DataFrame) -> DataFrame:
     events naming no history row are ignored. A record is current when it has an add after its
     last remove; its list key is the first such add."""
     clears = events.filter(F.col("action") == "clear").groupBy("user_id").agg(F.max("seq").alias("_clear_seq"))
-    records = history.select("response_id", record_key().alias("record"))
+    stored = "record_key" in history.columns
+    records = history.select("response_id", (F.col("record_key") if stored else record_key()).alias("record"))
     acts = (
         events.filter(F.col("action").isin("add", "remove"))
         .select("user_id", "seq", "action", "response_id")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.catalog import load_food_catalog
+from platewise.operators.favorites import record_key
 from platewise.operators.matching import enrich
 from platewise.operators.parse import parse_replies
 from platewise.storage import fresh_dir, read_parquet_or_none
@@ -36,6 +37,7 @@ HISTORY_COLUMNS = (
     "match_type",
     "was_enriched",
     "catalog_food",
+    "record_key",
 )
 QUARANTINE_COLUMNS = ("response_id", "user_id", "seq", "captured_at", "received_at", "day", "reject_reason", "raw_text")
 
@@ -65,7 +67,7 @@ def history_rows(parsed: DataFrame, catalog: DataFrame, indexes=None) -> DataFra
     """Accepted, enriched analyses in the history table's shape."""
     ok = parsed.filter(F.col("reject_reason").isNull())
     enriched = enrich(ok, catalog, indexes).withColumn("day", utc_date(F.col("captured_at")))
-    return enriched.select(*HISTORY_COLUMNS)
+    return enriched.withColumn("record_key", record_key()).select(*HISTORY_COLUMNS)
 
 
 def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, quarantine_path: str, indexes=None) -> DataFrame:
@@ -150,6 +152,7 @@ def reenrich_history(history_path: str, parsed: DataFrame, old_catalog: DataFram
     hit = F.col("_hit").isNotNull()
     for c in (*ENRICHED_FIELDS, "was_enriched"):
         rewritten = rewritten.withColumn(c, F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)))
+    rewritten = rewritten.withColumn("record_key", record_key())
     rewritten.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{staging}/days")
     (
         spark.read.parquet(f"{staging}/days")

@@ -32,7 +32,7 @@ PARSED_COLUMNS = (
     "health_score",
     "reject_reason",
 )
-HISTORY_OUTPUT = tuple(c for c in HISTORY_COLUMNS if c != "catalog_food")
+HISTORY_OUTPUT = tuple(c for c in HISTORY_COLUMNS if c not in ("catalog_food", "record_key"))
 
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
