@@ -45,8 +45,8 @@ def containment_links(keys: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame, work_dir: str) -> DataFrame:
     """(key, group_key) where group_key is the smallest key of the node's component.
 
-    Each round every node takes the smallest label among itself and its neighbours; rounds
-    repeat until no label changes (at most the component diameter). Labels are written to
+    Each round every node takes the smallest label among itself and its neighbours, then the
+    label of that label; rounds repeat until no label changes. Labels are written to
     ``work_dir`` each round."""
     spark = nodes.sparkSession
     both_ways = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -58,8 +58,13 @@ def connected_components(nodes: DataFrame, links: DataFrame, work_dir: str) -> D
         round_no += 1
         offered = both_ways.join(labels.withColumnRenamed("key", "b"), "b").select(F.col("a").alias("key"), "label")
         best = labels.unionByName(offered).groupBy("key").agg(F.min("label").alias("label"))
+        # Pointer jumping: a node also takes its label's label, which halves the distance to
+        # the component minimum every round.
+        jumped = best.join(
+            best.select(F.col("key").alias("label"), F.col("label").alias("_via")), "label"
+        ).select("key", F.least("label", "_via").alias("label"))
         path = f"{work_dir}/labels-{round_no}"
-        best.write.parquet(path)
+        jumped.write.parquet(path)
         new_labels = spark.read.parquet(path)
         changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "key").filter(
             F.col("label") != F.col("_old")
