@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.json_values import field, json_type
-from platewise.functions.keys import catalog_match_key, name_key
+from platewise.functions.keys import catalog_match_key, name_key, unicode_trim
 from platewise.functions.numbers import DECIMAL_NUMBER, round_half_up_1, rounded_mean
-from platewise.functions.keys import unicode_trim
 from platewise.sources.catalog_files import catalog_definitions
 
 NUTRIENTS = ("calories", "protein", "carbs", "fat")
-CATALOG_COLUMNS = ("food_name", "calories", "protein", "carbs", "fat", "allergens", "cuisine", "match_key")
 
 
 def _is_json_number(t: Column) -> Column:

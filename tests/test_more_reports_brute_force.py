@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from platewise.plans import catalog_reports, context, log_reports, meal_reports
-from tests.test_reports_brute_force import _close, _entries, _rows, amount, half_up, key, score
+from tests.test_reports_brute_force import _close, _entries, _rows, amount, key, score
 
 FACTORS = {"Sedentary": 1.2, "Light": 1.375, "Moderate": 1.55, "Active": 1.725, "Very Active": 1.9}
 
