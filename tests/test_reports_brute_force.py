@@ -2,7 +2,6 @@
 the collected history and event rows."""
 
 import datetime as dt
-import math
 import os
 import re
 from collections import defaultdict
@@ -52,10 +51,6 @@ def logged(v):
     return 0.0
 
 
-def half_up(x):
-    return math.floor(abs(x) * 10 + 0.5) / 10 * (1 if x >= 0 else -1)
-
-
 def key(name):
     return name.lower().strip()
 
