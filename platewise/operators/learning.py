@@ -8,6 +8,8 @@ baseline is used when the model does not beat it, so a model never does worse th
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
@@ -31,8 +33,9 @@ def _validation():
     return F.col("response_id") % 10 == 1
 
 FEATURES = ("calories", "protein", "carbs", "fat")
-# A model replaces its baseline only when it is at least this much better on validation rows
-# (absolute accuracy, relative error), so noise alone never selects it.
+# A model replaces its baseline only when it is better on the validation rows by at least this
+# much (absolute accuracy, relative error) and by two standard errors of that estimate, so
+# noise in a small validation slice never selects it.
 MIN_GAIN = 0.01
 
 
@@ -76,7 +79,9 @@ def cuisine_from_ingredients(accepted: DataFrame) -> DataFrame:
             trial.transform(check_part)
         )
         baseline = _accuracy(check_part, F.lit(_most_frequent(fit_part, "actual")))
-        use_model = _accuracy(scored, F.col("guess")) >= baseline + MIN_GAIN
+        n = check_part.count()
+        margin = max(MIN_GAIN, 2 * math.sqrt(max(baseline * (1 - baseline), 0.01) / n))
+        use_model = _accuracy(scored, F.col("guess")) >= baseline + margin
     if use_model:
         model = _cuisine_model(train)
         labels = model.stages[0].labels
@@ -122,7 +127,8 @@ def health_score_model(history: DataFrame, flat: DataFrame) -> DataFrame:
         trial = _regression(fit_part)
         fit_mean = fit_part.select(F.avg("actual")).first()[0]
         baseline = _rmse(check_part, F.lit(fit_mean))
-        use_model = _rmse(trial.transform(check_part), F.col("prediction")) <= baseline * (1 - MIN_GAIN)
+        margin = max(MIN_GAIN, math.sqrt(2 / check_part.count()))
+        use_model = _rmse(trial.transform(check_part), F.col("prediction")) <= baseline * (1 - margin)
     if use_model:
         out = _regression(train).transform(held)
         return out.select("response_id", "actual", F.col("prediction").alias("predicted"))
