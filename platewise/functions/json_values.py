@@ -21,6 +21,7 @@ def json_type(v: Column) -> Column:
 
 
 def is_number_or_bool(t: Column) -> Column:
+    """True for the JSON type names of numbers and booleans."""
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "BOOLEAN") | t.startswith(
         "DECIMAL"
     )

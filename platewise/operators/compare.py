@@ -69,11 +69,14 @@ def nutrient_rows(wide: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 
 
 def compare_foods(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Five nutrient rows per distinct requested pair whose two names resolve in the user's
+    history."""
     wide = compare_pairs(requests.select("user_id", "name_1", "name_2").distinct(), history)
     return nutrient_rows(wide, ()).select("user_id", "name_1", "name_2", "nutrient", "value_1", "value_2", "difference")
 
 
 def verdict_column():
+    """first, second or equal by health score; null when either score is missing."""
     s1, s2 = F.col("score_1"), F.col("score_2")
     return (
         F.when(s1.isNull() | s2.isNull(), F.lit(None).cast("string"))
@@ -84,6 +87,7 @@ def verdict_column():
 
 
 def healthier_verdict(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Both first-by-name scores and the verdict per distinct requested pair."""
     wide = compare_pairs(requests.select("user_id", "name_1", "name_2").distinct(), history)
     return wide.select("user_id", "name_1", "name_2", "score_1", "score_2", verdict_column().alias("verdict"))
 

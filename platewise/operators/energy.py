@@ -83,11 +83,13 @@ def profile_quarantine(updates: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def bmr(p=F.col) -> Column:
+    """Mifflin-St Jeor basal metabolic rate: +5 for Male, -161 for any other gender."""
     base = F.lit(10) * p("weight_kg") + F.lit(6.25) * p("height_cm") - F.lit(5) * p("age")
     return F.when(p("gender") == "Male", base + F.lit(5)).otherwise(base - F.lit(161))
 
 
 def tdee(p=F.col) -> Column:
+    """Daily energy need: basal rate times the activity factor."""
     return bmr(p) * _factor(p("activity_level"))
 
 

@@ -99,5 +99,6 @@ def history_stats(flat: DataFrame, by: list[str]) -> DataFrame:
 
 
 def history_stats_by_day(history: DataFrame) -> DataFrame:
+    """History statistics per user and UTC day of capture."""
     flat = flatten_history(history.withColumn("day", utc_date(F.col("captured_at"))), keep=("day",))
     return history_stats(flat, ["user_id", "day"])

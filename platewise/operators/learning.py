@@ -40,6 +40,7 @@ MIN_GAIN = 0.01
 
 
 def cuisine_examples(accepted: DataFrame) -> DataFrame:
+    """Accepted analyses with a cuisine and ingredients, ingredients normalised."""
     items = F.filter(F.transform(F.col("ingredients"), lowered_trimmed), lambda t: t != "")
     return accepted.filter(
         F.col("cuisine").isNotNull() & (F.col("cuisine") != "") & (F.size("ingredients") >= 1)

@@ -92,4 +92,5 @@ def parse_replies(replies: DataFrame, raw_col: str = "raw_text") -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """Parsed replies without a reject reason."""
     return parsed.filter(F.col("reject_reason").isNull())

@@ -57,6 +57,7 @@ def unmatched_names_top(history: DataFrame, limit: int = 100) -> DataFrame:
 
 
 def cuisine_popularity_by_day(history: DataFrame) -> DataFrame:
+    """Per UTC day and cuisine ("" when null), analyses and distinct users."""
     return history.groupBy(
         utc_date(F.col("captured_at")).alias("day"), F.coalesce(F.col("cuisine"), F.lit("")).alias("cuisine")
     ).agg(F.count("*").alias("analyses"), F.countDistinct("user_id").alias("users"))
@@ -73,6 +74,7 @@ def allergen_frequency(history: DataFrame) -> DataFrame:
 
 
 def dietary_tag_counts(history: DataFrame) -> DataFrame:
+    """Per cuisine and lower-cased, trimmed tag, the analyses holding it (once per analysis)."""
     tags = F.array_distinct(F.filter(F.transform(F.col("dietary_tags"), lowered_trimmed), lambda t: t != ""))
     return (
         history.select(F.coalesce(F.col("cuisine"), F.lit("")).alias("cuisine"), F.explode(tags).alias("tag"))
@@ -129,6 +131,8 @@ def top_foods_per_user(history: DataFrame, limit: int = 3) -> DataFrame:
 
 
 def user_activity_summary(parsed: DataFrame) -> DataFrame:
+    """Per user, replies, accepted ones, first and last received time and active capture
+    days."""
     ok = F.col("reject_reason").isNull()
     return parsed.groupBy("user_id").agg(
         F.count("*").alias("replies"),
@@ -140,6 +144,8 @@ def user_activity_summary(parsed: DataFrame) -> DataFrame:
 
 
 def health_score_distribution(flat: DataFrame) -> DataFrame:
+    """Per cuisine, analyses per whole-number score bucket (-1 outside 0..10) and their
+    share."""
     s = F.col("health_score")
     bucket = F.when((s >= 0) & (s <= 10), F.floor(s)).otherwise(F.lit(-1)).cast("bigint")
     counts = flat.groupBy("cuisine", bucket.alias("bucket")).agg(F.count("*").alias("analyses"))
@@ -282,6 +288,7 @@ def eligible_photos(uploads: DataFrame) -> DataFrame:
 
 
 def upload_rejection_report(uploads: DataFrame) -> DataFrame:
+    """Per UTC upload day and first reason (bad_format, empty, too_large), uploads and users."""
     ext = upload_extension(F.col("path"))
     reason = (
         F.when(~ext.isin(*IMAGE_FORMATS), F.lit("bad_format"))

@@ -19,12 +19,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_active_users(replies: DataFrame) -> DataFrame:
+    """HyperLogLog++ estimate of distinct users per UTC capture day."""
     return replies.groupBy(utc_date(F.col("captured_at")).alias("day")).agg(
         F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users_estimate")
     )
 
 
 def approx_distinct_foods_per_user(history: DataFrame) -> DataFrame:
+    """HyperLogLog++ estimate of distinct name keys per user."""
     keys = history.filter(F.col("name").isNotNull()).withColumn("key", name_key(F.col("name"))).filter(F.col("key") != "")
     return keys.groupBy("user_id").agg(
         F.approx_count_distinct("key", DISTINCT_RSD).cast("double").alias("foods_estimate")
@@ -32,6 +34,7 @@ def approx_distinct_foods_per_user(history: DataFrame) -> DataFrame:
 
 
 def approx_calorie_quantiles(flat: DataFrame) -> DataFrame:
+    """Exact count and approximate 50th, 90th and 99th percentile of calories per cuisine."""
     q = F.percentile_approx("calories", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return flat.groupBy("cuisine").agg(F.count("*").alias("analyses"), q.alias("_q")).select(
         "cuisine", "analyses", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")

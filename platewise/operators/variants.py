@@ -75,6 +75,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, work_dir: str) -> D
 
 
 def name_variant_groups(history: DataFrame) -> DataFrame:
+    """Unmatched name keys with their family (smallest key), family size and analyses."""
     keys = unmatched_keys(history)
     work = fresh_dir(history.sparkSession, "variant-groups")
     keys.write.parquet(f"{work}/keys")

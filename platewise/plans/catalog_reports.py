@@ -25,40 +25,53 @@ def load_food_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Food names defined more than once across the catalog files, with where they are
+    defined and whether the definitions differ."""
     return cat.catalog_conflicts(read_table(spark, tables_dir, "catalog_files"))
 
 
 def catalog_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog definitions with a missing or non-numeric nutrient (and files that are not
+    JSON objects); empty when the catalog loads."""
     return cat.catalog_validation(read_table(spark, tables_dir, "catalog_files"))
 
 
 def cuisine_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of foods and mean nutrients per cuisine of the typed catalog, largest cuisine
+    first."""
     return cat.cuisine_stats(context.catalog_table(spark, tables_dir))
 
 
 def catalog_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: number of foods and mean, highest and lowest calories of the typed catalog."""
     return cat.catalog_overview(context.catalog_table(spark, tables_dir))
 
 
 def top_foods(spark: SparkSession, tables_dir: str, metric: str = "calories", limit: int = 5) -> DataFrame:
+    """The foods with the highest value of one nutrient (any unknown metric means calories)."""
     return cat.top_foods(context.catalog_table(spark, tables_dir), metric, limit)
 
 
 def search_foods(spark: SparkSession, tables_dir: str, query: str = "soup", limit: int = 8) -> DataFrame:
+    """One catalog search: foods whose name contains the normalised query, in name order."""
     return cat.search_foods(context.catalog_table(spark, tables_dir), query, limit)
 
 
 def search_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged catalog search answered with its list of up to eight foods."""
     requests = read_table(spark, tables_dir, "search_requests")
     return matching.search_requests(requests, context.catalog_table(spark, tables_dir), 8)
 
 
 def search_misses_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most frequent logged searches that found no food."""
     requests = read_table(spark, tables_dir, "search_requests")
     return reports.search_misses_top(requests, context.catalog_table(spark, tables_dir), 50)
 
 
 def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every catalog food, how many history analyses it corrected by exact and by partial
+    match, and for how many users."""
     return reports.catalog_coverage(context.history_table(spark, tables_dir), context.catalog_table(spark, tables_dir))
 
 

@@ -12,4 +12,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def expected_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL stating its result."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

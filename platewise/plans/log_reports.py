@@ -17,31 +17,40 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calorie_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calorie log's entries: analysis adds of history rows (their stored calories) and
+    quick adds above zero."""
     return logs.calorie_entries(_events(spark, tables_dir), context.history_table(spark, tables_dir))
 
 
 def since_last_clear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's live calorie entries: those that arrived after the user's latest clear."""
     events = _events(spark, tables_dir)
     return logs.since_last_clear(logs.calorie_entries(events, context.history_table(spark, tables_dir)), events)
 
 
 def calorie_log_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, count, total, average and largest live calorie entry."""
     return logs.calorie_log_stats(since_last_clear(spark, tables_dir))
 
 
 def calorie_log_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the live calorie entries numbered in arrival order."""
     return logs.calorie_log_listing(since_last_clear(spark, tables_dir))
 
 
 def calorie_event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calorie log actions that add nothing to the log, with the reason."""
     return logs.calorie_event_rejects(_events(spark, tables_dir), context.history_table(spark, tables_dir))
 
 
 def cumulative_daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every calorie entry, its number and the user's running total within that UTC day."""
     return logs.cumulative_daily_intake(calorie_entries(spark, tables_dir))
 
 
 def weekly_intake_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and Monday-start week: total calories, days logged, average per day and
+    change from the week before."""
     return logs.weekly_intake_trend(calorie_entries(spark, tables_dir))
 
 
@@ -63,10 +72,14 @@ def refresh_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def energy_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, basal metabolic rate, daily energy need and lose / gain targets from the
+    current profile."""
     return energy.energy_targets(_profiles(spark, tables_dir))
 
 
 def calorie_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user with a live log and a valid profile: intake against the daily need, remaining
+    or over, and progress."""
     return energy.calorie_budget(calorie_log_stats(spark, tables_dir), energy_targets(spark, tables_dir))
 
 
@@ -80,6 +93,8 @@ def profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile submissions that cannot yield energy targets, with the reason and whether each
+    is current."""
     updates = read_table(spark, tables_dir, "profile_updates")
     return energy.profile_quarantine(updates, energy.latest_profiles(updates))
 
@@ -107,15 +122,20 @@ def daily_budget_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current favorites in list order, from replaying add, remove and clear
+    actions."""
     events = read_distinct(spark, tables_dir, "favorite_events")
     return favorites.current_favorites(events, context.history_table(spark, tables_dir))
 
 
 def favorites_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The favorites list as shown: position, name, cuisine and calories text of every
+    current favorite."""
     return favorites.favorites_report(current_favorites(spark, tables_dir), context.history_table(spark, tables_dir))
 
 
 def favorite_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many current favorites and users each food name has."""
     return favorites.favorite_popularity(current_favorites(spark, tables_dir), context.history_table(spark, tables_dir))
 
 

@@ -40,6 +40,7 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct reply parsed into its typed analysis, or a reject reason."""
     return context.parsed_replies(spark, tables_dir).select(*PARSED_COLUMNS)
 
 
@@ -56,11 +57,15 @@ def ingest_meal_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct analysis name with the catalog food of the same name, ignoring case and
+    surrounding blanks."""
     names = matching.distinct_names(_accepted(spark, tables_dir))
     return matching.lookup_exact(names, context.catalog_table(spark, tables_dir))
 
 
 def lookup_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct analysis name resolved to one catalog food: exact, else shortest
+    containing name, else none."""
     names = matching.distinct_names(_accepted(spark, tables_dir))
     return matching.lookup_foods(names, context.catalog_table(spark, tables_dir), context.match_indexes(spark, tables_dir))
 
@@ -73,63 +78,86 @@ def enriched_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted analyses with nutrients, allergens and cuisine overwritten by catalog values
+    where the name matches."""
     return enriched_replies(spark, tables_dir).select(
         "response_id", "user_id", "seq", "name", "cuisine", "allergens", "nutrients", "health_score", "match_type", "was_enriched"
     )
 
 
 def flatten_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history in flat numeric form: name, four nutrient amounts, health score and
+    cuisine."""
     return context.flat_history(spark, tables_dir)
 
 
 def nutrient_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-number calories, protein, carbs and fat per history analysis, as the analysis
+    page shows them."""
     return history.nutrient_metrics(context.history_table(spark, tables_dir))
 
 
 def macro_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Protein, carbs and fat grams per history analysis for the macro chart (none when a
+    value fails to parse)."""
     return history.macro_breakdown(context.history_table(spark, tables_dir))
 
 
 def analysis_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A display card per history analysis: defaults, joined lists and the allergen warning."""
     return history.analysis_cards(context.history_table(spark, tables_dir))
 
 
 def history_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, number of analyses, mean and total calories, mean health score and mean
+    protein."""
     return history.history_stats(context.flat_history(spark, tables_dir), ["user_id"])
 
 
 def history_stats_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history statistics per user and UTC day of capture."""
     return history.history_stats_by_day(context.history_table(spark, tables_dir))
 
 
 def history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's history list numbered newest first, with name, calories and score as
+    shown."""
     return reports.history_report(context.history_table(spark, tables_dir))
 
 
 def first_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and exact food name, the user's earliest analysis with that name."""
     return compare.first_by_name(context.history_table(spark, tables_dir))
 
 
 def compare_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every requested pair of foods from a user's history, five nutrient rows with both
+    values and the difference."""
     requests = read_table(spark, tables_dir, "compare_requests")
     return compare.compare_foods(requests, context.history_table(spark, tables_dir))
 
 
 def healthier_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every requested pair, which food has the higher health score, or no verdict when a
+    score cannot be read."""
     requests = read_table(spark, tables_dir, "compare_requests")
     return compare.healthier_verdict(requests, context.history_table(spark, tables_dir))
 
 
 def compare_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every comparison request, its five nutrient rows with the healthier-food verdict."""
     requests = read_table(spark, tables_dir, "compare_requests")
     return compare.compare_report(requests, context.history_table(spark, tables_dir))
 
 
 def match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, history analyses and how many were corrected by exact or partial catalog
+    match."""
     return reports.match_report(context.history_table(spark, tables_dir))
 
 
 def unmatched_names_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most frequent analysis names that found no catalog food."""
     return reports.unmatched_names_top(context.history_table(spark, tables_dir), 100)
 
 
@@ -146,105 +174,138 @@ def _matched_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_estimate_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog cuisine, how far the model's calorie estimates are from verified catalog
+    values."""
     return reports.model_estimate_error(_matched_estimates(spark, tables_dir))
 
 
 def calorie_correction_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog cuisine, the least-squares factor scaling model calorie estimates onto
+    catalog values."""
     return reports.calorie_correction_factors(_matched_estimates(spark, tables_dir))
 
 
 def language_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested language, replies, rejects, and catalog match types of the accepted
+    ones."""
     return reports.language_match_rate(context.parsed_replies(spark, tables_dir), enriched_replies(spark, tables_dir))
 
 
 def cuisine_popularity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and cuisine, history analyses and distinct users."""
     return reports.cuisine_popularity_by_day(context.history_table(spark, tables_dir))
 
 
 def allergen_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per allergen, history analyses and users exposed to it, and its share of all analyses."""
     return reports.allergen_frequency(context.history_table(spark, tables_dir))
 
 
 def dietary_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cuisine and normalised dietary tag, the analyses carrying it."""
     return reports.dietary_tag_counts(context.history_table(spark, tables_dir))
 
 
 def ingredient_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every pair of different ingredients, the accepted analyses holding both."""
     return reports.ingredient_pair_counts(_accepted(spark, tables_dir))
 
 
 def top_foods_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's three most often analysed foods."""
     return reports.top_foods_per_user(context.history_table(spark, tables_dir), 3)
 
 
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, replies, accepted analyses, first and last reply time and active days."""
     return reports.user_activity_summary(context.parsed_replies(spark, tables_dir))
 
 
 def health_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cuisine, a histogram of whole-number health score buckets over the history."""
     return reports.health_score_distribution(context.flat_history(spark, tables_dir))
 
 
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and reason, rejected replies and their share of the day's replies."""
     return reports.reject_report(context.parsed_replies(spark, tables_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies delivered more than once, their number of copies and whether the copies are
+    identical."""
     return reports.duplicate_deliveries(read_table(spark, tables_dir, "meal_responses"))
 
 
 def late_replies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, replies stored more than an hour after capture and their delays."""
     return reports.late_replies_report(read_distinct(spark, tables_dir, "meal_responses"))
 
 
 def eligible_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads that may go to analysis: jpg, jpeg or png files of 1 byte to 20 MiB."""
     return reports.eligible_photos(read_table(spark, tables_dir, "photo_uploads"))
 
 
 def upload_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and reason, uploads that cannot go to analysis."""
     return reports.upload_rejection_report(read_table(spark, tables_dir, "photo_uploads"))
 
 
 def orphan_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible photos no reply points at, and replies pointing at no eligible upload."""
     return reports.orphan_uploads(
         read_table(spark, tables_dir, "photo_uploads"), read_distinct(spark, tables_dir, "meal_responses")
     )
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, an estimate of the distinct users sending replies."""
     return sketches.approx_daily_active_users(read_table(spark, tables_dir, "meal_responses"))
 
 
 def approx_calorie_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cuisine, approximate median, 90th and 99th percentile of analysed calories."""
     return sketches.approx_calorie_quantiles(context.flat_history(spark, tables_dir))
 
 
 def approx_frequent_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Food names making up at least half a percent of all named history rows, with their
+    counts."""
     return sketches.frequent_names(context.history_table(spark, tables_dir))
 
 
 def approx_distinct_foods_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, an estimate of the number of different foods analysed."""
     return sketches.approx_distinct_foods_per_user(context.history_table(spark, tables_dir))
 
 
 def review_sample_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded uniform sample of up to 50 rejected replies per reject reason, for manual
+    review."""
     return sketches.sample_rejects(context.parsed_replies(spark, tables_dir), 50)
 
 
 def name_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmatched food names grouped into families of names containing one another."""
     return variants.name_variant_groups(context.history_table(spark, tables_dir))
 
 
 def cuisine_from_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuisine predicted from the ingredient list for every tenth accepted analysis, learned
+    from the rest."""
     return learning.cuisine_from_ingredients(_accepted(spark, tables_dir))
 
 
 def health_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health score predicted from the four nutrient amounts for every tenth scored analysis,
+    learned from the rest."""
     h = context.history_table(spark, tables_dir)
     return learning.health_score_model(h, history.flatten_history(h))
 
 
 def user_diet_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users clustered by the macro energy shares of their average meal into diet types."""
     return learning.user_diet_clusters(context.flat_history(spark, tables_dir))
 
 

@@ -33,6 +33,8 @@ STREAM_HISTORY_COLUMNS = (
 
 
 def stream_meal_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every reply into a new history and quarantine, restart once from the
+    checkpoint, and return the history."""
     root = fresh_dir(spark, "stream-ingest")
     catalog = context.catalog_table(spark, tables_dir)
     for _ in range(2):
@@ -51,17 +53,23 @@ def _aggregate(spark: SparkSession, stream: DataFrame, keys: list[str], label: s
 
 
 def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly replies and rejects by reason, kept by a streaming aggregate; returns the
+    current counts."""
     stream = jobs.reject_monitor(read_stream(spark, tables_dir, "meal_responses"))
     return jobs.reject_shares(_aggregate(spark, stream, ["hour_start"], "stream-rejects"))
 
 
 def stream_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly accepted replies by catalog match type, kept by a streaming aggregate; returns
+    the current counts."""
     catalog = context.catalog_table(spark, tables_dir)
     stream = jobs.match_monitor(read_stream(spark, tables_dir, "meal_responses"), catalog, context.match_indexes(spark, tables_dir))
     return _aggregate(spark, stream, ["hour_start"], "stream-matches")
 
 
 def stream_calorie_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and UTC day, intake and budget status kept current from the streamed calorie
+    events."""
     history = context.history_table(spark, tables_dir)
     stream = jobs.daily_intake_stream(read_stream(spark, tables_dir, "calorie_events"), history)
     current = _aggregate(spark, stream, ["user_id", "day"], "stream-budget")
@@ -70,6 +78,8 @@ def stream_calorie_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_current_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current favorites maintained from streamed favorite actions, restarted
+    once from the checkpoint."""
     root = fresh_dir(spark, "stream-favorites")
     history = context.history_table(spark, tables_dir)
     for _ in range(2):

@@ -21,6 +21,7 @@ TABLE_IDS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 

@@ -71,6 +71,7 @@ def match_monitor(replies: DataFrame, catalog: DataFrame, indexes=None) -> DataF
 
 
 def reject_shares(current: DataFrame) -> DataFrame:
+    """Reject counts per hour with the share of rejected replies."""
     rejected = sum((F.col(r) for r in REJECT_REASONS), F.lit(0))
     return current.select(
         "hour_start", "replies", *REJECT_REASONS, (rejected / F.col("replies")).alias("reject_share")
