@@ -75,13 +75,34 @@ def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.catalog_coverage(context.history_table(spark, tables_dir), context.catalog_table(spark, tables_dir))
 
 
+def refresh_dashboard(catalog: DataFrame, flat: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the analytics dashboard's tables under ``out_dir``, one table per panel: the
+    catalog overview, cuisine statistics, the top eight foods for each nutrient, and history
+    statistics over all users. Returns panel name -> table path."""
+    tops = None
+    for metric in cat.NUTRIENTS:
+        part = cat.top_foods(catalog, metric, 8)
+        tops = part if tops is None else tops.unionByName(part)
+    panels = {
+        "overview": cat.catalog_overview(catalog),
+        "cuisines": cat.cuisine_stats(catalog),
+        "top_foods": tops,
+        "history": history_stats(flat, []),
+    }
+    paths = {}
+    for name, df in panels.items():
+        paths[name] = f"{out_dir}/{name}"
+        df.write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
 def analytics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The analytics dashboard in one long table: one row per figure, with the section it
-    belongs to (overview, cuisines, top foods per metric, history statistics), the row's
-    subject, and the figure's name and value. Each section is its own small aggregate."""
-    catalog = context.catalog_table(spark, tables_dir)
-    flat = context.flat_history(spark, tables_dir)
-    overview = cat.catalog_overview(catalog).select(
+    """Refresh the analytics dashboard (each panel written as its own table) and return all
+    panels in one long table: section, rank, subject, figure and value per row."""
+    paths = refresh_dashboard(
+        context.catalog_table(spark, tables_dir), context.flat_history(spark, tables_dir), fresh_dir(spark, "dashboard")
+    )
+    overview = spark.read.parquet(paths["overview"]).select(
         F.lit("overview").alias("section"),
         F.lit(0).cast("bigint").alias("rank"),
         F.lit("catalog").alias("subject"),
@@ -90,7 +111,7 @@ def analytics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             "'max_calories', max_calories, 'min_calories', min_calories) as (figure, value)"
         ),
     )
-    cuisines = cat.cuisine_stats(catalog).select(
+    cuisines = spark.read.parquet(paths["cuisines"]).select(
         F.lit("cuisines").alias("section"),
         "rank",
         F.col("cuisine").alias("subject"),
@@ -99,17 +120,14 @@ def analytics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             "'avg_protein', avg_protein, 'avg_carbs', avg_carbs, 'avg_fat', avg_fat) as (figure, value)"
         ),
     )
-    tops = None
-    for metric in cat.NUTRIENTS:
-        part = cat.top_foods(catalog, metric, 8).select(
-            F.concat(F.lit("top_"), F.col("metric")).alias("section"),
-            "rank",
-            F.col("food_name").alias("subject"),
-            F.col("metric").alias("figure"),
-            "value",
-        )
-        tops = part if tops is None else tops.unionByName(part)
-    stats = history_stats(flat, []).select(
+    tops = spark.read.parquet(paths["top_foods"]).select(
+        F.concat(F.lit("top_"), F.col("metric")).alias("section"),
+        "rank",
+        F.col("food_name").alias("subject"),
+        F.col("metric").alias("figure"),
+        "value",
+    )
+    stats = spark.read.parquet(paths["history"]).select(
         F.lit("history").alias("section"),
         F.lit(0).cast("bigint").alias("rank"),
         F.lit("all users").alias("subject"),

@@ -17,3 +17,4 @@ def test_main_writes_result(spark, data_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "overview")
     main(["catalog_overview", os.path.join(data_dir, "sf0.001"), out])
     assert spark.read.parquet(out).count() == 1
+

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators import catalog as cat
 from platewise.operators import energy, logs
-from platewise.plans import context, log_reports, meal_reports, stream_reports
+from platewise.plans import catalog_reports, context, log_reports, meal_reports, stream_reports
 from platewise.plans.ingest import ingest_meal_analyses, reenrich_history
 from platewise.plans.ingest import append_history, parse_distinct_replies
 from platewise.operators.parse import REJECT_REASONS
@@ -118,3 +118,14 @@ def test_stream_monitors_equal_batch_counts(spark, data_dir):
     ).collect()}
     got = {r["hour_start"]: (r["accepted"], r["exact"]) for r in stream_reports.stream_match_rate(spark, tables).collect()}
     assert got == expected
+
+
+def test_dashboard_panels(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    rows = catalog_reports.analytics_report(spark, tables).collect()
+    sections = {r["section"] for r in rows}
+    assert sections == {"overview", "cuisines", "top_calories", "top_protein", "top_carbs", "top_fat", "history"}
+    overview = {r["figure"]: r["value"] for r in rows if r["section"] == "overview"}
+    expected = catalog_reports.catalog_overview(spark, tables).first()
+    assert overview["total_foods"] == expected["total_foods"] and overview["avg_calories"] == expected["avg_calories"]
+    assert sum(1 for r in rows if r["section"] == "top_fat") == 8
