@@ -46,16 +46,21 @@ def stream_meal_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.select(*[c for c in STREAM_HISTORY_COLUMNS if c in HISTORY_OUTPUT])
 
 
-def _aggregate(spark: SparkSession, stream: DataFrame, keys: list[str], label: str) -> DataFrame:
+def _aggregate(spark: SparkSession, make_stream, keys: list[str], label: str) -> DataFrame:
+    """Run a streaming aggregate to the end of its input, restart it once from the checkpoint,
+    and return the current row of every key from its change log."""
     root = fresh_dir(spark, label)
-    run_to_end(stream, change_log_sink(f"{root}/changes"), f"{root}/checkpoint")
+    for _ in range(2):
+        run_to_end(make_stream(), change_log_sink(f"{root}/changes"), f"{root}/checkpoint")
     return current_rows(spark, f"{root}/changes", keys)
 
 
 def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly replies and rejects by reason, kept by a streaming aggregate; returns the
     current counts."""
-    stream = jobs.reject_monitor(read_stream(spark, tables_dir, "meal_responses"))
+    def stream():
+        return jobs.reject_monitor(read_stream(spark, tables_dir, "meal_responses"))
+
     return jobs.reject_shares(_aggregate(spark, stream, ["hour_start"], "stream-rejects"))
 
 
@@ -63,7 +68,11 @@ def stream_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly accepted replies by catalog match type, kept by a streaming aggregate; returns
     the current counts."""
     catalog = context.catalog_table(spark, tables_dir)
-    stream = jobs.match_monitor(read_stream(spark, tables_dir, "meal_responses"), catalog, context.match_indexes(spark, tables_dir))
+    indexes = context.match_indexes(spark, tables_dir)
+
+    def stream():
+        return jobs.match_monitor(read_stream(spark, tables_dir, "meal_responses"), catalog, indexes)
+
     return _aggregate(spark, stream, ["hour_start"], "stream-matches")
 
 
@@ -71,7 +80,10 @@ def stream_calorie_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and UTC day, intake and budget status kept current from the streamed calorie
     events."""
     history = context.history_table(spark, tables_dir)
-    stream = jobs.daily_intake_stream(read_stream(spark, tables_dir, "calorie_events"), history)
+
+    def stream():
+        return jobs.daily_intake_stream(read_stream(spark, tables_dir, "calorie_events"), history)
+
     current = _aggregate(spark, stream, ["user_id", "day"], "stream-budget")
     targets = energy_targets(spark, tables_dir).filter(F.col("tdee").isNotNull())
     return jobs.daily_budget(current, targets)
