@@ -69,7 +69,7 @@ def python_parse(raw):
     return None, out
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def tables(data_dir, request):
     return os.path.join(data_dir, request.param)
 

@@ -13,7 +13,7 @@ from tests.test_reports_brute_force import _close, _entries, _rows, amount, key,
 FACTORS = {"Sedentary": 1.2, "Light": 1.375, "Moderate": 1.55, "Active": 1.725, "Very Active": 1.9}
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def tables(data_dir, request):
     return os.path.join(data_dir, request.param)
 

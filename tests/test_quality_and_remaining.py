@@ -17,7 +17,7 @@ from tests.test_reports_brute_force import DECIMAL, DIGITS, _close, _rows, amoun
 
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def tables(data_dir, request):
     return os.path.join(data_dir, request.param)
 
