@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.keys import present_key, spread_null_key
 from platewise.functions.numbers import ascii_digits, exact_sum, round_half_up_1, rounded_mean, rounded_sum
 from platewise.operators.ordering import number_rows, running_totals
 from platewise.sources.tables import utc_date, week_start
@@ -70,8 +71,9 @@ def calorie_log_listing(live: DataFrame) -> DataFrame:
 
 def calorie_event_rejects(events: DataFrame, history: DataFrame) -> DataFrame:
     """Non-clear events that add nothing to the log, with the first reason that applies."""
-    known = history.select("response_id", F.lit(True).alias("_known"))
-    df = events.filter(F.col("action") != "clear").join(known, "response_id", "left")
+    known = history.select(present_key("response_id").alias("_rid"), F.lit(True).alias("_known"))
+    acts = events.filter(F.col("action") != "clear")
+    df = acts.withColumn("_rid", spread_null_key(acts, "response_id", "event_id")).join(known, "_rid", "left")
     reason = (
         F.when(F.col("action") != "add", F.lit("unknown_action"))
         .when(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.keys import name_key
+from platewise.functions.keys import name_key, present_key, spread_null_key
 from platewise.functions.text import python_float_text, truncated_text
 
 MATCH_EXACT, MATCH_PARTIAL, MATCH_NONE = "exact", "partial", "none"
@@ -81,9 +81,10 @@ def attach_match(rows: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame,
     exact = exact_idx.select(F.col("match_key").alias("_ekey"), F.col("food_name").alias("_exact"))
     part = partial_idx.select(F.col("sub").alias("_pkey"), F.col("food_name").alias("_partial"))
     keyed = rows.withColumn("key", name_key(F.col("name")))
-    joined = keyed.join(exact, F.col("key") == F.col("_ekey"), "left").join(
-        part, F.col("key") == F.col("_pkey"), "left"
-    )
+    keyed = keyed.withColumn("_key", spread_null_key(keyed, "key", keyed.columns[0]))
+    exact = exact.withColumn("_key", present_key("_ekey"))
+    part = part.withColumn("_key", present_key("_pkey"))
+    joined = keyed.join(exact, "_key", "left").join(part, "_key", "left").drop("_key")
     usable = F.col("key") != ""
     food = F.when(usable, F.coalesce(F.col("_exact"), F.col("_partial")))
     match_type = (
@@ -137,7 +138,11 @@ def enrich(analyses: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, Da
         "_c_allergens",
         "_c_cuisine",
     )
-    joined = analyses.join(found, "name", "left")
+    # Analyses without a name never match; their join keys are spread so they do not all
+    # land in one partition.
+    keyed = analyses.withColumn("_name_key", spread_null_key(analyses, "name", analyses.columns[0]))
+    found = found.withColumn("_name_key", present_key("name")).drop("name")
+    joined = keyed.join(found, "_name_key", "left").drop("_name_key")
     hit = F.col("catalog_food").isNotNull()
     nutrients = F.struct(
         _verified(truncated_text(F.col("_c_calories"))).alias("calories"),

@@ -27,6 +27,6 @@ WITH entries AS (
   FROM typed
   QUALIFY row_number() OVER (PARTITION BY food_name ORDER BY file_id DESC, position DESC) = 1
 )
-SELECT count(*) AS total_foods, round(avg(calories), 1) AS avg_calories,
+SELECT count(*) AS total_foods, CAST(round(avg(CAST(calories AS DECIMAL(38, 9))), 1) AS DOUBLE) AS avg_calories,
        round(max(calories), 1) AS max_calories, round(min(calories), 1) AS min_calories
 FROM catalog

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.keys import present_key, spread_null_key
 from platewise.functions.numbers import EXACT
 from platewise.operators import energy, favorites, logs
 from platewise.operators.matching import MATCH_EXACT, MATCH_NONE, MATCH_PARTIAL, attach_match
@@ -88,8 +89,8 @@ def daily_intake_stream(events: DataFrame, history: DataFrame) -> DataFrame:
     from the static history (a stream-static join); clears are ignored because the day
     replaces them."""
     adds = events.dropDuplicates(["event_id"]).filter(F.col("action") == "add")
-    stored = history.select("response_id", logs.logged_calories(F.col("nutrients.calories")).alias("_cal"))
-    joined = adds.join(stored, "response_id", "left")
+    stored = history.select(present_key("response_id").alias("_rid"), logs.logged_calories(F.col("nutrients.calories")).alias("_cal"))
+    joined = adds.withColumn("_rid", spread_null_key(adds, "response_id", "event_id")).join(stored, "_rid", "left")
     calories = (
         F.when(F.col("source") == "analysis", F.col("_cal"))
         .when((F.col("source") == "quick") & (F.col("calories") > 0), F.col("calories"))
