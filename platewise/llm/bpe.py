@@ -146,8 +146,14 @@ class Decoder:
         return self.tokenizer.decode(values, skip_special_tokens=False)
 
 
-_encoder = lru_cache(maxsize=2)(FragmentEncoder)
-_decoder = lru_cache(maxsize=2)(Decoder)
+@lru_cache(maxsize=1)
+def _encoder(spec: str) -> FragmentEncoder:
+    return FragmentEncoder(spec)
+
+
+@lru_cache(maxsize=1)
+def _decoder(spec: str) -> Decoder:
+    return Decoder(spec)
 
 
 def token_ids(text: Column | str, spec: str) -> Column:
