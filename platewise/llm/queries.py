@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import bpe
+from platewise.llm import bpe, exact_dedup
 from platewise.sources.tables import read_table
+from platewise.storage import fresh_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -27,3 +28,20 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decoded_text("token_ids", spec), 256).alias("decoded_sha256"),
     )
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with the copy of their text that stays.
+
+    The table is taken as two deliveries: a snapshot of one half, then the other half as the batch
+    that is held against it.
+    """
+    identities = exact_dedup.text_identities(read_table(spark, tables_dir, "documents"))
+    path = fresh_dir(spark, "text-identities")
+    identities.withColumn("delivery", F.pmod(F.xxhash64("doc_id"), F.lit(2))).write.parquet(path)
+    identities = spark.read.parquet(path)
+    first, second = (exact_dedup.distinct_texts(identities.filter(F.col("delivery") == n)) for n in (0, 1))
+    texts = exact_dedup.merge_batch(second, [exact_dedup.write_snapshot(first)])
+    return exact_dedup.mark_copies(identities, texts).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )
