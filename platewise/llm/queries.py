@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import bpe, exact_dedup
+from platewise.llm import bpe, exact_dedup, source_mix
 from platewise.sources.tables import read_table
 from platewise.storage import fresh_dir
 
@@ -45,3 +45,13 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.mark_copies(identities, texts).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with the words that the training mix takes from them, and where it uses them."""
+    path = fresh_dir(spark, "document-sizes")
+    documents = read_table(spark, tables_dir, "documents")
+    documents.select("doc_id", "source", source_mix.word_count("text").alias("size")).write.parquet(path)
+    return source_mix.mix_sources(spark.read.parquet(path)).select(
+        "row.doc_id", "row.size", "source_size", "target", "taken", "positions"
+    )
