@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import bpe, exact_dedup, source_mix
+from platewise.llm import bpe, exact_dedup, lm_scoring, source_mix
 from platewise.sources.tables import read_table
 from platewise.storage import fresh_dir
 
@@ -55,3 +55,11 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_mix.mix_sources(spark.read.parquet(path)).select(
         "row.doc_id", "row.size", "source_size", "target", "taken", "positions"
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents scored by a model that learns from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    documents = read_table(spark, tables_dir, "documents")
+    scores = lm_scoring.score_documents(documents.select("doc_id", "text", (~held_out).alias("learn")))
+    return scores.withColumn("held_out", held_out)
