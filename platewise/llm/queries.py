@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import bpe, exact_dedup, lm_scoring, source_mix
+from platewise.llm import bpe, exact_dedup, lm_scoring, quality, source_mix
 from platewise.sources.tables import read_table
 from platewise.storage import fresh_dir
 
@@ -63,3 +63,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     scores = lm_scoring.score_documents(documents.select("doc_id", "text", (~held_out).alias("learn")))
     return scores.withColumn("held_out", held_out)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with their quality measures and whether they are worth keeping."""
+    return quality.judge_documents(read_table(spark, tables_dir, "documents")).drop("lang")
