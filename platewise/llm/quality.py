@@ -24,10 +24,10 @@ from platewise.storage import fresh_dir
 COUNT_BYTES = 4 << 20
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-BAND = 8.0
+BAND = 6.0
 """Half-width of a language's perplexity band, in distances between its median and its quartiles."""
 
-SHORT_TEXT_SLACK = 1.5
+SHORT_TEXT_SLACK = 0.5
 """The band of a text with n characters is wider by this / sqrt(n), as its mean varies by chance."""
 
 SYMBOL = np.zeros(256, dtype=bool)
