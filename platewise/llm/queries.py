@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import bpe, exact_dedup, lm_scoring, quality, source_mix
+from platewise.llm import bpe, exact_dedup, language_id, lm_scoring, quality, source_mix
 from platewise.sources.tables import read_table
 from platewise.storage import fresh_dir
 
@@ -68,3 +68,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their quality measures and whether they are worth keeping."""
     return quality.judge_documents(read_table(spark, tables_dir, "documents")).drop("lang")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of all documents; a quarter of them is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    tagger = language_id.fit_languages(documents.filter(~held_out))
+    return language_id.identify(documents.select("doc_id", "text"), tagger).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )

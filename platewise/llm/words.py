@@ -65,8 +65,8 @@ def text_groups(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         first = last
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
-    for first, data, bounds in text_groups(texts):
+def split_words(texts: pa.Array, lower: bool = True, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
+    for first, data, bounds in text_groups(texts, chunk_bytes):
         data = LOWER[data] if lower else data
         inside = np.zeros(len(data) + 2, dtype=bool)
         inside[1:-1] = ~IS_SPACE[data]
