@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import bpe, exact_dedup, language_id, lm_scoring, quality, source_mix
+from platewise.llm import bpe, exact_dedup, language_id, lm_scoring, near_dedup, quality, source_mix
 from platewise.sources.tables import read_table
 from platewise.storage import fresh_dir
 
@@ -78,3 +78,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(documents.select("doc_id", "text"), tagger).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with the group of near-duplicates they belong to, and whether they stay."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
