@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,11 @@ PERCENT = 85
 LIKELY = 0.70
 """Share of equal minima from which classes are compared in full; 5 standard deviations below the limit."""
 
+BUCKET_CLASSES = 2000
+"""Signatures of a bucket that are one block; see `meet_in_blocks`."""
+
 BLOCK_CLASSES = 500
-"""Classes of a group that one task compares with those of another block."""
+"""Full shingle sets of a likely group that are one block."""
 
 _random = np.random.default_rng(7)
 _FACTOR = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -119,13 +123,38 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
+def meet_in_blocks(members: DataFrame, key: str, size: str, limit: int) -> DataFrame:
+    """Deal groups out to tasks so that any two members of a group meet in one.
+
+    `members` has an id, the group's `key` and its `size`. A group of up to `limit` members is one
+    task; a larger one is cut into blocks, and every two of its blocks are a task. `second` tells
+    the later block's members, which need comparing with the first block's only.
+    """
+    blocks = F.ceil(F.col(size) / limit).cast("int")
+    placed = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    task = F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))
+    met = met.withColumns({"task": task, "second": F.col("block") > F.col("other")}).drop(key, size, "blocks", "block", "other")
+    return met.repartition("task").sortWithinPartitions("task", "second", "id")
+
+
+def _partners(i: int, left: int, size: int) -> int:
+    """The first of the members that member i is compared with, if `left` belong to the first block."""
+    return max(i + 1, left if left < size else 0)
+
+
 def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket in _groups(batches, "band"):
-        ids = bucket["id"].to_numpy()
+    for bucket in _groups(batches, "task"):
+        ids, left = bucket["id"].to_numpy(), bucket.num_rows - pc.sum(bucket["second"]).as_py()
         data = np.frombuffer(b"".join(bucket["signature"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         least = LIKELY * data.shape[1]
-        rows = ((i, i + 1 + np.flatnonzero((data[i + 1 :] == data[i]).sum(axis=1) >= least)) for i in range(len(ids) - 1))
-        if links := _forest_links(len(ids), rows):
+
+        def rows() -> Iterator[tuple[int, np.ndarray]]:
+            for i in range(left):
+                first = _partners(i, left, len(ids))
+                yield i, first + np.flatnonzero((data[first:] == data[i]).sum(axis=1) >= least)
+
+        if links := _forest_links(len(ids), rows()):
             a, b = np.array(links).T
             yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
 
@@ -133,10 +162,10 @@ def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def likely_groups(classes: DataFrame) -> DataFrame:
     """(node, component): classes that may be linked, directly or through others."""
     banded = classes.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = banded.join(shared, "band").join(classes.select("id", "signature"), "id")
-    links = members.repartition("band").sortWithinPartitions("band", "id").select("band", "id", "signature")
-    return connected_components(links.mapInArrow(_likely_links, "a long, b long"))
+    met = meet_in_blocks(members, "band", "n", BUCKET_CLASSES)
+    return connected_components(met.mapInArrow(_likely_links, "a long, b long"))
 
 
 def set_links(sets: list[np.ndarray], left: int) -> list[tuple[int, int]]:
@@ -152,13 +181,13 @@ def set_links(sets: list[np.ndarray], left: int) -> list[tuple[int, int]]:
     bounds = np.concatenate([[0], np.cumsum(np.bincount(item))])
 
     def rows() -> Iterator[tuple[int, np.ndarray]]:
-        for i in range(left if left < len(sets) else len(sets) - 1):
+        for i in range(left):
             own = item[offsets[i] : offsets[i + 1]]
             n = bounds[own + 1] - bounds[own]
             at = np.arange(n.sum()) + np.repeat(bounds[own] - (np.cumsum(n) - n), n)
             common = np.bincount(holders[at], minlength=len(sets))
             linked = 100 * common >= PERCENT * (size[i] + size - common)
-            linked[: max(i + 1, left if left < len(sets) else 0)] = False
+            linked[: _partners(i, left, len(sets))] = False
             yield i, np.flatnonzero(linked)
 
     return _forest_links(len(sets), rows())
@@ -166,22 +195,18 @@ def set_links(sets: list[np.ndarray], left: int) -> list[tuple[int, int]]:
 
 def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _groups(batches, "task"):
-        block = block.sort_by([("second", "ascending"), ("id", "ascending")])
         ids = block["id"].to_numpy()
         sets = [np.frombuffer(s, dtype=np.uint64) for s in block["shingles"].to_pylist()]
-        left = int((~block["second"].to_numpy()).sum())
+        left = block.num_rows - pc.sum(block["second"]).as_py()
         if links := set_links(sets, left):
             a, b = np.array(links).T
             yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
 
 
 def confirm_groups(documents: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links (a, b) between documents of likely groups whose full shingle sets are alike enough.
-
-    A group is cut into blocks, and every two of its blocks meet in one task.
-    """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
-    placed = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    """Links (a, b) between documents of likely groups whose full shingle sets are alike enough."""
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
+    placed = groups.join(sizes, "component")
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(placed, "node")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,20 +214,13 @@ def confirm_groups(documents: DataFrame, groups: DataFrame) -> DataFrame:
             for first, shingles, offsets in shingle_sets(batch["text"]):
                 rows = batch.slice(first, len(offsets) - 1)
                 sets = [shingles[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
-                yield pa.RecordBatch.from_pydict({
-                    "id": rows["node"], "component": rows["component"], "blocks": rows["blocks"], "block": rows["block"],
-                    "shingles": pa.array(sets, pa.binary()),
-                })
+                columns = {"id": rows["node"], "component": rows["component"], "n": rows["n"]}
+                yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array(sets, pa.binary())})
 
-    sets = texts.select("node", "component", "blocks", "block", "text").mapInArrow(
-        shingle, "id long, component long, blocks int, block int, shingles binary"
+    sets = texts.select("node", "component", "n", "text").mapInArrow(
+        shingle, "id long, component long, n long, shingles binary"
     ).dropDuplicates(["id"])
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    met = sets.select("*", other).select(
-        F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
-        "id", (F.col("block") > F.col("other")).alias("second"), "shingles",
-    )
-    met = met.repartition("task").sortWithinPartitions("task", "id")
+    met = meet_in_blocks(sets, "component", "n", BLOCK_CLASSES)
     return met.mapInArrow(_confirmed_links, "a long, b long")
 
 
