@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import bpe, exact_dedup, language_id, lm_scoring, near_dedup, quality, source_mix
+from platewise.llm import bpe, exact_dedup, html_content, language_id, lm_scoring, near_dedup, quality, source_mix
 from platewise.sources.tables import read_table
 from platewise.storage import fresh_dir
 
@@ -83,3 +83,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with the group of near-duplicates they belong to, and whether they stay."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of all web pages."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    text = html_content.article_text("html", html_content.fit_classifier(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
