@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
+from platewise.llm.groups import first_partner, forest_links, key_runs, meet_in_blocks
 from platewise.llm.words import mix, shingle_sets
 from platewise.storage import fresh_dir
 
@@ -82,84 +83,23 @@ def describe_sets(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
-class _Forest:
-    """Groups of numbered things that are joined one link at a time."""
-
-    def __init__(self, size: int) -> None:
-        self.parent = list(range(size))
-
-    def root(self, x: int) -> int:
-        while self.parent[x] != x:
-            self.parent[x] = x = self.parent[self.parent[x]]
-        return x
-
-    def join(self, x: int, y: int) -> bool:
-        x, y = self.root(x), self.root(y)
-        self.parent[max(x, y)] = min(x, y)
-        return x != y
-
-
-def _forest_links(size: int, rows: Iterator[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
-    """Links that join the same groups as all links (i, others) do."""
-    forest = _Forest(size)
-    return [(i, j) for i, others in rows for j in others.tolist() if forest.join(i, j)]
-
-
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Runs of rows with the same key, from batches that are sorted by it."""
-    held: list[pa.Table] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch[key].to_numpy()
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        table = pa.Table.from_batches([batch])
-        for a, b in zip(cuts, cuts[1:]):
-            if held and held[0][key][0].as_py() != keys[a]:
-                yield pa.concat_tables(held)
-                held = []
-            held.append(table.slice(a, b - a))
-    if held:
-        yield pa.concat_tables(held)
-
-
-def meet_in_blocks(members: DataFrame, key: str, size: str, limit: int) -> DataFrame:
-    """Deal groups out to tasks so that any two members of a group meet in one.
-
-    `members` has an id, the group's `key` and its `size`. A group of up to `limit` members is one
-    task; a larger one is cut into blocks, and every two of its blocks are a task. `second` tells
-    the later block's members, which need comparing with the first block's only.
-    """
-    blocks = F.ceil(F.col(size) / limit).cast("int")
-    placed = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    task = F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))
-    met = met.withColumns({"task": task, "second": F.col("block") > F.col("other")}).drop(key, size, "blocks", "block", "other")
-    return met.repartition("task").sortWithinPartitions("task", "second", "id")
-
-
-def _partners(i: int, left: int, size: int) -> int:
-    """The first of the members that member i is compared with, if `left` belong to the first block."""
-    return max(i + 1, left if left < size else 0)
-
-
 def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket in _groups(batches, "task"):
+    for bucket in key_runs(batches, "task"):
         ids, left = bucket["id"].to_numpy(), bucket.num_rows - pc.sum(bucket["second"]).as_py()
         data = np.frombuffer(b"".join(bucket["signature"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         least = LIKELY * data.shape[1]
 
         def rows() -> Iterator[tuple[int, np.ndarray]]:
             for i in range(left):
-                first = _partners(i, left, len(ids))
+                first = first_partner(i, left, len(ids))
                 yield i, first + np.flatnonzero((data[first:] == data[i]).sum(axis=1) >= least)
 
-        if links := _forest_links(len(ids), rows()):
+        if links := forest_links(len(ids), rows()):
             a, b = np.array(links).T
             yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
 
 
-def likely_groups(classes: DataFrame) -> DataFrame:
+def likelykey_runs(classes: DataFrame) -> DataFrame:
     """(node, component): classes that may be linked, directly or through others."""
     banded = classes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
@@ -187,14 +127,14 @@ def set_links(sets: list[np.ndarray], left: int) -> list[tuple[int, int]]:
             at = np.arange(n.sum()) + np.repeat(bounds[own] - (np.cumsum(n) - n), n)
             common = np.bincount(holders[at], minlength=len(sets))
             linked = 100 * common >= PERCENT * (size[i] + size - common)
-            linked[: _partners(i, left, len(sets))] = False
+            linked[: first_partner(i, left, len(sets))] = False
             yield i, np.flatnonzero(linked)
 
-    return _forest_links(len(sets), rows())
+    return forest_links(len(sets), rows())
 
 
 def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _groups(batches, "task"):
+    for block in key_runs(batches, "task"):
         ids = block["id"].to_numpy()
         sets = [np.frombuffer(s, dtype=np.uint64) for s in block["shingles"].to_pylist()]
         left = block.num_rows - pc.sum(block["second"]).as_py()
@@ -203,7 +143,7 @@ def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
 
 
-def confirm_groups(documents: DataFrame, groups: DataFrame) -> DataFrame:
+def confirmkey_runs(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (a, b) between documents of likely groups whose full shingle sets are alike enough."""
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     placed = groups.join(sizes, "component")
@@ -235,7 +175,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     classes.write.parquet(f"{path}-classes")
     classes = spark.read.parquet(f"{path}-classes")
-    links = confirm_groups(documents, likely_groups(classes))
+    links = confirmkey_runs(documents, likelykey_runs(classes))
     components = connected_components(links).withColumnRenamed("node", "id")
     named = classes.select("set_hash", "n_shingles", "id").join(components, "id", "left").select(
         "set_hash", "n_shingles", F.coalesce("component", "id").alias("component_id")

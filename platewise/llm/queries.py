@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import bpe, exact_dedup, html_content, language_id, lm_scoring, near_dedup, quality, source_mix
+from platewise.llm import bpe, exact_dedup, html_content, language_id, line_dedup, lm_scoring, near_dedup, quality, source_mix
 from platewise.sources.tables import read_table
 from platewise.storage import fresh_dir
 
@@ -90,3 +90,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     text = html_content.article_text("html", html_content.fit_classifier(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents after repeated lines were taken out, with the numbers of those lines."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(documents)
