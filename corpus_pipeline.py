@@ -7,12 +7,40 @@ what a stage returns is written as Parquet and read again as the next stage's do
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platewise.llm import bpe
+from platewise.llm import bpe, language_id, line_dedup, near_dedup, source_mix
 from platewise.llm.queries import tokenizer_spec
 from platewise.sources.tables import read_table
 from platewise.storage import fresh_dir
 
+LEAST_SHARE = 0.5
+"""A document stays if this share of its words, or more, is in one language."""
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that have no letters, or no language for at least half of their words."""
+    judged = docs.withColumn("judged", language_id.language(F.col("text"), language_id.fit_languages(docs)))
+    return judged.filter((F.col("judged.lang") != language_id.UNKNOWN) & (F.col("judged.score") >= LEAST_SHARE)).drop("judged")
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Take lines out that repeat, exactly or nearly, what another line says."""
+    cleaned = line_dedup.drop_repeated_lines(docs).drop("repeated")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    dropped = near_dedup.near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The training mix in training order: a document stands in it as often as the mix uses it."""
+    mixed = source_mix.mix_sources(docs.withColumn("size", source_mix.word_count("text")))
+    return source_mix.training_order(mixed).select(*(F.col(f"row.{name}") for name in docs.columns))
+
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with their BPE token ids."""
@@ -20,6 +48,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 
 STAGES = [
+    ("identify_language", identify_language),
+    ("drop_repeated_lines", drop_repeated_lines),
+    ("drop_near_copies", drop_near_copies),
+    ("mix_sources", mix_sources),
     ("tokenize", tokenize),
 ]
 

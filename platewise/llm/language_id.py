@@ -83,11 +83,13 @@ def language_shares(text: Column | str, tagger: word_tagger.Tagger, with_spans:
     return shares(text)
 
 
+def language(text: Column, tagger: word_tagger.Tagger) -> Column:
+    """A struct per text: lang, which is `und` for texts without letters, and score (0 for those)."""
+    none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), language_shares(text, tagger)).otherwise(none)
+
+
 def identify(documents: DataFrame, tagger: word_tagger.Tagger) -> DataFrame:
     """All columns of the documents plus lang_pred and lang_score (replacing columns so named)."""
-    found = documents.withColumn("lang_pred", language_shares("text", tagger))
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return found.withColumns({
-        "lang_score": F.when(letters, F.col("lang_pred.score")).otherwise(0.0),
-        "lang_pred": F.when(letters, F.col("lang_pred.lang")).otherwise(UNKNOWN),
-    })
+    found = documents.withColumn("lang_pred", language(F.col("text"), tagger))
+    return found.withColumns({"lang_score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang")})
