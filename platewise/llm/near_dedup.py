@@ -147,7 +147,7 @@ def confirmkey_runs(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (a, b) between documents of likely groups whose full shingle sets are alike enough."""
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
     placed = groups.join(sizes, "component")
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(placed, "node")
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(placed.hint("merge"), "node")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
