@@ -98,41 +98,43 @@ def describe_lines(documents: DataFrame) -> DataFrame:
                 whole = (sums[end] - sums[first]) - np.uint64(2) * first.astype(np.uint64) * (plain[end] - plain[first])
                 similar = sim_hashes(words, hashes, first, end)
                 data, width = similar.tobytes(), similar.shape[1]
+                # A block's value starts with its number, so that only the same blocks meet.
+                values = similar.reshape(-1, BLOCKS, BLOCK_BYTES).astype(np.int64) @ [1 << 16, 1 << 8, 1]
+                values += np.arange(BLOCKS) << 24
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(pa.array(owner + words.first)),
                     "line": pa.array(number, pa.int32()),
                     "line_hash": mix(whole).view(np.int64),
+                    "blocks": pa.ListArray.from_arrays(np.arange(0, values.size + 1, BLOCKS, dtype=np.int32), values.ravel()),
                     "sim_hash": pa.array([data[i * width : (i + 1) * width] for i in range(len(owner))], pa.binary()),
                 })
 
-    schema = "doc_id long, line int, line_hash long, sim_hash binary"
+    schema = "doc_id long, line int, line_hash long, blocks array<long>, sim_hash binary"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
+def _likely_partners(hashes: pa.ChunkedArray, left: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the first `left` lines, the lines to compare it with that have a similar hash."""
+    data = np.frombuffer(b"".join(hashes.to_pylist()), dtype=np.uint8).reshape(len(hashes), -1)
+    for i in range(left):
+        first = first_partner(i, left, len(data))
+        yield i, first + np.flatnonzero(np.bitwise_count(data[first:] ^ data[i]).sum(axis=1) <= LIKELY_BITS)
+
+
 def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bucket in key_runs(batches, "task"):
         ids, left = bucket["id"].to_numpy(), bucket.num_rows - pc.sum(bucket["second"]).as_py()
-        data = np.frombuffer(b"".join(bucket["sim_hash"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-
-        def rows() -> Iterator[tuple[int, np.ndarray]]:
-            for i in range(left):
-                first = first_partner(i, left, len(ids))
-                yield i, first + np.flatnonzero(np.bitwise_count(data[first:] ^ data[i]).sum(axis=1) <= LIKELY_BITS)
-
-        if links := forest_links(len(ids), rows()):
+        if links := forest_links(len(ids), _likely_partners(bucket["sim_hash"], left)):
             a, b = np.array(links).T
             yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
 
 
 def likely_groups(classes: DataFrame) -> DataFrame:
     """(node, component): classes of lines that may be linked, directly or through others."""
-    blocks = F.array(*(
-        F.conv(F.concat(F.lit(f"{k + 1}"), F.hex(F.substring("sim_hash", k * BLOCK_BYTES + 1, BLOCK_BYTES))), 16, 10).cast("long")
-        for k in range(BLOCKS)
-    ))
-    blocked = classes.select("id", "sim_hash", F.explode(blocks).alias("block_value"))
+    blocked = classes.select("id", F.explode("blocks").alias("block_value"))
     shared = blocked.groupBy("block_value").agg(F.count("*").alias("n")).filter("n > 1")
-    met = meet_in_blocks(blocked.join(shared, "block_value"), "block_value", "n", BUCKET_LINES)
+    members = blocked.join(shared, "block_value").join(classes.select("id", "sim_hash"), "id")
+    met = meet_in_blocks(members, "block_value", "n", BUCKET_LINES)
     return connected_components(met.mapInArrow(_likely_links, "a long, b long"))
 
 
@@ -172,8 +174,8 @@ def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         forest = Forest(len(lines))
         links = [
             (i, j)
-            for i in range(left)
-            for j in range(first_partner(i, left, len(lines)), len(lines))
+            for i, others in _likely_partners(block["sim_hash"], left)
+            for j in others.tolist()
             if forest.root(i) != forest.root(j) and similar_enough(lines[i], lines[j]) and forest.join(i, j)
         ]
         if links:
@@ -184,8 +186,8 @@ def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def confirm_groups(documents: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (a, b) between classes of likely groups whose words are alike enough."""
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = groups.withColumnRenamed("node", "id").join(sizes, "component").join(classes.select("id", "first"), "id")
-    line = F.struct(F.col("first.line").alias("line"), "id", "component", "n")
+    members = groups.withColumnRenamed("node", "id").join(sizes, "component").join(classes.select("id", "first", "sim_hash"), "id")
+    line = F.struct(F.col("first.line").alias("line"), "id", "component", "n", "sim_hash")
     wanted = members.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(line).alias("lines"))
 
     def line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,11 +202,11 @@ def confirm_groups(documents: DataFrame, classes: DataFrame, groups: DataFrame)
                     for line in lines
                     if (i, line["line"]) in at
                 ]
-                names = {"id": pa.int64(), "component": pa.int64(), "n": pa.int64(), "words": pa.binary()}
+                names = {"id": pa.int64(), "component": pa.int64(), "n": pa.int64(), "sim_hash": pa.binary(), "words": pa.binary()}
                 yield pa.RecordBatch.from_pylist([{k: row[k] for k in names} for row in rows], pa.schema(names.items()))
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("text", "lines")
-    lines = texts.mapInArrow(line_words, "id long, component long, n long, words binary")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id").select("text", "lines")
+    lines = texts.mapInArrow(line_words, "id long, component long, n long, sim_hash binary, words binary")
     met = meet_in_blocks(lines, "component", "n", GROUP_LINES)
     return met.mapInArrow(_confirmed_links, "a long, b long")
 
@@ -216,7 +218,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     describe_lines(documents).write.parquet(f"{root}/lines")
     lines = spark.read.parquet(f"{root}/lines")
     place = F.struct("doc_id", "line")
-    classes = lines.groupBy(F.col("line_hash").alias("id")).agg(F.min(place).alias("first"), F.first("sim_hash").alias("sim_hash"))
+    classes = lines.groupBy(F.col("line_hash").alias("id")).agg(F.min(place).alias("first"), F.first("blocks").alias("blocks"), F.first("sim_hash").alias("sim_hash"))
     classes.write.parquet(f"{root}/classes")
     classes = spark.read.parquet(f"{root}/classes")
     links = confirm_groups(documents, classes, likely_groups(classes))
