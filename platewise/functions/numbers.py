@@ -102,19 +102,24 @@ def round_half_up_1(c: Column) -> Column:
 EXACT = "decimal(38,9)"
 
 
+def _if_exact(c: Column, exact: Column, plain: Column) -> Column:
+    """The decimal result if every value fits the exact type and the sum does, else the double one."""
+    return F.coalesce(F.when(F.count(c.try_cast(EXACT)) == F.count(c), exact.cast("double")), plain)
+
+
 def exact_sum(c: Column) -> Column:
-    """Sum in decimal arithmetic (order-independent); double sum if that would overflow."""
-    return F.coalesce(F.try_sum(c.try_cast(EXACT)).cast("double"), F.sum(c))
+    """Sum in decimal arithmetic (order-independent); double sum if a value or the sum is too large."""
+    return _if_exact(c, F.try_sum(c.try_cast(EXACT)), F.sum(c))
 
 
 def rounded_sum(c: Column) -> Column:
     """Sum rounded to one decimal, halves away from zero, computed exactly."""
-    return F.coalesce(F.round(F.try_sum(c.try_cast(EXACT)), 1).cast("double"), F.round(F.sum(c), 1))
+    return _if_exact(c, F.round(F.try_sum(c.try_cast(EXACT)), 1), F.round(F.sum(c), 1))
 
 
 def rounded_mean(c: Column) -> Column:
     """Mean rounded to one decimal, halves away from zero, computed exactly."""
-    return F.coalesce(F.round(F.try_avg(c.try_cast(EXACT)), 1).cast("double"), F.round(F.avg(c), 1))
+    return _if_exact(c, F.round(F.try_avg(c.try_cast(EXACT)), 1), F.round(F.avg(c), 1))
 
 
 def round_half_even_exact_1(c: Column) -> Column:

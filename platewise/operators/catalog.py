@@ -69,9 +69,12 @@ def typed_definitions(catalog_files: DataFrame) -> DataFrame:
 def load_food_catalog(catalog_files: DataFrame) -> DataFrame:
     """One typed row per food name, keeping each name's latest definition (higher file_id, then
     later position). Evaluating the result fails, naming the food, when any definition has a
-    missing or non-numeric nutrient, so a bad release never produces a partial catalog."""
-    defs = typed_definitions(catalog_files).filter(F.col("file_is_object"))
+    missing or non-numeric nutrient, or naming the file that is not a JSON object, so a bad release never produces a partial catalog."""
+    defs = typed_definitions(catalog_files)
     checked = F.when(
+        ~F.col("file_is_object"),
+        F.raise_error(F.concat(F.lit("catalog file "), F.col("file_id"), F.lit(" is not a JSON object"))),
+    ).when(
         F.col("bad_field").isNotNull(),
         F.raise_error(
             F.concat(
@@ -118,7 +121,7 @@ def catalog_validation(catalog_files: DataFrame) -> DataFrame:
     """Definitions that would stop the catalog load, with the first bad nutrient; files whose
     content is not a JSON object give one row with position 0. Empty means the load succeeds."""
     defs = typed_definitions(catalog_files)
-    bad = defs.filter(F.col("bad_field").isNotNull()).select(
+    bad = defs.filter(F.col("file_is_object") & F.col("bad_field").isNotNull()).select(
         "file_id", "position", "food_name", "bad_field", "problem"
     )
     not_object = defs.filter(~F.col("file_is_object")).select(

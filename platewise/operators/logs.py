@@ -24,7 +24,7 @@ def logged_calories(v) -> F.Column:
     its first digit run read as a whole number; no digits, null, a list or absent give 0."""
     text = ascii_digits(F.regexp_replace(v["text"], ",", ""))
     run = F.regexp_extract(text, r"(\d+)", 1)
-    return F.coalesce(v["num"], F.when(run != "", run.try_cast("bigint").cast("double")), F.lit(0.0))
+    return F.coalesce(v["num"], F.when(run != "", run.cast("double")), F.lit(0.0))
 
 
 def calorie_entries(events: DataFrame, history: DataFrame) -> DataFrame:

@@ -57,10 +57,12 @@ def parse_replies(replies: DataFrame, raw_col: str = "raw_text") -> DataFrame:
     per-key variants (absent keys become null), so each field is looked up once per row.
     """
     sliced = json_slice(F.col(raw_col))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), sliced, F.lit("]")))
+    # The parser ignores what follows a closed value, so a mark behind the slice must be read too.
+    mark = F.xxhash64(sliced)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), sliced, F.lit(","), mark, F.lit("]")))
     df = replies.withColumn("_wrapped", wrapped).withColumn("_sliced_ok", sliced.isNotNull())
     obj = F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")
-    single = obj.isNotNull() & F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+    single = obj.isNotNull() & F.coalesce(F.try_variant_get(F.col("_wrapped"), "$[1]", "bigint") == mark, F.lit(False))
     df = df.withColumn("_obj", F.when(single, obj))
     df = df.withColumn("_f", F.try_variant_get(F.col("_obj"), "$", _variant_struct(ANALYSIS_FIELDS)))
     df = df.withColumn("_n", F.try_variant_get(F.col("_f.nutrients"), "$", _variant_struct(NUTRIENTS)))

@@ -14,22 +14,22 @@ from pyspark.sql import functions as F
 from platewise.functions.keys import name_key
 from platewise.sources.tables import utc_date
 
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_active_users(replies: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per UTC capture day."""
+    """HyperLogLog sketch estimate of distinct users per UTC capture day."""
     return replies.groupBy(utc_date(F.col("captured_at")).alias("day")).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("double").alias("users_estimate")
     )
 
 
 def approx_distinct_foods_per_user(history: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct name keys per user."""
+    """HyperLogLog sketch estimate of distinct name keys per user."""
     keys = history.filter(F.col("name").isNotNull()).withColumn("key", name_key(F.col("name"))).filter(F.col("key") != "")
     return keys.groupBy("user_id").agg(
-        F.approx_count_distinct("key", DISTINCT_RSD).cast("double").alias("foods_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", SKETCH_BITS)).cast("double").alias("foods_estimate")
     )
 
 

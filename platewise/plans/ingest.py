@@ -75,14 +75,16 @@ def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, qua
     quarantine, each exactly once.
 
     A (user_id, seq) already in history is skipped, so a rerun over the same or overlapping
-    input adds nothing. The anti-join also matches on ``day`` (a reply's day never changes), so
-    dynamic partition pruning reads only the history days present in the new input."""
+    input adds nothing. A reply's day never changes, so only the history days that the new input
+    has are read for this."""
     spark = parsed.sparkSession
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_history = history_rows(parsed, catalog, indexes)
         existing = read_parquet_or_none(spark, history_path)
         if existing is not None:
+            days = [row["day"] for row in parsed.select(utc_date(F.col("captured_at")).alias("day")).distinct().collect()]
+            existing = existing.filter(F.col("day").isin(days))
             new_history = new_history.join(
                 existing.select("user_id", "seq", "day"), ["user_id", "seq", "day"], "left_anti"
             )

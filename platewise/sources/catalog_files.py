@@ -51,7 +51,10 @@ def _canonical(value):
     if isinstance(value, list):
         return [_canonical(v) for v in value]
     if isinstance(value, int) and not isinstance(value, bool):
-        return float(value)
+        try:
+            return float(value)
+        except OverflowError:
+            return value
     return value
 
 

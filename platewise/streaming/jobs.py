@@ -99,20 +99,23 @@ def daily_intake_stream(events: DataFrame, history: DataFrame) -> DataFrame:
         F.col("cal").isNotNull()
     )
     return entries.groupBy("user_id", "day").agg(
-        F.count("*").alias("entries"), F.try_sum(F.col("cal").try_cast(EXACT)).alias("_sum"), F.max("cal").alias("_max")
+        F.count("*").alias("entries"), F.try_sum(F.col("cal").try_cast(EXACT)).alias("_exact"),
+        F.count(F.col("cal").try_cast(EXACT)).alias("_exact_entries"), F.sum("cal").alias("_plain"), F.max("cal").alias("_max")
     )
 
 
 def daily_budget(current: DataFrame, targets: DataFrame) -> DataFrame:
     """Budget columns for each user-day total against the user's daily need."""
     df = current.join(targets.select("user_id", "tdee"), "user_id", "left")
-    total = F.round(F.col("_sum"), 1).cast("double")
+    exact = F.when(F.col("_exact_entries") == F.col("entries"), F.col("_exact"))
+    total = F.coalesce(F.round(exact, 1).cast("double"), F.round("_plain", 1))
+    average = F.coalesce(F.round(exact / F.col("entries"), 1).cast("double"), F.round(F.col("_plain") / F.col("entries"), 1))
     out = df.select(
         "user_id",
         "day",
         "entries",
         total.alias("total"),
-        F.round(F.col("_sum") / F.col("entries"), 1).cast("double").alias("average"),
+        average.alias("average"),
         F.round(F.col("_max"), 1).alias("max_entry"),
         "tdee",
     )
@@ -143,7 +146,7 @@ def favorites_stream(events: DataFrame, history: DataFrame, store_path: str, out
         batch = batch.dropDuplicates(["event_id"]).withColumn(
             "bucket", F.pmod(F.xxhash64(F.col("user_id")), F.lit(STORE_BUCKETS))
         )
-        batch = batch.persist()
+        cached = batch = batch.persist()
         try:
             buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
             stored = read_parquet_or_none(spark, store_path)
@@ -152,7 +155,7 @@ def favorites_stream(events: DataFrame, history: DataFrame, store_path: str, out
                 batch = batch.join(earlier.select("event_id"), "event_id", "left_anti")
             batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{store_path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            cached.unpersist()
         written = spark.read.parquet(f"{store_path}/batch_id={batch_id}")
         touched = written.select("user_id").distinct()
         store = spark.read.parquet(store_path).filter(F.col("bucket").isin(buckets))

@@ -91,3 +91,10 @@ def test_substring_index_equals_brute_force(spark, catalog):
         contains = sorted((len(f), f) for f in foods if k in f.lower())
         expected = exact[0] if exact else (contains[0][1] if contains else None)
         assert got[k] == expected, k
+
+
+def test_a_file_that_is_no_object_stops_the_load_and_is_reported_once(spark):
+    files = spark.createDataFrame([(1, "[1]"), (2, '{"Soup": {"calories": 1, "protein": 1, "carbs": 1, "fat": 1}}')], "file_id long, content string")
+    with pytest.raises(Exception, match="catalog file 1 is not a JSON object"):
+        cat.load_food_catalog(files).collect()
+    assert [tuple(r) for r in cat.catalog_validation(files).collect()] == [(1, 0, None, None, "not_object")]
