@@ -1,12 +1,13 @@
 """Removes lines that repeat, exactly or nearly, within and across documents.
 
 Lines are normalised (A-Z lower-cased, digits alike, white space collapsed) and equal ones form one
-class. Each class has a SimHash of its words; classes that agree in one of its six blocks of 24
+class. Each class has a SimHash of its words; classes that agree in one of its eight blocks of 24
 bits are compared by the whole hash, and likely ones by the edit similarity of their words. Of each
 connected group the occurrence in the smallest doc_id, and there the first line, stays.
 
-Two hashes that differ in up to five bits always share a block; with more differing bits a pair is
-found with falling probability. Lines of fewer than eight words always stay, as short lines such
+Two hashes that differ in up to seven bits always share a block. With more differing bits a pair is
+found with falling probability: two lines of 20 to 120 words that differ in one word are found in two
+of three cases. Lines of fewer than eight words always stay, as short lines such
 as headings repeat in unrelated documents. Null texts stay null.
 """
 
@@ -26,9 +27,9 @@ from platewise.llm.words import Words, hash_spans, mix, split_words
 from platewise.storage import fresh_dir
 
 MIN_WORDS = 8
-BLOCKS, BLOCK_BYTES = 6, 3
-LIKELY_BITS = 36
-"""Hashes of 144 bits that differ in more are taken for different lines; unrelated ones differ in 72."""
+BLOCKS, BLOCK_BYTES = 8, 3
+LIKELY_BITS = 48
+"""Hashes of 192 bits that differ in more are taken for different lines; unrelated ones differ in 96."""
 
 SIMILARITY = 0.9
 BUCKET_LINES = 2000
@@ -58,7 +59,7 @@ def _line_words(words: Words) -> np.ndarray:
 
 
 def sim_hashes(words: Words, hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """144 bits (18 bytes, one row per line): each is set if most of the line's words have it set.
+    """192 bits (24 bytes, one row per line): each is set if most of the line's words have it set.
 
     Only words of five bytes or more have a say, since the short ones are alike in most lines; in a
     line with fewer than four such words, all have.
