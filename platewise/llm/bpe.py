@@ -24,7 +24,7 @@ from tokenizers.models import BPE
 
 from platewise.llm.words import text_groups
 
-CACHED_FRAGMENTS = 800_000
+CACHED_FRAGMENTS = 300_000
 """Fragments a worker remembers; it starts afresh beyond that, so memory stays bounded."""
 
 GROUP_BYTES = 1 << 20
