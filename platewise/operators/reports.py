@@ -346,3 +346,17 @@ def history_report(history: DataFrame) -> DataFrame:
         loose_shown(F.col("nutrients.calories")).alias("calories_shown"),
         loose_shown(F.col("health_score")).alias("health_score_shown"),
     )
+
+
+def share_texts(history: DataFrame) -> DataFrame:
+    """The text a user copies to share an analysis: name, calories and health score as shown."""
+    calories, score = loose_shown(F.col("nutrients.calories")), loose_shown(F.col("health_score"))
+    text = F.concat(
+        F.lit("🍔 **"),
+        F.coalesce("name", F.lit("None")),
+        F.lit("**\n\n🔥 Calories: "),
+        F.coalesce(calories, F.lit("None")),
+        F.lit("\n💚 Health Score: "),
+        F.coalesce(score, F.lit("N/A")),
+    )
+    return history.select("user_id", "seq", text.alias("share_text"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import compare, history, learning, matching, reports, sketches, variants
+from platewise.operators import compare, history, learning, matching, photos, proposals, reports, sketches, variants
 from platewise.operators.parse import accepted
 from platewise.plans import context
 from platewise.plans.ingest import HISTORY_COLUMNS, ingest_meal_analyses as run_ingest
@@ -329,3 +329,34 @@ def reenrich_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("old_catalog_food").alias("old_food"),
         F.col("new_catalog_food").alias("new_food"),
     )
+
+
+def share_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per history analysis, the text a user copies to share it."""
+    return reports.share_texts(context.history_table(spark, tables_dir))
+
+
+def photo_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC upload day, how many photos got through each stage from upload to log or favorite."""
+    return photos.photo_funnel(
+        read_table(spark, tables_dir, "photo_uploads"),
+        context.parsed_replies(spark, tables_dir),
+        read_table(spark, tables_dir, "calorie_events"),
+        read_table(spark, tables_dir, "favorite_events"),
+    )
+
+
+def repeated_photo_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identical photos that were analysed more than once, and how far their calorie estimates differ."""
+    return photos.repeated_photo_answers(read_table(spark, tables_dir, "photo_files"), _accepted(spark, tables_dir))
+
+
+def catalog_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draft foods for the names that the catalog does not know, also written as catalog files into a
+    new folder; the catalog itself stays as it is."""
+    root = fresh_dir(spark, "catalog-proposals")
+    proposals.catalog_proposals(context.history_table(spark, tables_dir)).write.parquet(f"{root}/proposals")
+    drafts = spark.read.parquet(f"{root}/proposals")
+    last_file_id = read_table(spark, tables_dir, "catalog_files").select(F.coalesce(F.max("file_id"), F.lit(0))).scalar()
+    proposals.draft_catalog_files(drafts, last_file_id).write.parquet(f"{root}/catalog_files")
+    return drafts
