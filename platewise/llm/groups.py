@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,54 @@ def key_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables that hold many runs of rows with the same key, none of them cut, from batches sorted by it."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, table = batch[key].to_numpy(), pa.Table.from_batches([batch])
+        cut = int(np.argmax(keys == keys[-1]))
+        if cut or (held and held[0][key][0].as_py() != keys[-1]):
+            yield pa.concat_tables([*held, table.slice(0, cut)])
+            held, table = [], table.slice(cut)
+        held.append(table)
+    if held:
+        yield pa.concat_tables(held)
+
+
+def alike_links(
+    tasks: np.ndarray, second: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links between rows of the same task that join the same groups as all alike pairs do.
+
+    Every row is compared with the next one, then with the one after that, and so on, in all tasks
+    at once; rows that are in one group by then are left out. If a task has `second` rows, only
+    pairs of a first and a second row count. `tasks` are sorted, and `alike` tells of each pair of
+    row numbers whether it is a link.
+    """
+    last = np.searchsorted(tasks, tasks, side="right") - 1
+    halves = second[last]
+    group = np.arange(len(tasks))
+    rows, links = group, [(group[:0], group[:0])]
+    for step in count(1):
+        rows = rows[rows + step <= last[rows]]
+        if not len(rows):
+            break
+        open_pairs = (group[rows] != group[rows + step]) & (~halves[rows] | (second[rows] != second[rows + step]))
+        a = rows[open_pairs]
+        a = a[alike(a, a + step)]
+        if len(a):
+            links.append((a, a + step))
+            x, y = group[a], group[a + step]
+            while (x != y).any():
+                np.minimum.at(group, np.maximum(x, y), np.minimum(x, y))
+                while (group != group[group]).any():
+                    group = group[group]
+                x, y = group[x], group[y]
+    return tuple(np.concatenate(side) for side in zip(*links))
+
+
 def meet_in_blocks(members: DataFrame, key: str, size: str, limit: int) -> DataFrame:
     """Deal groups out to tasks so that any two members of a group meet in one.
 

@@ -13,16 +13,15 @@ as headings repeat in unrelated documents. Null texts stay null.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
-from platewise.llm.groups import Forest, first_partner, forest_links, key_runs, meet_in_blocks
+from platewise.llm.groups import alike_links, meet_in_blocks, whole_runs
 from platewise.llm.words import Words, hash_spans, mix, split_words
 from platewise.storage import fresh_dir
 
@@ -99,47 +98,45 @@ def describe_lines(documents: DataFrame) -> DataFrame:
                 whole = (sums[end] - sums[first]) - np.uint64(2) * first.astype(np.uint64) * (plain[end] - plain[first])
                 similar = sim_hashes(words, hashes, first, end)
                 data, width = similar.tobytes(), similar.shape[1]
-                # A block's value starts with its number, so that only the same blocks meet.
-                values = similar.reshape(-1, BLOCKS, BLOCK_BYTES).astype(np.int64) @ [1 << 16, 1 << 8, 1]
-                values += np.arange(BLOCKS) << 24
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(pa.array(owner + words.first)),
                     "line": pa.array(number, pa.int32()),
                     "line_hash": mix(whole).view(np.int64),
-                    "blocks": pa.ListArray.from_arrays(np.arange(0, values.size + 1, BLOCKS, dtype=np.int32), values.ravel()),
                     "sim_hash": pa.array([data[i * width : (i + 1) * width] for i in range(len(owner))], pa.binary()),
                 })
 
-    schema = "doc_id long, line int, line_hash long, blocks array<long>, sim_hash binary"
+    schema = "doc_id long, line int, line_hash long, sim_hash binary"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
-def _likely_partners(hashes: pa.ChunkedArray, left: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the first `left` lines, the lines to compare it with that have a similar hash."""
-    data = np.frombuffer(b"".join(hashes.to_pylist()), dtype=np.uint8).reshape(len(hashes), -1)
-    for i in range(left):
-        first = first_partner(i, left, len(data))
-        yield i, first + np.flatnonzero(np.bitwise_count(data[first:] ^ data[i]).sum(axis=1) <= LIKELY_BITS)
+def _similar_hashes(lines: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    bits = np.frombuffer(b"".join(lines["sim_hash"].to_pylist()), dtype=np.uint64).reshape(len(lines), -1)
+    return lambda a, b: np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= LIKELY_BITS
+
+
+def _links(lines: pa.Table, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.RecordBatch:
+    ids = lines["id"].to_numpy()
+    a, b = alike_links(lines["task"].to_numpy(), lines["second"].to_numpy(), alike)
+    return pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
 
 
 def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket in key_runs(batches, "task"):
-        ids, left = bucket["id"].to_numpy(), bucket.num_rows - pc.sum(bucket["second"]).as_py()
-        if links := forest_links(len(ids), _likely_partners(bucket["sim_hash"], left)):
-            a, b = np.array(links).T
-            yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
+    for lines in whole_runs(batches, "task"):
+        yield _links(lines, _similar_hashes(lines))
 
 
 def likely_groups(classes: DataFrame) -> DataFrame:
     """(node, component): classes of lines that may be linked, directly or through others."""
-    blocked = classes.select("id", F.explode("blocks").alias("block_value"))
+    # The hash of a block takes in its number, so that only the same blocks meet.
+    parts = [F.xxhash64(F.lit(k), F.substring("sim_hash", k * BLOCK_BYTES + 1, BLOCK_BYTES)) for k in range(BLOCKS)]
+    blocked = classes.select("id", F.explode(F.array(*parts)).alias("block_value"))
     shared = blocked.groupBy("block_value").agg(F.count("*").alias("n")).filter("n > 1")
     members = blocked.join(shared, "block_value").join(classes.select("id", "sim_hash"), "id")
     met = meet_in_blocks(members, "block_value", "n", BUCKET_LINES)
     return connected_components(met.mapInArrow(_likely_links, "a long, b long"))
 
 
-def similar_enough(one: list[int], other: list[int]) -> bool:
+def similar_enough(one: np.ndarray, other: np.ndarray) -> bool:
     """Whether at most a tenth of the longer word sequence has to be changed to get the other.
 
     Follows the furthest point that each number of edits reaches on each diagonal.
@@ -148,6 +145,9 @@ def similar_enough(one: list[int], other: list[int]) -> bool:
     most = int((1 - SIMILARITY) * max(n, m) + 1e-9)
     if abs(n - m) > most:
         return False
+    if n == m and np.count_nonzero(one != other) <= most:
+        return True
+    one, other = one.tolist(), other.tolist()
     reached: dict[int, int] = {}
     for edits in range(most + 1):
         new = {}
@@ -169,19 +169,16 @@ def similar_enough(one: list[int], other: list[int]) -> bool:
 
 
 def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in key_runs(batches, "task"):
-        ids, left = block["id"].to_numpy(), block.num_rows - pc.sum(block["second"]).as_py()
-        lines = [np.frombuffer(line, dtype=np.uint64).tolist() for line in block["words"].to_pylist()]
-        forest = Forest(len(lines))
-        links = [
-            (i, j)
-            for i, others in _likely_partners(block["sim_hash"], left)
-            for j in others.tolist()
-            if forest.root(i) != forest.root(j) and similar_enough(lines[i], lines[j]) and forest.join(i, j)
-        ]
-        if links:
-            a, b = np.array(links).T
-            yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
+    for lines in whole_runs(batches, "task"):
+        words = [np.frombuffer(line, dtype=np.uint64) for line in lines["words"].to_pylist()]
+        similar = _similar_hashes(lines)
+
+        def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            found = similar(a, b)
+            found[found] = [similar_enough(words[i], words[j]) for i, j in zip(a[found].tolist(), b[found].tolist())]
+            return found
+
+        yield _links(lines, alike)
 
 
 def confirm_groups(documents: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -219,7 +216,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     describe_lines(documents).write.parquet(f"{root}/lines")
     lines = spark.read.parquet(f"{root}/lines")
     place = F.struct("doc_id", "line")
-    classes = lines.groupBy(F.col("line_hash").alias("id")).agg(F.min(place).alias("first"), F.first("blocks").alias("blocks"), F.first("sim_hash").alias("sim_hash"))
+    classes = lines.groupBy(F.col("line_hash").alias("id")).agg(F.min(place).alias("first"), F.first("sim_hash").alias("sim_hash"))
     classes.write.parquet(f"{root}/classes")
     classes = spark.read.parquet(f"{root}/classes")
     links = confirm_groups(documents, classes, likely_groups(classes))

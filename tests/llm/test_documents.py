@@ -17,6 +17,7 @@ from platewise.llm import (
     source_mix,
 )
 from platewise.llm.components import connected_components
+from platewise.llm.groups import Forest, alike_links, whole_runs
 from platewise.llm.queries import TOKENIZER_FILE, tokenizer_spec
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, extra string"
@@ -132,7 +133,36 @@ def test_edit_similarity_matches_dynamic_programming():
             last, cost[0] = cost[0], i
             for j, y in enumerate(other, 1):
                 last, cost[j] = cost[j], min(cost[j] + 1, cost[j - 1] + 1, last + (x != y))
-        assert line_dedup.similar_enough(one, other) == (cost[-1] <= int(0.1 * max(len(one), len(other)) + 1e-9))
+        assert line_dedup.similar_enough(np.array(one), np.array(other)) == (cost[-1] <= int(0.1 * max(len(one), len(other)) + 1e-9))
+
+
+def test_links_join_what_all_alike_pairs_join():
+    rng = np.random.default_rng(4)
+    for _ in range(100):
+        tasks = np.sort(rng.integers(0, 6, 40))
+        second = (rng.random(40) < 0.4) & (tasks % 2 == 1)
+        second = second[np.lexsort((second, tasks))]
+        table = rng.random((40, 40)) < 0.1
+        a, b = alike_links(tasks, second, lambda a, b: table[a, b])
+        assert table[a, b].all() and (tasks[a] == tasks[b]).all()
+        joined, wanted = Forest(40), Forest(40)
+        for x, y in zip(a.tolist(), b.tolist()):
+            joined.join(x, y)
+        for x in range(40):
+            for y in range(x + 1, 40):
+                halves = second[tasks == tasks[x]].any()
+                if tasks[x] == tasks[y] and table[x, y] and (not halves or second[x] != second[y]):
+                    wanted.join(x, y)
+        assert [joined.root(x) for x in range(40)] == [wanted.root(x) for x in range(40)]
+
+
+def test_runs_stay_whole_over_batches():
+    keys = [1, 1, 2, 3, 3, 3, 3, 3, 4, 5, 5]
+    for size in (1, 2, 3, 4, 20):
+        batches = pa.Table.from_pydict({"k": keys}).to_batches(max_chunksize=size)
+        tables = [table["k"].to_pylist() for table in whole_runs(iter(batches), "k")]
+        assert sum(tables, []) == keys
+        assert all(one[-1] != other[0] for one, other in zip(tables, tables[1:]))
 
 
 def test_tokens_match_the_library_and_decode(documents, rows):
