@@ -68,6 +68,16 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
         yield pa.concat_tables(held)
 
 
+def join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of each a and b. `group` has the smallest member of every member's group."""
+    x, y = group[a], group[b]
+    while (x != y).any():
+        np.minimum.at(group, np.maximum(x, y), np.minimum(x, y))
+        while (group != group[group]).any():
+            group[:] = group[group]
+        x, y = group[x], group[y]
+
+
 def alike_links(
     tasks: np.ndarray, second: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -91,12 +101,7 @@ def alike_links(
         a = a[alike(a, a + step)]
         if len(a):
             links.append((a, a + step))
-            x, y = group[a], group[a + step]
-            while (x != y).any():
-                np.minimum.at(group, np.maximum(x, y), np.minimum(x, y))
-                while (group != group[group]).any():
-                    group = group[group]
-                x, y = group[x], group[y]
+            join_groups(group, a, a + step)
     return tuple(np.concatenate(side) for side in zip(*links))
 
 
