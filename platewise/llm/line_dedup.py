@@ -136,13 +136,17 @@ def likely_groups(classes: DataFrame) -> DataFrame:
     return connected_components(met.mapInArrow(_likely_links, "a long, b long"))
 
 
+def allowed_edits(words: int) -> int:
+    return int((1 - SIMILARITY) * words + 1e-9)
+
+
 def similar_enough(one: np.ndarray, other: np.ndarray) -> bool:
     """Whether at most a tenth of the longer word sequence has to be changed to get the other.
 
     Follows the furthest point that each number of edits reaches on each diagonal.
     """
     n, m = len(one), len(other)
-    most = int((1 - SIMILARITY) * max(n, m) + 1e-9)
+    most = allowed_edits(max(n, m))
     if abs(n - m) > most:
         return False
     if n == m and np.count_nonzero(one != other) <= most:
@@ -168,13 +172,28 @@ def similar_enough(one: np.ndarray, other: np.ndarray) -> bool:
     return False
 
 
+def word_counts(lines: list[np.ndarray]) -> np.ndarray:
+    """How many words of each line fall into each of 256 bins (modulo 256)."""
+    owner = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+    bins = (np.concatenate(lines) & np.uint64(255)).astype(np.int64)
+    return np.bincount(owner * 256 + bins, minlength=256 * len(lines)).astype(np.uint8).reshape(-1, 256)
+
+
+def least_edits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A lower bound of the edits between lines with these word counts, as an edit changes two bins at most."""
+    changed = np.abs((one - other).view(np.int8)).view(np.uint8)
+    return (changed.sum(axis=1, dtype=np.int64) + 1) // 2
+
+
 def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lines in whole_runs(batches, "task"):
         words = [np.frombuffer(line, dtype=np.uint64) for line in lines["words"].to_pylist()]
-        similar = _similar_hashes(lines)
+        similar, counts = _similar_hashes(lines), word_counts(words)
+        most = np.array([allowed_edits(len(line)) for line in words])
 
         def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             found = similar(a, b)
+            found[found] = least_edits(counts[a[found]], counts[b[found]]) <= np.maximum(most[a[found]], most[b[found]])
             found[found] = [similar_enough(words[i], words[j]) for i, j in zip(a[found].tolist(), b[found].tolist())]
             return found
 
