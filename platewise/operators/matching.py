@@ -107,15 +107,9 @@ def _verified(v: Column) -> Column:
     return F.struct(v.alias("text"), F.lit(None).cast("double").alias("num"))
 
 
-def enrich(analyses: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Overwrite nutrients, allergens and cuisine with catalog values where the name matches.
-
-    Adds ``match_type``, ``catalog_food`` and ``was_enriched``; keeps every other column and the
-    row count. Calories become truncated whole-number text, macros the catalog value with a
-    ``g`` unit; no portion scaling. Names are resolved once per distinct name and joined back;
-    AQE splits the partitions of very popular names in that join."""
-    names = distinct_names(analyses)
-    found = lookup_foods(names, catalog, indexes).join(
+def match_names(names: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Each name with its ``match_type``, ``catalog_food`` and that food's values (``_c_*``)."""
+    return lookup_foods(names, catalog, indexes).join(
         catalog.select(
             F.col("food_name"),
             F.col("calories").alias("_c_calories"),
@@ -138,6 +132,10 @@ def enrich(analyses: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, Da
         "_c_allergens",
         "_c_cuisine",
     )
+
+
+def apply_matches(analyses: DataFrame, found: DataFrame) -> DataFrame:
+    """Overwrite the values of analyses whose name ``match_names`` found in the catalog."""
     # Analyses without a name never match; their join keys are spread so they do not all
     # land in one partition.
     keyed = analyses.withColumn("_name_key", spread_null_key(analyses, "name", analyses.columns[0]))
@@ -158,6 +156,16 @@ def enrich(analyses: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, Da
     return out.drop("_c_calories", "_c_protein", "_c_carbs", "_c_fat", "_c_allergens", "_c_cuisine")
 
 
+def enrich(analyses: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Overwrite nutrients, allergens and cuisine with catalog values where the name matches.
+
+    Adds ``match_type``, ``catalog_food`` and ``was_enriched``; keeps every other column and the
+    row count. Calories become truncated whole-number text, macros the catalog value with a
+    ``g`` unit; no portion scaling. Names are resolved once per distinct name and joined back;
+    AQE splits the partitions of very popular names in that join."""
+    return apply_matches(analyses, match_names(distinct_names(analyses), catalog, indexes))
+
+
 def search_index(catalog: DataFrame, limit: int) -> DataFrame:
     """For each substring of a match key, the first ``limit`` foods containing it by name,
     plus the empty key (every food) for blank queries. Row-number filters plan as a

@@ -1,20 +1,22 @@
 """Group unmatched food names into variant families for catalog curation.
 
 Two name keys are linked when one contains the other; families are the connected components.
-Links come from an equi-join of each key's substrings with the key set (no pairwise scan), and
+Links come from an equi-join on short pieces of the keys (no pairwise scan), and
 components from iterative minimum-label propagation, each round a join plus a grouped ``min``
 written under the shared checkpoint folder so the lineage never grows with the rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.keys import name_key
 from platewise.operators.matching import MATCH_NONE
 from platewise.storage import fresh_dir
 
+PIECE_LENGTH = 8
+
 
 def unmatched_keys(history: DataFrame) -> DataFrame:
     """(key, analyses) for non-empty keys of unmatched history rows."""
@@ -27,19 +29,25 @@ def unmatched_keys(history: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(key: Column, length: Column) -> Column:
+    """All substrings of ``key`` that have this length."""
+    return F.transform(F.sequence(F.lit(1), F.length(key) - length + 1), lambda i: F.substring(key, i, length))
+
+
 def containment_links(keys: DataFrame) -> DataFrame:
-    """(a, b) with b a proper substring of a, both keys."""
-    n = F.length("key")
-    subs = F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), n),
-                lambda i: F.transform(F.sequence(i, n), lambda j: F.substring("key", i, j - i + 1)),
-            )
-        )
-    )
-    exploded = keys.select(F.col("key").alias("a"), F.explode(subs).alias("b")).filter(F.col("a") != F.col("b"))
-    return exploded.join(keys.select(F.col("key").alias("b")), "b")
+    """(a, b) with b a proper substring of a, both keys.
+
+    A key is looked up by its rarest piece of PIECE_LENGTH characters (a shorter key by itself)
+    among the pieces of all keys, so the work grows with the length of a name, not its square."""
+    key = F.col("key")
+    longest = F.least(F.length(key), F.lit(PIECE_LENGTH))
+    held = F.flatten(F.transform(F.sequence(F.lit(1), longest), lambda length: _pieces(key, length)))
+    holders = keys.select(key.alias("a"), F.explode(F.array_distinct(held)).alias("piece"))
+    counts = holders.groupBy("piece").agg(F.count("*").alias("holders"))
+    own = keys.select(key.alias("b"), F.explode(_pieces(key, longest)).alias("piece")).join(counts, "piece")
+    rarest = own.groupBy("b").agg(F.min(F.struct("holders", "piece"))["piece"].alias("piece"))
+    found = holders.join(rarest, "piece")
+    return found.filter((F.col("a") != F.col("b")) & F.col("a").contains(F.col("b"))).select("a", "b")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, work_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators.catalog import load_food_catalog
 from platewise.operators.favorites import record_key
-from platewise.operators.matching import enrich
+from platewise.operators.matching import apply_matches, distinct_names, enrich, match_names
 from platewise.operators.parse import parse_replies
 from platewise.storage import fresh_dir, read_parquet_or_none
 from platewise.sources.tables import utc_date
@@ -118,13 +118,23 @@ ENRICHED_FIELDS = ("match_type", "catalog_food", "nutrients", "allergens", "cuis
 def reenrich_changes(history: DataFrame, parsed: DataFrame, old_catalog: DataFrame, new_catalog: DataFrame) -> DataFrame:
     """History rows whose catalog match or corrected values differ between two catalog releases.
 
-    Each history row's parsed analysis (before any enrichment) is enriched with both catalogs.
+    The catalogs are compared per distinct name; only analyses whose name changed its match or
+    its food's values are joined and enriched (from their parsed form) with both.
     Returns the ids, both match types and foods, and the new enriched fields under ``new_*``."""
-    base = parsed.join(history.select("response_id"), "response_id", "left_semi").filter(
-        F.col("reject_reason").isNull()
+    spark = history.sparkSession
+    accepted = parsed.filter(F.col("reject_reason").isNull())
+    names = distinct_names(accepted)
+    before, after = match_names(names, old_catalog), match_names(names, new_catalog)
+    values = F.struct(*[c for c in before.columns if c != "name"])
+    changed = before.select("name", values.alias("before")).join(after.select("name", values.alias("after")), "name")
+    path = fresh_dir(spark, "changed-names")
+    changed.filter(~F.col("before").eqNullSafe(F.col("after"))).write.parquet(path)
+    changed = spark.read.parquet(path)
+    base = accepted.join(changed, "name", "left_semi").join(history.select("response_id"), "response_id", "left_semi")
+    old = apply_matches(base, changed.select("name", "before.*")).select(
+        "response_id", *[F.col(c).alias(f"old_{c}") for c in ENRICHED_FIELDS]
     )
-    old = enrich(base, old_catalog).select("response_id", *[F.col(c).alias(f"old_{c}") for c in ENRICHED_FIELDS])
-    new = enrich(base, new_catalog).select(
+    new = apply_matches(base, changed.select("name", "after.*")).select(
         "response_id", "user_id", "seq", *[F.col(c).alias(f"new_{c}") for c in ENRICHED_FIELDS], "was_enriched"
     )
     joined = new.join(old, "response_id")
@@ -157,8 +167,7 @@ def reenrich_history(history_path: str, parsed: DataFrame, old_catalog: DataFram
     rewritten = rewritten.withColumn("record_key", record_key())
     rewritten.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{staging}/days")
     (
-        spark.read.parquet(f"{staging}/days")
-        .select(*HISTORY_COLUMNS)
+        _by_day(spark.read.parquet(f"{staging}/days").select(*HISTORY_COLUMNS))
         .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy("day")
