@@ -13,9 +13,8 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import matching
 from platewise.operators.history import flatten_history
-from platewise.plans.ingest import append_history, parse_distinct_replies, write_food_catalog
+from platewise.plans.ingest import append_history, parse_distinct_replies, write_food_catalog, write_match_indexes
 from platewise.storage import fresh_dir, shared_dir
 from platewise.sources.tables import read_table, table_path
 
@@ -49,9 +48,7 @@ def match_indexes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     with _build_lock:
         if key not in _written:
             root = fresh_dir(spark, "catalog-indexes")
-            exact, partial = matching.match_indexes(catalog_table(spark, tables_dir))
-            exact.write.parquet(f"{root}/exact")
-            partial.write.parquet(f"{root}/partial")
+            write_match_indexes(catalog_table(spark, tables_dir), root)
             _written[key] = root
     root = _written[key]
     return spark.read.parquet(f"{root}/exact"), spark.read.parquet(f"{root}/partial")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators.catalog import load_food_catalog
 from platewise.operators.favorites import record_key
-from platewise.operators.matching import apply_matches, distinct_names, enrich, match_names
+from platewise.operators.matching import apply_matches, distinct_names, enrich, match_indexes, match_names
 from platewise.operators.parse import parse_replies
 from platewise.storage import fresh_dir, read_parquet_or_none
 from platewise.sources.tables import utc_date
@@ -58,6 +58,14 @@ def write_food_catalog(catalog_files: DataFrame, path: str) -> DataFrame:
     return catalog.sparkSession.read.parquet(path)
 
 
+def write_match_indexes(catalog: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write a catalog's exact and partial match indexes under ``path`` and return them."""
+    indexes = match_indexes(catalog)
+    for name, index in zip(("exact", "partial"), indexes):
+        index.write.parquet(f"{path}/{name}")
+    return tuple(catalog.sparkSession.read.parquet(f"{path}/{name}") for name in ("exact", "partial"))
+
+
 def parse_distinct_replies(replies: DataFrame) -> DataFrame:
     """One parsed row per response_id (repeated deliveries collapsed first)."""
     return parse_replies(replies.dropDuplicates(["response_id"]))
@@ -115,7 +123,9 @@ def ingest_meal_analyses(
 ENRICHED_FIELDS = ("match_type", "catalog_food", "nutrients", "allergens", "cuisine")
 
 
-def reenrich_changes(history: DataFrame, parsed: DataFrame, old_catalog: DataFrame, new_catalog: DataFrame) -> DataFrame:
+def reenrich_changes(
+    history: DataFrame, parsed: DataFrame, old_catalog: DataFrame, new_catalog: DataFrame, old_indexes=None, new_indexes=None
+) -> DataFrame:
     """History rows whose catalog match or corrected values differ between two catalog releases.
 
     The catalogs are compared per distinct name; only analyses whose name changed its match or
@@ -124,7 +134,7 @@ def reenrich_changes(history: DataFrame, parsed: DataFrame, old_catalog: DataFra
     spark = history.sparkSession
     accepted = parsed.filter(F.col("reject_reason").isNull())
     names = distinct_names(accepted)
-    before, after = match_names(names, old_catalog), match_names(names, new_catalog)
+    before, after = match_names(names, old_catalog, old_indexes), match_names(names, new_catalog, new_indexes)
     values = F.struct(*[c for c in before.columns if c != "name"])
     changed = before.select("name", values.alias("before")).join(after.select("name", values.alias("after")), "name")
     path = fresh_dir(spark, "changed-names")
@@ -144,15 +154,18 @@ def reenrich_changes(history: DataFrame, parsed: DataFrame, old_catalog: DataFra
     return joined.filter(~same)
 
 
-def reenrich_history(history_path: str, parsed: DataFrame, old_catalog: DataFrame, new_catalog: DataFrame) -> DataFrame:
+def reenrich_history(
+    history_path: str, parsed: DataFrame, old_catalog: DataFrame, new_catalog: DataFrame, old_indexes=None, new_indexes=None
+) -> DataFrame:
     """Rewrite the history rows whose enrichment changes with a new catalog release.
 
     Only the day partitions holding changed rows are rewritten (dynamic partition overwrite,
     a per-write option); the rewritten days are staged under a fresh folder first because a
-    job may not overwrite files it is reading. Returns the list of changed rows."""
+    job may not overwrite files it is reading. ``*_indexes`` are the catalogs' precomputed match
+    indexes, if written. Returns the list of changed rows."""
     spark = parsed.sparkSession
     history = spark.read.parquet(history_path)
-    changes = reenrich_changes(history, parsed, old_catalog, new_catalog)
+    changes = reenrich_changes(history, parsed, old_catalog, new_catalog, old_indexes, new_indexes)
     staging = fresh_dir(spark, "reenrich")
     changes.write.mode("overwrite").parquet(f"{staging}/changes")
     changes = spark.read.parquet(f"{staging}/changes")

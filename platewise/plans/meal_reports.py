@@ -10,7 +10,7 @@ from platewise.operators.parse import accepted
 from platewise.plans import context
 from platewise.plans.ingest import HISTORY_COLUMNS, ingest_meal_analyses as run_ingest
 from platewise.plans.ingest import reenrich_history as run_reenrich
-from platewise.plans.ingest import write_food_catalog, append_history
+from platewise.plans.ingest import append_history, write_food_catalog, write_match_indexes
 from platewise.sources.tables import read_distinct, read_table
 from platewise.storage import fresh_dir
 
@@ -318,8 +318,10 @@ def reenrich_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     old_catalog = write_food_catalog(files.filter(F.col("file_id") < last_file), f"{root}/old-catalog")
     new_catalog = context.catalog_table(spark, tables_dir)
     parsed = context.parsed_replies(spark, tables_dir)
-    append_history(parsed, old_catalog, f"{root}/history", f"{root}/quarantine")
-    changes = run_reenrich(f"{root}/history", parsed, old_catalog, new_catalog)
+    old_indexes = write_match_indexes(old_catalog, f"{root}/old-indexes")
+    append_history(parsed, old_catalog, f"{root}/history", f"{root}/quarantine", old_indexes)
+    new_indexes = context.match_indexes(spark, tables_dir)
+    changes = run_reenrich(f"{root}/history", parsed, old_catalog, new_catalog, old_indexes, new_indexes)
     return changes.select(
         "response_id",
         "user_id",
