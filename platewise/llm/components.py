@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     root = fresh_dir(spark, "components")
-    edges = edges.toDF("a", "b").mapInArrow(_shorten, "a long, b long")
+    edges = edges.toDF("a", "b")
     state, number = None, 0
     while True:
         edges.write.parquet(f"{root}/{number}")

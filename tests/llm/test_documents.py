@@ -100,6 +100,18 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {r["node"]: r["component"] for r in found} == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 140), 100)}
 
 
+def test_word_counts_never_claim_too_many_edits():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        line = rng.integers(0, 2**63, rng.integers(1, 600)).astype(np.uint64)
+        edited, edits = line.tolist(), int(rng.integers(0, 9))
+        for _ in range(edits):
+            at = int(rng.integers(0, len(edited) + 1))
+            edited[at : at + int(rng.integers(0, 2))] = rng.integers(0, 2**63, rng.integers(0, 2)).tolist()
+        counts = line_dedup.word_counts([line, np.array(edited, dtype=np.uint64)])
+        assert line_dedup.least_edits(counts[:1], counts[1:])[0] <= edits
+
+
 def test_repeated_lines_go_once(documents, rows, empty):
     found = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(documents).collect()}
     assert len(found) == len(rows)
