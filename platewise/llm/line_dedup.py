@@ -1,14 +1,15 @@
 """Removes lines that repeat, exactly or nearly, within and across documents.
 
-Lines are normalised (A-Z lower-cased, digits alike, white space collapsed) and equal ones form one
-class. Each class has a SimHash of its words; classes that agree in one of its eight blocks of 24
+Lines are normalised (A-Z lower-cased, white space collapsed, digits alike from eight words on) and
+equal ones form one class. Each class of lines with eight words or more has a SimHash of its words; classes that agree in one of its eight blocks of 24
 bits are compared by the whole hash, and likely ones by the edit similarity of their words. Of each
 connected group the occurrence in the smallest doc_id, and there the first line, stays.
 
 Two hashes that differ in up to seven bits always share a block. With more differing bits a pair is
 found with falling probability: two lines of 20 to 120 words that differ in one word are found in two
-of three cases. Lines of fewer than eight words always stay, as short lines such
-as headings repeat in unrelated documents. Null texts stay null.
+of three cases. Shorter lines go only if they are equal, as one word makes a tenth of them or more;
+their digits count, which are often all that tells them apart. Lines without a word and null texts
+stay.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
@@ -26,6 +27,8 @@ from platewise.llm.words import Words, hash_spans, mix, split_words
 from platewise.storage import fresh_dir
 
 MIN_WORDS = 8
+"""Lines with fewer words are compared as a whole only."""
+
 BLOCKS, BLOCK_BYTES = 8, 3
 LIKELY_BITS = 48
 """Hashes of 192 bits that differ in more are taken for different lines; unrelated ones differ in 96."""
@@ -34,14 +37,12 @@ SIMILARITY = 0.9
 BUCKET_LINES = 2000
 GROUP_LINES = 500
 
-_DIGITS = np.arange(256, dtype=np.uint8)
-_DIGITS[48:58] = 48
 _BIT_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 _SALTS = np.array([0x51ED270B27B4F3CF, 0xB492B66FBE98F273, 0x9AE16A3B2F90404F], dtype=np.uint64)
 
 
 def text_lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each line with MIN_WORDS words or more: text, line number, first word and end word."""
+    """Of each line with a word: text, line number, first word and end word."""
     breaks = np.flatnonzero(words.data == 10)
     start = np.unique(np.concatenate([words.texts[:-1], breaks + 1]))
     start = start[start < len(words.data)]
@@ -49,12 +50,18 @@ def text_lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     number = np.searchsorted(breaks, start) - np.searchsorted(breaks, words.texts[owner])
     first = np.searchsorted(words.start, start)
     end = np.append(first[1:], len(words.start))
-    long = end - first >= MIN_WORDS
-    return owner[long], number[long], first[long], end[long]
+    some = end > first
+    return owner[some], number[some], first[some], end[some]
 
 
-def _line_words(words: Words) -> np.ndarray:
-    return hash_spans(_DIGITS[words.data], words.start, words.end)
+def _line_words(words: Words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of all words; digits are alike in lines (first, end) of MIN_WORDS words or more."""
+    long = np.repeat(end - first >= MIN_WORDS, end - first)
+    data = words.data.copy()
+    at = np.flatnonzero((data >= 48) & (data < 58))
+    word = np.searchsorted(words.start, at, side="right") - 1
+    data[at[long[word]]] = 48
+    return hash_spans(data, words.start, words.end)
 
 
 def sim_hashes(words: Words, hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -82,7 +89,7 @@ def sim_hashes(words: Words, hashes: np.ndarray, first: np.ndarray, end: np.ndar
 
 
 def describe_lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line (its number from 0), line_hash of the normalised line and sim_hash."""
+    """doc_id, line (its number from 0), line_hash of the normalised line and sim_hash (null for short lines)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,19 +97,23 @@ def describe_lines(documents: DataFrame) -> DataFrame:
                 owner, number, first, end = text_lines(words)
                 if not len(owner):
                     continue
-                hashes = _line_words(words)
+                hashes = _line_words(words, first, end)
                 # The hash of a line is that of its words in order.
-                order = np.arange(len(hashes), dtype=np.uint64)
-                sums = np.concatenate([[0], np.cumsum(hashes * (order * np.uint64(2) + np.uint64(1)))]).astype(np.uint64)
-                plain = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
+                order, zero = np.arange(len(hashes), dtype=np.uint64), np.zeros(1, np.uint64)
+                sums = np.concatenate([zero, np.cumsum(hashes * (order * np.uint64(2) + np.uint64(1)))])
+                plain = np.concatenate([zero, np.cumsum(hashes)])
                 whole = (sums[end] - sums[first]) - np.uint64(2) * first.astype(np.uint64) * (plain[end] - plain[first])
-                similar = sim_hashes(words, hashes, first, end)
+                long = end - first >= MIN_WORDS
+                similar = np.zeros((len(owner), BLOCKS * BLOCK_BYTES), dtype=np.uint8)
+                if long.any():
+                    similar[long] = sim_hashes(words, hashes, first[long], end[long])
                 data, width = similar.tobytes(), similar.shape[1]
+                sketches = [data[i * width : (i + 1) * width] if has else None for i, has in enumerate(long.tolist())]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(pa.array(owner + words.first)),
                     "line": pa.array(number, pa.int32()),
                     "line_hash": mix(whole).view(np.int64),
-                    "sim_hash": pa.array([data[i * width : (i + 1) * width] for i in range(len(owner))], pa.binary()),
+                    "sim_hash": pa.array(sketches, pa.binary()),
                 })
 
     schema = "doc_id long, line int, line_hash long, sim_hash binary"
@@ -211,7 +222,7 @@ def confirm_groups(documents: DataFrame, classes: DataFrame, groups: DataFrame)
         for batch in batches:
             for words in split_words(batch["text"]):
                 owner, number, first, end = text_lines(words)
-                hashes = _line_words(words)
+                hashes = _line_words(words, first, end)
                 at = {key: span for key, span in zip(zip(owner.tolist(), number.tolist()), zip(first, end))}
                 rows = [
                     {**line, "words": hashes[slice(*at[i, line["line"]])].tobytes()}
@@ -238,7 +249,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     classes = lines.groupBy(F.col("line_hash").alias("id")).agg(F.min(place).alias("first"), F.first("sim_hash").alias("sim_hash"))
     classes.write.parquet(f"{root}/classes")
     classes = spark.read.parquet(f"{root}/classes")
-    links = confirm_groups(documents, classes, likely_groups(classes))
+    long = classes.filter("sim_hash is not null")
+    links = confirm_groups(documents, long, likely_groups(long))
     named = classes.select("id", "first").join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
     named = named.withColumn("component", F.coalesce("component", "id"))
     stays = named.groupBy("component").agg(F.min("first").alias("stays"))
@@ -250,6 +262,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without repeated lines; `repeated` has the numbers of the lines taken out."""
     found = documents.drop("repeated").join(repeated_lines(documents), "doc_id", "left")
-    stays = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("repeated", i))
-    text = F.when(F.col("repeated").isNotNull(), F.array_join(stays, "\n")).otherwise(F.col("text"))
+
+    def rest(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated"))
+        return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
+
+    # As a lambda's variable, the lines are split once and not for each number.
+    stays = F.transform(F.array(F.split("text", "\n", -1)), rest)[0]
+    text = F.when(F.col("repeated").isNotNull(), stays).otherwise(F.col("text"))
     return found.withColumn("text", text).select(*documents.drop("repeated").columns, "repeated")

@@ -118,11 +118,18 @@ def test_repeated_lines_go_once(documents, rows, empty):
     ids = {row[1]: row[0] for row in rows}
     several = [i for text, i in ids.items() if text and text.startswith("this line")]
     assert found[several[0]]["repeated"] is None
-    assert found[several[1]]["text"] == "short\nshort"  # lines of a few words stay
+    assert found[several[1]]["text"] == "short"
     assert found[15]["text"] is None and found[0]["text"] == rows[0][1]
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_if_they_are_equal(spark):
+    texts = ["Part 1\n\nall rights  reserved\nyes", "Part 2\n\nAll rights reserved\nno\nPART 1\n", "yes\nno"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert found == {0: texts[0], 1: "Part 2\n\nno\n", 2: ""}
+
+
 def test_most_nearly_equal_lines_go(spark):
     rng = random.Random(8)
     lines = [sentence(rng, 80) for _ in range(60)]
