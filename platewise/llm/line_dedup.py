@@ -1,15 +1,17 @@
 """Removes lines that repeat, exactly or nearly, within and across documents.
 
 Lines are normalised (A-Z lower-cased, white space collapsed, digits alike from eight words on) and
-equal ones form one class. Each class of lines with eight words or more has a SimHash of its words; classes that agree in one of its eight blocks of 24
-bits are compared by the whole hash, and likely ones by the edit similarity of their words. Of each
-connected group the occurrence in the smallest doc_id, and there the first line, stays.
-
-Two hashes that differ in up to seven bits always share a block. With more differing bits a pair is
-found with falling probability: two lines of 20 to 120 words that differ in one word are found in two
-of three cases. Shorter lines go only if they are equal, as one word makes a tenth of them or more;
-their digits count, which are often all that tells them apart. Lines without a word and null texts
-stay.
+equal ones form one class. Each class of lines with eight words or more has a MinHash sketch of its
+pairs of neighbouring words; classes that agree in one of its sixteen blocks are compared by the whole
+sketch, and all members of the groups that likely ones form by the edit similarity of their words. Of
+each connected group the occurrence in the smallest doc_id, and there the first line, stays.
+
+If a tenth of the words is edited, the most that counts as similar, two thirds of all word pairs are
+still common to both lines or more. A block of three hashes then agrees in 0.3 of the cases, and one
+of sixteen in 0.996.
+
+Lines of fewer than eight words go only if they are equal, as one word is more than a tenth of them.
+Their digits count, which are often all that tells them apart. Lines without a word and null texts stay.
 """
 
 from __future__ import annotations
@@ -29,16 +31,16 @@ from platewise.storage import fresh_dir
 MIN_WORDS = 8
 """Lines with fewer words are compared as a whole only."""
 
-BLOCKS, BLOCK_BYTES = 8, 3
-LIKELY_BITS = 48
-"""Hashes of 192 bits that differ in more are taken for different lines; unrelated ones differ in 96."""
+BLOCKS, BLOCK_BYTES = 16, 3
+LIKELY_BYTES = 20
+"""Sketches of 48 bytes that agree in fewer are taken for different lines; similar ones agree in 32 on average, or more."""
 
 SIMILARITY = 0.9
 BUCKET_LINES = 2000
 GROUP_LINES = 500
 
-_BIT_COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
-_SALTS = np.array([0x51ED270B27B4F3CF, 0xB492B66FBE98F273, 0x9AE16A3B2F90404F], dtype=np.uint64)
+_FACTORS = np.random.default_rng(192).integers(1, 1 << 63, BLOCKS * BLOCK_BYTES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_NEXT = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,32 +66,31 @@ def _line_words(words: Words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     return hash_spans(data, words.start, words.end)
 
 
-def sim_hashes(words: Words, hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """192 bits (24 bytes, one row per line): each is set if most of the line's words have it set.
+def sketch_lines(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One row per line, with a byte of the least hash of its word pairs for each of 48 hash functions.
 
-    Only words of five bytes or more have a say, since the short ones are alike in most lines; in a
-    line with fewer than four such words, all have.
+    The line's borders count as words. A pair that comes again is told from its earlier occurrences,
+    so that a repetitive line does not hang on a few pairs.
     """
-    n = end - first
-    at = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
-    telling = (words.end - words.start)[at] >= 5
-    line = np.repeat(np.arange(len(n)), n)
-    telling |= (np.bincount(line, telling, len(n)) < 4)[line]
-    own, n = hashes[at[telling]], np.bincount(line[telling], minlength=len(n))
-    # Eight counters of a byte each share a 64-bit integer, for up to 255 words at a time.
+    n = end - first + 1
     begins = np.cumsum(n) - n
-    parts = -(-n // 255)
-    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    cuts = np.repeat(begins, parts) + 255 * part
-    bits = np.stack([mix(own ^ salt) for salt in _SALTS], axis=1).view(np.uint8)
-    counters = [np.add.reduceat(_BIT_COUNTERS[bits[:, k]], cuts) for k in range(BLOCKS * BLOCK_BYTES)]
-    votes = np.stack(counters, axis=1).view(np.uint8)
-    votes = np.add.reduceat(votes, np.cumsum(parts) - parts, axis=0, dtype=np.int32)
-    return np.packbits(2 * votes > n[:, None], axis=1)
+    line = np.repeat(np.arange(len(n)), n)
+    at = np.arange(n.sum()) - begins[line] + first[line]
+    padded, none = np.append(hashes, np.uint64(0)), np.uint64(0)
+    pairs = mix(np.where(at > first[line], padded[at - 1], none) * _NEXT + np.where(at < end[line], padded[at], none))
+    keys = mix(pairs + line.astype(np.uint64) * _NEXT)
+    order = np.argsort(keys)
+    place, keys = np.arange(len(keys)), keys[order]
+    run = np.maximum.accumulate(np.where(np.append(True, keys[1:] != keys[:-1]), place, 0))
+    earlier = np.empty(len(keys), dtype=np.uint64)
+    earlier[order] = place - run
+    pairs = mix(pairs + earlier * _NEXT)
+    least = np.stack([np.minimum.reduceat(pairs * factor, begins) for factor in _FACTORS], axis=1)
+    return (least >> np.uint64(24)).astype(np.uint8)
 
 
 def describe_lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line (its number from 0), line_hash of the normalised line and sim_hash (null for short lines)."""
+    """doc_id, line (its number from 0), line_hash of the normalised line and sketch (null for short lines)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,23 +107,23 @@ def describe_lines(documents: DataFrame) -> DataFrame:
                 long = end - first >= MIN_WORDS
                 similar = np.zeros((len(owner), BLOCKS * BLOCK_BYTES), dtype=np.uint8)
                 if long.any():
-                    similar[long] = sim_hashes(words, hashes, first[long], end[long])
+                    similar[long] = sketch_lines(hashes, first[long], end[long])
                 data, width = similar.tobytes(), similar.shape[1]
                 sketches = [data[i * width : (i + 1) * width] if has else None for i, has in enumerate(long.tolist())]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(pa.array(owner + words.first)),
                     "line": pa.array(number, pa.int32()),
                     "line_hash": mix(whole).view(np.int64),
-                    "sim_hash": pa.array(sketches, pa.binary()),
+                    "sketch": pa.array(sketches, pa.binary()),
                 })
 
-    schema = "doc_id long, line int, line_hash long, sim_hash binary"
+    schema = "doc_id long, line int, line_hash long, sketch binary"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
-def _similar_hashes(lines: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    bits = np.frombuffer(b"".join(lines["sim_hash"].to_pylist()), dtype=np.uint64).reshape(len(lines), -1)
-    return lambda a, b: np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= LIKELY_BITS
+def _similar_sketches(lines: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    sketches = np.frombuffer(b"".join(lines["sketch"].to_pylist()), dtype=np.uint8).reshape(len(lines), -1)
+    return lambda a, b: np.count_nonzero(sketches[a] == sketches[b], axis=1) >= LIKELY_BYTES
 
 
 def _links(lines: pa.Table, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.RecordBatch:
@@ -133,16 +134,16 @@ def _links(lines: pa.Table, alike: Callable[[np.ndarray, np.ndarray], np.ndarray
 
 def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lines in whole_runs(batches, "task"):
-        yield _links(lines, _similar_hashes(lines))
+        yield _links(lines, _similar_sketches(lines))
 
 
 def likely_groups(classes: DataFrame) -> DataFrame:
     """(node, component): classes of lines that may be linked, directly or through others."""
     # The hash of a block takes in its number, so that only the same blocks meet.
-    parts = [F.xxhash64(F.lit(k), F.substring("sim_hash", k * BLOCK_BYTES + 1, BLOCK_BYTES)) for k in range(BLOCKS)]
+    parts = [F.xxhash64(F.lit(k), F.substring("sketch", k * BLOCK_BYTES + 1, BLOCK_BYTES)) for k in range(BLOCKS)]
     blocked = classes.select("id", F.explode(F.array(*parts)).alias("block_value"))
     shared = blocked.groupBy("block_value").agg(F.count("*").alias("n")).filter("n > 1")
-    members = blocked.join(shared, "block_value").join(classes.select("id", "sim_hash"), "id")
+    members = blocked.join(shared, "block_value").join(classes.select("id", "sketch"), "id")
     met = meet_in_blocks(members, "block_value", "n", BUCKET_LINES)
     return connected_components(met.mapInArrow(_likely_links, "a long, b long"))
 
@@ -199,12 +200,11 @@ def least_edits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lines in whole_runs(batches, "task"):
         words = [np.frombuffer(line, dtype=np.uint64) for line in lines["words"].to_pylist()]
-        similar, counts = _similar_hashes(lines), word_counts(words)
+        counts = word_counts(words)
         most = np.array([allowed_edits(len(line)) for line in words])
 
         def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            found = similar(a, b)
-            found[found] = least_edits(counts[a[found]], counts[b[found]]) <= np.maximum(most[a[found]], most[b[found]])
+            found = least_edits(counts[a], counts[b]) <= np.maximum(most[a], most[b])
             found[found] = [similar_enough(words[i], words[j]) for i, j in zip(a[found].tolist(), b[found].tolist())]
             return found
 
@@ -214,8 +214,8 @@ def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def confirm_groups(documents: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (a, b) between classes of likely groups whose words are alike enough."""
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = groups.withColumnRenamed("node", "id").join(sizes, "component").join(classes.select("id", "first", "sim_hash"), "id")
-    line = F.struct(F.col("first.line").alias("line"), "id", "component", "n", "sim_hash")
+    members = groups.withColumnRenamed("node", "id").join(sizes, "component").join(classes.select("id", "first"), "id")
+    line = F.struct(F.col("first.line").alias("line"), "id", "component", "n")
     wanted = members.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(line).alias("lines"))
 
     def line_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,11 +230,11 @@ def confirm_groups(documents: DataFrame, classes: DataFrame, groups: DataFrame)
                     for line in lines
                     if (i, line["line"]) in at
                 ]
-                names = {"id": pa.int64(), "component": pa.int64(), "n": pa.int64(), "sim_hash": pa.binary(), "words": pa.binary()}
+                names = {"id": pa.int64(), "component": pa.int64(), "n": pa.int64(), "words": pa.binary()}
                 yield pa.RecordBatch.from_pylist([{k: row[k] for k in names} for row in rows], pa.schema(names.items()))
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id").select("text", "lines")
-    lines = texts.mapInArrow(line_words, "id long, component long, n long, sim_hash binary, words binary")
+    lines = texts.mapInArrow(line_words, "id long, component long, n long, words binary")
     met = meet_in_blocks(lines, "component", "n", GROUP_LINES)
     return met.mapInArrow(_confirmed_links, "a long, b long")
 
@@ -246,10 +246,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     describe_lines(documents).write.parquet(f"{root}/lines")
     lines = spark.read.parquet(f"{root}/lines")
     place = F.struct("doc_id", "line")
-    classes = lines.groupBy(F.col("line_hash").alias("id")).agg(F.min(place).alias("first"), F.first("sim_hash").alias("sim_hash"))
+    classes = lines.groupBy(F.col("line_hash").alias("id")).agg(F.min(place).alias("first"), F.first("sketch").alias("sketch"))
     classes.write.parquet(f"{root}/classes")
     classes = spark.read.parquet(f"{root}/classes")
-    long = classes.filter("sim_hash is not null")
+    long = classes.filter("sketch is not null")
     links = confirm_groups(documents, long, likely_groups(long))
     named = classes.select("id", "first").join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
     named = named.withColumn("component", F.coalesce("component", "id"))

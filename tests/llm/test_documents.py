@@ -130,13 +130,30 @@ def test_short_lines_go_if_they_are_equal(spark):
     assert found == {0: texts[0], 1: "Part 2\n\nno\n", 2: ""}
 
 
-def test_most_nearly_equal_lines_go(spark):
+def test_nearly_equal_lines_go(spark):
     rng = random.Random(8)
     lines = [sentence(rng, 80) for _ in range(60)]
     changed = [line.rsplit(" ", 1)[0] + " changed" for line in lines]
     df = spark.createDataFrame(list(enumerate(lines + changed)), "doc_id long, text string")
     gone = {r["doc_id"] for r in line_dedup.repeated_lines(df).collect()}
-    assert len(gone) >= 30 and min(gone) >= 60
+    assert gone == set(range(60, 120))
+
+
+def test_lines_at_the_edit_limit_go_as_in_brute_force(spark):
+    rng = random.Random(9)
+    lines = [[sentence(rng, 1) for _ in range(rng.randint(10, 120))] for _ in range(200)]
+    for line in list(lines):
+        edited = list(line)
+        for at in rng.sample(range(len(line)), line_dedup.allowed_edits(len(line))):
+            edited[at] = rng.choice([f"{edited[at]} new{at}", f"new{at}", f"new{at}", ""])
+        lines.append(" ".join(edited).split())
+    ids = {word: i for i, word in enumerate(sorted({word for line in lines for word in line}))}
+    coded = [np.array([ids[word] for word in line]) for line in lines]
+    similar = {j for j in range(len(lines)) if any(line_dedup.similar_enough(coded[i], coded[j]) for i in range(j))}
+    assert len(similar) >= 190
+    df = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    gone = {r["doc_id"] for r in line_dedup.repeated_lines(df).collect()}
+    assert gone <= similar and len(gone) >= 0.98 * len(similar)
 
 
 def test_edit_similarity_matches_dynamic_programming():
