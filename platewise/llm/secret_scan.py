@@ -1,6 +1,6 @@
 """Finds secrets in texts and drops false positives with a random forest.
 
-Candidates are long runs of letters, digits and + / _ - in a word: twelve characters or more with
+Candidates are all long runs of letters, digits and + / _ - in a word: twelve characters or more with
 a digit, or twenty without. The forest judges each one by its length, its changes between kinds of
 characters, how much of it consists of letter groups that ordinary words have, its document's path
 and the words around it. It learns from findings that people or a trusted rule have labelled.
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from platewise.storage import fresh_dir
 
 MAX_LABELLED = 20_000
-"""The forest is fitted on at most so many labelled findings, picked by a hash of their text."""
+"""The forest is fitted on at most so many different secrets, and as many false positives, picked by a hash of their text."""
 
 RUN = r"([A-Za-z0-9+/_\-]{12,})"
 SECRET_WORDS = r"(?i)(passw|pwd|secret|token|api.?key|auth|credential|bearer|private|access.?key|login)"
 HARMLESS_WORDS = r"(?i)(sha|commit|uuid|checksum|digest|example|sample|version|isbn|order|invoice|card|phone|serial)"
 HARMLESS_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/|\.lock|\.min\.)"
 CONTEXT_WORDS = 2
+CONTEXT_CHARACTERS = 100
+"""Of a longer word around a candidate, only the nearest characters are kept, as it comes with every candidate."""
 
 FEATURES = [
     "length", "changes", "digits", "capitals", "hex_only", "letters_known", "path_harmless", "path_depth",
@@ -35,25 +37,33 @@ FEATURES = [
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """doc_id, path, word (its number in the text), candidate, own (the whole word) and around.
+    """doc_id, path, word (its number in the text), candidate, ahead, before and after.
 
-    `documents` has doc_id, text and path. `around` holds up to two words on either side.
+    `documents` has doc_id, text and path. `ahead` is what stands before the candidate in its word,
+    from the previous run on; `before` and `after` hold up to two words on either side. A run that
+    comes several times in a word is a candidate each time.
     """
     words = F.split("text", r"[\x20\x09-\x0D]+")
     candidate = lambda word: (F.length(word) >= 12) & (word.rlike(r"[0-9]") | (F.length(word) >= 20)) & word.rlike(RUN)
     numbers = F.filter(F.transform("words", lambda word, i: F.when(candidate(word), i)), lambda i: i.isNotNull())
     split = documents.select("doc_id", "path", words.alias("words")).withColumn("word", F.explode(numbers))
     first = F.greatest(F.col("word") - CONTEXT_WORDS, F.lit(0))
+    nearest = lambda side, words: F.transform(words, lambda word: side(word, F.lit(CONTEXT_CHARACTERS)))
     found = split.select(
         "doc_id", "path", "word", F.get("words", F.col("word")).alias("own"),
-        F.slice("words", first + 1, F.col("word") - first).alias("before"),
-        F.slice("words", F.col("word") + 2, F.lit(CONTEXT_WORDS)).alias("after"),
+        nearest(F.right, F.slice("words", first + 1, F.col("word") - first)).alias("before"),
+        nearest(F.left, F.slice("words", F.col("word") + 2, F.lit(CONTEXT_WORDS))).alias("after"),
     )
     runs = F.regexp_extract_all("own", F.lit(RUN), F.lit(1))
-    longest = F.element_at(F.array_sort(F.transform(runs, lambda run: F.struct(F.length(run).alias("n"), run.alias("run")))), -1)
-    return found.withColumn("candidate", longest["run"]).filter(
-        F.col("candidate").rlike(r"[0-9]") | (F.length("candidate") >= 20)
+    # The text between runs: one piece before each, and one after the last, which has no run of its own.
+    pieces = F.arrays_zip(
+        runs.alias("run"), F.concat(F.array(F.lit("")), runs).alias("previous"), F.split("own", RUN, -1).alias("between")
     )
+    found = found.withColumn("piece", F.explode(pieces)).select(
+        "doc_id", "path", "word", F.col("piece.run").alias("candidate"),
+        F.concat("piece.previous", "piece.between").alias("ahead"), "before", "after",
+    )
+    return found.filter(F.col("candidate").rlike(r"[0-9]") | (F.length("candidate") >= 20))
 
 
 def _letter_groups(text: Column) -> Column:
@@ -77,7 +87,7 @@ def add_features(candidates: DataFrame, known: DataFrame) -> DataFrame:
     covered = groups.join(known, "group").groupBy("candidate").agg(F.count("*").alias("covered"))
     length = F.length("candidate")
     count = lambda pattern: F.regexp_count("candidate", F.lit(pattern)).cast("double")
-    left = F.concat_ws(" ", F.concat("before", F.array(F.expr("substring_index(own, candidate, 1)"))))
+    left = F.concat_ws(" ", F.concat("before", F.array("ahead")))
     around = F.concat_ws(" ", left, F.concat_ws(" ", "after"))
     path = F.coalesce("path", F.lit(""))
     borders = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
@@ -111,9 +121,13 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     described = add_features(candidates, known_letter_groups(candidates))
     described.write.parquet(f"{path}-features")
     described = spark.read.parquet(f"{path}-features")
-    examples = described.join(labelled.select("doc_id", "word", "candidate", "is_secret"), ["doc_id", "word", "candidate"])
-    examples = examples.filter("is_secret is not null").select(*FEATURES, F.col("is_secret").cast("double").alias("label"), "candidate")
-    examples = examples.orderBy(F.xxhash64("candidate"), *FEATURES).limit(MAX_LABELLED)
+    key = ["doc_id", "word", "candidate"]
+    labels = labelled.filter("is_secret is not null").groupBy(*key).agg(F.max("is_secret").cast("double").alias("label"))
+    different = described.join(labels, key).groupBy("candidate", "label").agg(F.min(F.struct(*FEATURES)).alias("features"))
+    different.write.parquet(f"{path}-examples")
+    different = spark.read.parquet(f"{path}-examples").select("candidate", "label", "features.*")
+    pick = lambda label: different.filter(F.col("label") == label).orderBy(F.xxhash64("candidate"), "candidate").limit(MAX_LABELLED)
+    examples = pick(0.0).unionByName(pick(1.0))
     result = ["doc_id", "path", "word", "candidate", "score", "is_secret"]
     if examples.select("label").distinct().count() < 2:
         return described.withColumns({"score": F.lit(1.0), "is_secret": F.lit(True)}).select(*result)

@@ -311,3 +311,23 @@ def test_secrets_are_told_from_long_numbers(spark):
     labelled = secret_scan.find_candidates(documents).filter("doc_id < 40").withColumn("is_secret", F.col("doc_id") % 2 == 1)
     found = secret_scan.scan_secrets(documents, labelled).collect()
     assert len(found) == 80 and all(r["is_secret"] == (r["doc_id"] % 2 == 1) for r in found)
+
+
+def test_all_long_runs_of_a_word_are_candidates(spark):
+    # Made-up credentials.
+    texts = ["set DATABASE_PASSWORD=Tr0ub4dor3xyz now", '{"id":"a1b2c3d4e5f6","token":"0123456789abcdef"}']
+    documents = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, path string")
+    found = {r["candidate"]: r["ahead"] for r in secret_scan.find_candidates(documents).collect()}
+    assert found == {
+        "Tr0ub4dor3xyz": "DATABASE_PASSWORD=", "a1b2c3d4e5f6": '{"id":"', "0123456789abcdef": 'a1b2c3d4e5f6","token":"',
+    }
+
+
+def test_rare_secrets_are_learned_beside_many_false_positives(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "MAX_LABELLED", 20)
+    # Made-up credentials and card-like numbers.
+    texts = [(i, f"password={i:x}fedcba98765432" if i % 40 == 0 else f"card number {10**15 + i}", None) for i in range(400)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, path string")
+    labelled = secret_scan.find_candidates(documents).withColumn("is_secret", F.col("doc_id") % 40 == 0)
+    found = secret_scan.scan_secrets(documents, labelled).collect()
+    assert {r["doc_id"] for r in found if r["is_secret"]} == set(range(0, 400, 40))
