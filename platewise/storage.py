@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/platewise/{label}-{uuid.uuid4().hex}"
 
 
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location and the path in it, for tasks that write or read single files.
+
+    Locations are plain paths or addresses of any storage that PyArrow can open."""
+    if location.startswith("file:"):
+        location = "/" + location.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
