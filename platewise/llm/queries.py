@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import bpe, exact_dedup, html_content, language_id, line_dedup, lm_scoring, near_dedup, quality, source_mix
+from platewise.llm import (
+    bpe, exact_dedup, html_content, language_id, line_dedup, lm_scoring, near_dedup, quality, source_mix, web_archives,
+)
 from platewise.sources.tables import read_table
 from platewise.storage import fresh_dir
 
@@ -96,3 +98,27 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """All documents after repeated lines were taken out, with the numbers of those lines."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(documents)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All web pages, packed into web archives and read back: size and digest, and which page holds the content."""
+    html = F.coalesce("html", F.lit(""))
+    pages = web_archives.mark_revisits(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"), "page_id", html)
+    named = pages.select(
+        F.concat(F.lit("urn:page:"), "page_id").alias("record_id"),
+        F.col("url").alias("uri"),
+        html.cast("binary").alias("payload"),
+        F.concat(F.lit("urn:page:"), "refers_to").alias("refers_to"),
+    )
+    records = web_archives.read_archives(web_archives.write_archives(named, fresh_dir(spark, "web-archives")))
+
+    def page(record: str) -> Column:
+        return F.substring_index(record, ":", -1).cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "content_length").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
