@@ -11,6 +11,7 @@ from platewise.plans import context
 from platewise.plans.ingest import HISTORY_COLUMNS, ingest_meal_analyses as run_ingest
 from platewise.plans.ingest import reenrich_history as run_reenrich
 from platewise.plans.ingest import append_history, write_food_catalog, write_match_indexes
+from platewise.sources import images
 from platewise.sources.tables import read_distinct, read_table
 from platewise.storage import fresh_dir
 
@@ -348,6 +349,13 @@ def photo_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def read_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The photos that may go to analysis, read from storage after all photos were put there as single files."""
+    folder = fresh_dir(spark, "photos")
+    images.store_photos(read_table(spark, tables_dir, "photo_files"), folder)
+    return images.read_stored_photos(spark, folder)
+
+
 def repeated_photo_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical photos that were analysed more than once, and how far their calorie estimates differ."""
     return photos.repeated_photo_answers(read_table(spark, tables_dir, "photo_files"), _accepted(spark, tables_dir))

@@ -1,15 +1,86 @@
-"""Photo files eligible for analysis, read straight from storage.
+"""Photo files: put into storage as single files, and read back where eligible for analysis.
 
-Uses Spark's ``binaryFile`` source: the glob filter and the size filter are applied while
+Reading uses Spark's ``binaryFile`` source: the glob filter and the size filter are applied while
 listing, so ineligible files are never read. Contents are not decoded.
+
+Spark's listing skips names that begin with ``_`` or a dot, and names may hold characters that
+storage or listing treat in their own way. So stored photos get encoded names, from which their
+paths are restored exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+import zlib
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators.reports import IMAGE_FORMATS, MAX_UPLOAD_BYTES, upload_extension
+from platewise.storage import file_system
+
+STORED = "@photos"
+"""Folder of the stored photos; no encoded name holds its first character."""
+
+FOLDERS = 4096
+"""Photos are spread over this many folders, which storage lists in parallel."""
+
+NAME_LENGTH = 200
+"""Longer encoded names are cut into folders, as storage allows about 255 characters."""
+
+
+def stored_name(path: str) -> str:
+    """The name under which a photo is stored, made of letters, digits, dots, dashes and ``_``.
+
+    Every other byte of the path becomes ``_`` and its two hexadecimal digits. The name itself begins with
+    ``f`` and the folders cut from it with ``d``; the first folder only spreads the files."""
+    encoded = re.sub(rb"[^A-Za-z0-9.-]", lambda byte: b"_%02X" % byte[0][0], path.encode()).decode()
+    first = len(encoded) % NAME_LENGTH
+    pieces = [encoded[max(0, i - NAME_LENGTH) : i] for i in range(first, len(encoded) + 1, NAME_LENGTH) if i or not encoded]
+    folders = [f"{zlib.crc32(path.encode()) % FOLDERS:03x}", *("d" + piece for piece in pieces[:-1])]
+    return "/".join([*folders, "f" + pieces[-1]])
+
+
+def original_path(stored: Column) -> Column:
+    """The path that `stored_name` encoded."""
+    encoded = F.regexp_replace(F.regexp_replace(stored, "^[^/]*", ""), "/[df]", "")
+    return F.url_decode(F.replace(encoded, F.lit("_"), F.lit("%")))
+
+
+def store_photos(photo_files: DataFrame, folder: str) -> None:
+    """Write every photo as a single file under `folder`; of equal paths, the largest photo_id is the file.
+
+    `photo_files` has photo_id, path and content; rows without a path are left out and null content is an
+    empty file. A file appears under its name only when it is complete, so tasks may fail and run again. Only
+    ids and paths are shuffled, and contents just where many paths are repeated."""
+    named = photo_files.filter("path is not null").select("photo_id", "path", "content")
+    last = named.groupBy("path").agg(F.max("photo_id").alias("last"), F.min("photo_id").alias("first")).filter("first < last")
+    replaced = named.select("photo_id", "path").join(last, "path").filter("photo_id < last").select("photo_id", "path")
+    files = named.join(replaced, ["photo_id", "path"], "left_anti").select("path", "content")
+
+    def write(photos: Iterator[Row]) -> None:
+        storage, root = file_system(f"{folder}/{STORED}")
+        for photo in photos:
+            target = f"{root}/{stored_name(photo.path)}"
+            parent = target.rsplit("/", 1)[0]
+            storage.create_dir(parent, recursive=True)
+            part = f"{parent}/.{uuid.uuid4().hex}"  # listings skip it
+            with storage.open_output_stream(part) as out:
+                out.write(photo.content or b"")
+            storage.move(part, target)
+
+    storage, root = file_system(f"{folder}/{STORED}")
+    storage.create_dir(root, recursive=True)  # there may be no photos
+    # Row by row, as an Arrow batch of thousands of photos could fill a task's memory.
+    files.foreachPartition(write)
+
+
+def read_stored_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """The eligible photos that `store_photos` put under `folder`: path, format, length, content."""
+    stored = F.substring_index("path", f"/{STORED}/", -1)
+    return read_images(spark, f"{folder}/{STORED}").withColumn("path", original_path(stored))
 
 
 def _any_case_glob(extensions) -> str:

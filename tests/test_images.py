@@ -1,7 +1,11 @@
 import os
 import tempfile
 
-from platewise.sources.images import read_images
+import pytest
+
+from platewise.plans import meal_reports
+from platewise.sources.images import read_images, read_stored_photos, store_photos, stored_name
+from platewise.sources.tables import read_table
 
 
 def test_read_images_filters_by_extension_and_size(spark):
@@ -14,3 +18,43 @@ def test_read_images_filters_by_extension_and_size(spark):
             fh.write(data)
     rows = {os.path.basename(r["path"]): (r["format"], r["length"]) for r in read_images(spark, folder).collect()}
     assert rows == {"a.jpg": ("jpg", 10), "b.PNG": ("png", 1), "e.JpG": ("jpg", 3)}
+
+
+def eligible(rows):
+    """What storage should hold: the newest row of each path, if its extension and length allow it."""
+    newest = {}
+    for photo_id, path, content in sorted(rows, key=lambda row: row[0]):
+        newest[path] = bytes(content or b"")
+    found = {}
+    for path, content in newest.items():
+        extension = (path or "").rpartition(".")[2].lower() if "." in (path or "") else None
+        if extension in ("jpg", "jpeg", "png") and 1 <= len(content) <= 20 * 2**20:
+            found[path] = (extension, len(content), content)
+    return found
+
+
+def test_stored_photos_keep_odd_names(spark, tmp_path):
+    # Made-up names and contents.
+    names = [
+        "_a.jpg", ".b.jpg", "with blank.JPG", "é ü/ñ.png", "100%.jpg", "%41.jpg", "A.jpg", "a+b.jpg", "a//b.jpg", "/a.jpg",
+        "../up.jpg", "x.jpg/y.jpg", "x.jpg", "{a,b}[c]*?.jpg", "k=v/w.png", "tab\t.jpg", "quote\"'.jpg", "a_b.jpg", "a_5Fb.jpg", ".jpg",
+        "no_extension", "jpg", "", "photo.jpg.", "long/" + "é" * 300 + ".jpeg", "y" * 199 + ".jpg", "z" * 196 + ".jpg", "#:@photos/f.jpg",
+    ]
+    rows = [(i, name, name.encode() + b"!") for i, name in enumerate(names)]
+    rows += [(100, "x.jpg", b"newer"), (-1, "x.jpg", b"older"), (101, "A.jpg", b""), (102, "n.png", None), (103, None, b"x")]
+    rows += [rows[0], rows[0]]
+    assert len({stored_name(name) for name in names}) == len(names)
+    photos = spark.createDataFrame(rows, "photo_id long, path string, content binary").repartition(4)
+    for _ in range(2):  # storing again changes nothing
+        store_photos(photos, str(tmp_path / "data"))
+    found = {r.path: (r.format, r.length, bytes(r.content)) for r in read_stored_photos(spark, str(tmp_path / "data")).collect()}
+    assert found == eligible(row for row in rows if row[1] is not None)
+
+
+@pytest.mark.parametrize("size", ["sf0.001"])
+def test_all_photos_come_back_from_storage(spark, data_dir, size):
+    tables = os.path.join(data_dir, size)
+    rows = [(r.photo_id, r.path, r.content) for r in read_table(spark, tables, "photo_files").collect()]
+    found = meal_reports.read_images(spark, tables)
+    assert found.columns == ["path", "format", "length", "content"]
+    assert {r.path: (r.format, r.length, bytes(r.content)) for r in found.collect()} == eligible(rows)
