@@ -5,10 +5,13 @@ Reports read these tables instead of re-parsing replies, as the app's own screen
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.folders import FolderTable
 from platewise.operators.catalog import load_food_catalog
 from platewise.operators.favorites import record_key
 from platewise.operators.matching import apply_matches, distinct_names, enrich, match_indexes, match_names
@@ -39,6 +42,7 @@ HISTORY_COLUMNS = (
     "catalog_food",
     "record_key",
 )
+KEY_BUCKETS = 64
 QUARANTINE_COLUMNS = ("response_id", "user_id", "seq", "captured_at", "received_at", "day", "reject_reason", "raw_text")
 
 
@@ -78,37 +82,67 @@ def history_rows(parsed: DataFrame, catalog: DataFrame, indexes=None) -> DataFra
     return enriched.withColumn("record_key", record_key()).select(*HISTORY_COLUMNS)
 
 
-def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, quarantine_path: str, indexes=None) -> DataFrame:
+class WrittenKeys:
+    """The keys of all rows that a table partitioned by day holds, kept beside it in buckets.
+
+    Looking for a batch's keys reads only the buckets of the batch, and only keys, whatever days the
+    rows are from. Before rows are appended, the days they go to are noted; if the job fails before the
+    keys are written, the next one takes the missing keys from those days of the table."""
+
+    def __init__(self, spark: SparkSession, table_path: str, keys: tuple[str, ...]) -> None:
+        self.spark, self.table_path, self.keys = spark, table_path, keys
+        self.folders = FolderTable(spark, f"{table_path}-keys", partition_by="bucket")
+        days = self.folders.notes.get("days")
+        if days == [] or (table := read_parquet_or_none(spark, table_path)) is None:
+            return
+        if days:
+            table = table.filter(F.col("day").isin([date.fromisoformat(day) for day in days]))
+        self.folders.add(self.not_written(table).select("bucket", *keys).distinct(), days=[])
+
+    def not_written(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table does not hold, with their bucket."""
+        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(self.keys[0]), F.lit(KEY_BUCKETS)).cast("int"))
+        held = self.folders.read()
+        if held is None:
+            return rows
+        buckets = [row["bucket"] for row in rows.select("bucket").distinct().collect()]  # KEY_BUCKETS at most
+        return rows.join(held.filter(F.col("bucket").isin(buckets)), ["bucket", *self.keys], "left_anti")
+
+    def append(self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> None:
+        """Append what `finish` makes of the rows that are new.
+
+        `rows` have the keys and a day, and must give the same result when they are computed again."""
+        new = self.not_written(rows)
+        days = [str(row["day"]) for row in new.select("day").distinct().collect()]
+        if not days and self.folders.version:
+            return
+        self.folders.save(days=days)
+        _by_day(finish(new)).write.mode("append").partitionBy("day").parquet(self.table_path)
+        self.folders.add(new.select("bucket", *self.keys).distinct(), days=[])
+
+
+def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, quarantine_path: str, indexes=None) -> None:
     """Append accepted analyses to history (partitioned by day) and rejected replies to the
     quarantine, each exactly once.
 
-    A (user_id, seq) already in history is skipped, so a rerun over the same or overlapping
-    input adds nothing. A reply's day never changes, so only the history days that the new input
-    has are read for this."""
+    A (user_id, seq) already in history and a response_id already in quarantine are skipped, whatever
+    their day, so a rerun over the same or overlapping input adds nothing. `parsed` is read several
+    times and should be a written table."""
     spark = parsed.sparkSession
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        new_history = history_rows(parsed, catalog, indexes)
-        existing = read_parquet_or_none(spark, history_path)
-        if existing is not None:
-            days = [row["day"] for row in parsed.select(utc_date(F.col("captured_at")).alias("day")).distinct().collect()]
-            existing = existing.filter(F.col("day").isin(days))
-            new_history = new_history.join(
-                existing.select("user_id", "seq", "day"), ["user_id", "seq", "day"], "left_anti"
-            )
-        _by_day(new_history).write.mode("append").partitionBy("day").parquet(history_path)
-
-        rejected = parsed.filter(F.col("reject_reason").isNotNull()).withColumn(
-            "day", utc_date(F.col("captured_at"))
-        )
-        rejected = rejected.select(*QUARANTINE_COLUMNS)
-        held = read_parquet_or_none(spark, quarantine_path)
-        if held is not None:
-            rejected = rejected.join(held.select("response_id"), "response_id", "left_anti")
-        _by_day(rejected).write.mode("append").partitionBy("day").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(history_path)
+    parsed = parsed.withColumn("day", utc_date(F.col("captured_at")))
+    WrittenKeys(spark, history_path, ("user_id", "seq")).append(
+        parsed.filter(F.col("reject_reason").isNull()), lambda new: history_rows(new, catalog, indexes)
+    )
+    WrittenKeys(spark, quarantine_path, ("response_id",)).append(
+        parsed.filter(F.col("reject_reason").isNotNull()), lambda new: new.select(*QUARANTINE_COLUMNS)
+    )
+
+
+def stage_replies(replies: DataFrame) -> DataFrame:
+    """Parse replies into a table in the shared folder, so that an executor lost later costs no second parsing."""
+    staged = fresh_dir(replies.sparkSession, "parsed-batch")
+    parse_distinct_replies(replies).write.parquet(staged)
+    return replies.sparkSession.read.parquet(staged)
 
 
 def ingest_meal_analyses(
@@ -117,7 +151,8 @@ def ingest_meal_analyses(
     """Parse replies, enrich accepted ones against the catalog, quarantine rejected ones and
     append each accepted reply to the history table once. Returns the history table.
     ``indexes`` are the catalog's precomputed match indexes, if written."""
-    return append_history(parse_distinct_replies(replies), catalog, history_path, quarantine_path, indexes)
+    append_history(stage_replies(replies), catalog, history_path, quarantine_path, indexes)
+    return replies.sparkSession.read.parquet(history_path)
 
 
 ENRICHED_FIELDS = ("match_type", "catalog_food", "nutrients", "allergens", "cuisine")

@@ -46,13 +46,11 @@ def parse_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_meal_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every reply into a new history table (and quarantine), then run the same input
-    again to show that a rerun adds nothing; returns the history table."""
+    """Ingest every reply into a new history table and quarantine; returns the history table."""
     root = fresh_dir(spark, "ingest")
     replies = read_table(spark, tables_dir, "meal_responses")
     catalog = context.catalog_table(spark, tables_dir)
     indexes = context.match_indexes(spark, tables_dir)
-    run_ingest(replies, catalog, f"{root}/history", f"{root}/quarantine", indexes)
     out = run_ingest(replies, catalog, f"{root}/history", f"{root}/quarantine", indexes)
     return out.select(*HISTORY_OUTPUT)
 

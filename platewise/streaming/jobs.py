@@ -15,7 +15,7 @@ from platewise.functions.numbers import EXACT
 from platewise.operators import energy, favorites, logs
 from platewise.operators.matching import MATCH_EXACT, MATCH_NONE, MATCH_PARTIAL, attach_match
 from platewise.operators.parse import REJECT_REASONS, parse_replies
-from platewise.plans.ingest import append_history, parse_distinct_replies
+from platewise.plans.ingest import append_history, stage_replies
 from platewise.sources.tables import utc_date, utc_hour_start
 from platewise.storage import read_parquet_or_none
 from platewise.streaming.runner import run_to_end
@@ -38,7 +38,7 @@ def meal_ingest_stream(
     delivered again in a later batch, adds nothing."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        append_history(parse_distinct_replies(batch), catalog, history_path, quarantine_path, indexes)
+        append_history(stage_replies(batch), catalog, history_path, quarantine_path, indexes)
 
     run_to_end(replies, ingest, checkpoint, output_mode="append")
 

@@ -12,7 +12,8 @@ from platewise.operators import catalog as cat
 from platewise.operators import energy, logs
 from platewise.plans import catalog_reports, context, log_reports, meal_reports, stream_reports
 from platewise.plans.ingest import ingest_meal_analyses, reenrich_history
-from platewise.plans.ingest import append_history, parse_distinct_replies
+from platewise.folders import FolderTable
+from platewise.plans.ingest import WrittenKeys, append_history, parse_distinct_replies
 from platewise.operators.parse import REJECT_REASONS
 from platewise.sources.tables import utc_hour_start
 from tests.fixtures import CATALOG_JSON, catalog_files, replies
@@ -38,6 +39,45 @@ def test_ingest_is_exactly_once(spark, workdir):
     assert out.select("day").distinct().count() == 1
 
 
+def test_a_known_key_is_skipped_on_any_day(spark, workdir):
+    catalog = cat.load_food_catalog(catalog_files(spark)).cache()
+    h, q = f"{workdir}/h", f"{workdir}/q"
+    first = replies(spark, ['{"name": "oat"}', "nothing"])
+    ingest_meal_analyses(first, catalog, h, q)
+    # The same user and seq in another reply, and the rejected reply again, both two days later.
+    later = first.withColumn("captured_at", F.col("captured_at") + F.expr("interval 2 days"))
+    again = later.filter("seq = 1").withColumn("response_id", F.lit(900).cast("bigint")).unionByName(later.filter("seq = 2"))
+    out = ingest_meal_analyses(again, catalog, h, q)
+    assert [r["seq"] for r in out.collect()] == [1]
+    assert spark.read.parquet(q).count() == 1
+
+
+def test_ingest_recovers_keys_that_were_not_written(spark, workdir, monkeypatch):
+    catalog = cat.load_food_catalog(catalog_files(spark)).cache()
+    h, q = f"{workdir}/h", f"{workdir}/q"
+    batches = [replies(spark, ['{"name": "oat"}', '{"name": "fig"}'], start_seq=n) for n in (1, 3, 3, 5)]
+    ingest_meal_analyses(batches[0], catalog, h, q)
+    with monkeypatch.context() as broken:
+        broken.setattr(FolderTable, "add", lambda *args, **notes: 1 / 0)  # the job ends after it wrote the rows
+        with pytest.raises(ZeroDivisionError):
+            ingest_meal_analyses(batches[1], catalog, h, q)
+    ingest_meal_analyses(batches[2], catalog, h, q)
+    out = ingest_meal_analyses(batches[3], catalog, h, q)
+    assert sorted(r["seq"] for r in out.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_ingest_reads_only_the_key_buckets_of_its_batch(spark, workdir):
+    catalog = cat.load_food_catalog(catalog_files(spark)).cache()
+    h, q = f"{workdir}/h", f"{workdir}/q"
+    ingest_meal_analyses(replies(spark, ['{"name": "oat"}', "nothing"]), catalog, h, q)
+    for path, keys in ((h, ("user_id", "seq")), (q, ("response_id",))):
+        written = WrittenKeys(spark, path, keys)
+        batch = spark.createDataFrame([(1, 2, 2)], "user_id long, seq long, response_id long")
+        plan = written.not_written(batch)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(bucket" in plan and f"{path}-keys/" in plan
+        assert f"{path}/" not in plan.replace(f"{path}-keys/", "")
+
+
 def test_reenrich_rewrites_only_changed_rows(spark, workdir):
     release = '{"fig": {"calories": 40, "protein": 0.5, "carbs": 10, "fat": 0.1}, "soup of the day": {"calories": 80, "protein": 3, "carbs": 9, "fat": 2}}'
     old_catalog = cat.load_food_catalog(catalog_files(spark, CATALOG_JSON)).cache()
