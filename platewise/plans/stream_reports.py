@@ -51,7 +51,7 @@ def _aggregate(spark: SparkSession, make_stream, keys: list[str], label: str) ->
     and return the current row of every key from its change log."""
     root = fresh_dir(spark, label)
     for _ in range(2):
-        run_to_end(make_stream(), change_log_sink(f"{root}/changes"), f"{root}/checkpoint")
+        run_to_end(make_stream(), change_log_sink(f"{root}/changes", keys), f"{root}/checkpoint")
     return current_rows(spark, f"{root}/changes", keys)
 
 
@@ -93,8 +93,12 @@ def stream_current_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's current favorites maintained from streamed favorite actions, restarted
     once from the checkpoint."""
     root = fresh_dir(spark, "stream-favorites")
-    history = context.history_table(spark, tables_dir)
+    context.history_table(spark, tables_dir)
+    # Keyed state needs the RocksDB store; a session of its own leaves the caller's settings alone.
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", jobs.ROCKSDB)
     for _ in range(2):
-        events = read_stream(spark, tables_dir, "favorite_events")
-        jobs.favorites_stream(events, history, f"{root}/events", f"{root}/lists", f"{root}/checkpoint")
-    return jobs.favorites_from_log(spark, f"{root}/lists")
+        events = read_stream(session, tables_dir, "favorite_events")
+        changes = jobs.favorites_stream(events, context.history_table(session, tables_dir))
+        run_to_end(changes, change_log_sink(f"{root}/changes", jobs.FAVORITE_KEYS), f"{root}/checkpoint")
+    return jobs.favorites_from_log(spark, f"{root}/changes")

@@ -7,18 +7,21 @@ the event's own hour, day or user, so an old row updates its own group whenever
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from platewise.functions.keys import present_key, spread_null_key
 from platewise.functions.numbers import EXACT
-from platewise.operators import energy, favorites, logs
+from platewise.operators import energy, logs
 from platewise.operators.matching import MATCH_EXACT, MATCH_NONE, MATCH_PARTIAL, attach_match
+from platewise.operators.ordering import number_rows
 from platewise.operators.parse import REJECT_REASONS, parse_replies
 from platewise.plans.ingest import append_history, stage_replies
 from platewise.sources.tables import utc_date, utc_hour_start
-from platewise.storage import read_parquet_or_none
-from platewise.streaming.runner import run_to_end
+from platewise.streaming.runner import current_rows, run_to_end
 
 
 def _count_if(cond) -> F.Column:
@@ -127,57 +130,75 @@ def daily_budget(current: DataFrame, targets: DataFrame) -> DataFrame:
 # Favorites ----------------------------------------------------------------------------------
 
 
-# Users are spread over this many buckets in the favorites event store; a micro-batch reads
-# only the buckets of the users it touches.
-STORE_BUCKETS = 256
-
-
-def favorites_stream(events: DataFrame, history: DataFrame, store_path: str, out_path: str, checkpoint: str) -> None:
-    """Keep every user's current favorites as favorite actions stream in, in any order.
-
-    The state is a durable event store partitioned by a hash bucket of user_id: each
-    micro-batch adds its events not already stored (by event_id) under its own batch folder,
-    then replays the stored events of just the users it touched (reading only their buckets)
-    and writes their new lists to a change log (an empty list leaves a marker row). Events
-    arriving out of seq order are handled because each replay sees all of a user's events."""
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.dropDuplicates(["event_id"]).withColumn(
-            "bucket", F.pmod(F.xxhash64(F.col("user_id")), F.lit(STORE_BUCKETS))
-        )
-        cached = batch = batch.persist()
-        try:
-            buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-            stored = read_parquet_or_none(spark, store_path)
-            if stored is not None:
-                earlier = stored.filter((F.col("batch_id") != batch_id) & F.col("bucket").isin(buckets))
-                batch = batch.join(earlier.select("event_id"), "event_id", "left_anti")
-            batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{store_path}/batch_id={batch_id}")
-        finally:
-            cached.unpersist()
-        written = spark.read.parquet(f"{store_path}/batch_id={batch_id}")
-        touched = written.select("user_id").distinct()
-        store = spark.read.parquet(store_path).filter(F.col("bucket").isin(buckets))
-        events_of_touched = store.drop("batch_id", "bucket").join(touched, "user_id", "left_semi")
-        lists = favorites.current_favorites(events_of_touched, history)
-        markers = touched.join(lists.select("user_id").distinct(), "user_id", "left_anti").select(
-            "user_id",
-            F.lit(None).cast("bigint").alias("position"),
-            F.lit(None).cast("bigint").alias("response_id"),
-            F.lit(None).cast("bigint").alias("added_seq"),
-        )
-        lists.unionByName(markers).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-
-    run_to_end(events, update, checkpoint, output_mode="append")
-
-
-def favorites_from_log(spark: SparkSession, out_path: str) -> DataFrame:
-    """Each user's list from the newest batch that touched the user."""
-    log = spark.read.parquet(out_path)
-    newest = log.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return (
-        log.join(newest, ["user_id", "batch_id"], "left_semi")
-        .filter(F.col("position").isNotNull())
-        .select("user_id", "position", "response_id", "added_seq")
-    )
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+FAVORITE_KEYS = ["user_id", "record"]
+
+# A very active user's records are spread over this many groups of state.
+USER_PARTS = 16
+
+
+class FavoriteState(StatefulProcessor):
+    """The favorite actions of a user that can still matter, in whatever order they arrive.
+
+    Of each record: its last remove, and all adds after that, as a remove in between may still come.
+    Nothing up to the user's last clear is kept. An action that arrives again changes nothing."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.cleared = handle.getValueState("cleared", "seq long")
+        self.records = handle.getMapState("records", "record string", "removed long, added array<long>, responses array<long>")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timers) -> Iterator[Row]:
+        cleared = before = self.cleared.get()[0] if self.cleared.exists() else -1
+        touched: dict[str, tuple[int, dict[int, int]]] = {}
+        for row in rows:
+            if row.action == "clear":
+                cleared = max(cleared, row.seq)
+                continue
+            if row.record not in touched:
+                known = self.records.containsKey((row.record,))
+                removed, added, responses = self.records.getValue((row.record,)) if known else (-1, (), ())
+                touched[row.record] = removed, dict(zip(added, responses))
+            removed, adds = touched[row.record]
+            if row.action == "remove":
+                touched[row.record] = max(removed, row.seq), adds
+            else:
+                adds[row.seq] = row.response_id
+        if cleared > before:
+            self.cleared.update((cleared,))
+            for (record,), (removed, added, responses) in self.records.iterator():
+                if record not in touched and (removed <= cleared or min(added, default=cleared) <= cleared):
+                    touched[record] = removed, dict(zip(added, responses))
+        for record, (removed, adds) in touched.items():
+            adds = {seq: response for seq, response in adds.items() if seq > max(removed, cleared)}
+            if adds or removed > cleared:
+                self.records.updateValue((record,), (removed, list(adds), list(adds.values())))
+            elif self.records.containsKey((record,)):
+                self.records.removeKey((record,))
+            first = min(adds, default=None)
+            yield Row(user_id=key[0], record=record, response_id=adds.get(first), added_seq=first)
+
+    def close(self) -> None:
+        pass
+
+
+def favorites_stream(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Stream of changed favorites: user_id, record, response_id and added_seq (null once it is none).
+
+    A micro-batch touches only the state of its own users and records. The session of ``events`` must use
+    the `ROCKSDB` state store."""
+    stored = history.select(present_key("response_id").alias("_rid"), "record_key")
+    acts = events.filter(F.col("action").isin("add", "remove", "clear"))
+    joined = acts.withColumn("_rid", spread_null_key(acts, "response_id", "event_id")).join(stored, "_rid", "left")
+    # A clear goes to all parts of its user.
+    clear = F.col("action") == "clear"
+    part = F.array(F.pmod(F.xxhash64("record_key"), F.lit(USER_PARTS)).cast("int"))
+    parts = F.when(clear, F.sequence(F.lit(0), F.lit(USER_PARTS - 1))).when(F.col("record_key").isNotNull(), part)
+    rows = joined.select("user_id", F.explode(parts).alias("part"), "seq", "action", "response_id", F.col("record_key").alias("record"))
+    schema = "user_id long, record string, response_id long, added_seq long"
+    return rows.groupBy("user_id", "part").transformWithState(FavoriteState(), schema, "Update", "None")
+
+
+def favorites_from_log(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Each user's current favorites in list order, from the log of the changes."""
+    current = current_rows(spark, changes_path, FAVORITE_KEYS).filter(F.col("added_seq").isNotNull())
+    return number_rows(current, ["user_id"], "added_seq", "position").select("user_id", "position", "response_id", "added_seq")

@@ -2,10 +2,10 @@
 
 Sources are Parquet folders read with ``readStream``; a job runs with an ``availableNow``
 trigger (process everything there is, in one or more micro-batches, then stop) or any other
-trigger the caller chooses. Aggregating jobs keep their running state in Spark's state store
-and emit changed rows in update mode into a change log: each micro-batch writes its own
-``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure replaces its own
-output instead of adding to it. The current table is the newest change of every key.
+trigger the caller chooses. Jobs with running state keep it in Spark's state store and emit
+changed rows in update mode into a change log. The current table is the newest change of every
+key. Folders of the log are folded as it grows, so reading it costs about the same after many
+small batches as after few large ones; a batch replayed after a failure is not written again.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.folders import FolderTable
 from platewise.sources.tables import table_path
 
 
@@ -33,21 +34,27 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch
     return reader.parquet(path)
 
 
-def change_log_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink writing each micro-batch's rows to their own batch folder."""
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest change of every key in a change log (a grouped ``max_by`` on batch_id)."""
+    values = [c for c in log.columns if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def change_log_sink(out_dir: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink adding each micro-batch's rows, one per key, to the change log at ``out_dir``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        log = FolderTable(batch.sparkSession, out_dir, fold=lambda rows: _newest(rows, keys))
+        if batch_id > log.notes.get("batch", -1):
+            log.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch=batch_id)
 
     return write
 
 
 def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest change of every key in a change log (a grouped ``max_by`` on batch_id)."""
-    log = spark.read.parquet(out_dir)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    """The current row of every key in the change log that `change_log_sink` writes."""
+    return _newest(FolderTable(spark, out_dir).read(), keys).drop("batch_id")
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "update") -> None:

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.folders import FOLD, FolderTable
 from platewise.operators import catalog as cat
 from platewise.operators import favorites
 from platewise.plans.ingest import history_rows, parse_distinct_replies
@@ -74,36 +76,50 @@ def test_reject_monitor_counts_each_reply_once(spark, workdir):
     _write_parts(spark, replies_dir, REPLY_SCHEMA, [_reply_rows([1, 2, 3]), _reply_rows([3, 4, 5, 6])])
     out = os.path.join(workdir, "monitor")
     stream = jobs.reject_monitor(read_stream(spark, tables, "meal_responses", files_per_batch=1))
-    run_to_end(stream, change_log_sink(f"{out}/log"), f"{out}/ck")
+    run_to_end(stream, change_log_sink(f"{out}/log", ["hour_start"]), f"{out}/ck")
     _write_parts(spark, replies_dir, REPLY_SCHEMA, [_reply_rows([2, 7])])
     stream = jobs.reject_monitor(read_stream(spark, tables, "meal_responses", files_per_batch=1))
-    run_to_end(stream, change_log_sink(f"{out}/log"), f"{out}/ck")
+    run_to_end(stream, change_log_sink(f"{out}/log", ["hour_start"]), f"{out}/ck")
     got = jobs.reject_shares(current_rows(spark, f"{out}/log", ["hour_start"]))
     assert got.agg(F.sum("replies")).first()[0] == 7
     assert got.agg(F.sum("no_json"), F.sum("invalid_json"), F.sum("missing_name")).first() == (1, 1, 1)
 
 
-def test_favorites_stream_equals_batch_with_out_of_order_batches(spark, workdir):
-    tables = os.path.join(workdir, "tables")
-    history = spark.createDataFrame(
-        [(100 + r, 1, r, f"dish {r}") for r in range(4)], "response_id bigint, user_id bigint, seq bigint, name string"
-    )
-    for c in ("short_description", "cuisine", "how_its_made"):
-        history = history.withColumn(c, F.lit(None).cast("string"))
-    for c in ("ingredients", "allergens", "dietary_tags", "health_benefits", "health_concerns"):
-        history = history.withColumn(c, F.array().cast("array<string>"))
-    history = history.withColumn("nutrients", F.lit(None).cast("struct<calories:struct<text:string,num:double>>"))
-    history = history.withColumn("health_score", F.lit(None).cast("struct<text:string,num:double>"))
+def test_a_change_log_stays_short(spark, workdir):
+    log, want = f"{workdir}/log", {}
+    for batch in range(3 * FOLD + 2):
+        rows = [(batch % 5, batch), (100 + batch, batch)]
+        want.update(rows)
+        frame = spark.createDataFrame(rows, "k long, v long").coalesce(1)
+        for _ in range(1 + batch % 2):  # every other batch is replayed after a restart
+            change_log_sink(log, ["k"])(frame, batch)
+    assert {r.k: r.v for r in current_rows(spark, log, ["k"]).collect()} == want
+    assert len(FolderTable(spark, log).levels) == 3 + 2
+
+
+def _made_up_history(spark):
+    """Twelve analyses; those whose ids differ by six are equal records."""
+    return spark.createDataFrame([(100 + r, f"record {r % 6}") for r in range(12)], "response_id bigint, record_key string")
+
+
+def test_favorites_stream_equals_batch_in_any_order(spark, workdir):
+    tables, changes = os.path.join(workdir, "tables"), f"{workdir}/changes"
+    history = _made_up_history(spark)
     schema = "event_id bigint, user_id bigint, seq bigint, ts timestamp, action string, response_id bigint"
-    late = [(5, 1, 5, T0, "remove", 100), (6, 1, 6, T0, "add", 101), (9, 2, 3, T0, "clear", None)]
-    early = [(1, 1, 1, T0, "add", 100), (2, 1, 2, T0, "add", 102), (3, 1, 7, T0, "add", 100), (7, 2, 1, T0, "add", 103), (8, 2, 2, T0, "add", 100)]
+    rng = random.Random(4)
+    events = []
+    for user in range(1, 9):
+        for seq in range(40):
+            action = rng.choices(["add", "remove", "clear"], [12, 6, 1])[0]
+            events.append((user * 100 + seq, user, seq, T0, action, None if action == "clear" else 100 + rng.randrange(14)))
+    events += rng.sample(events, 20)  # delivered again
+    rng.shuffle(events)
     folder = os.path.join(tables, "favorite_events.parquet")
-    _write_parts(spark, folder, schema, [late, early + late[:1]])
-    out = os.path.join(workdir, "fav")
-    jobs.favorites_stream(read_stream(spark, tables, "favorite_events", files_per_batch=1), history, f"{out}/events", f"{out}/lists", f"{out}/ck")
-    _write_parts(spark, folder, schema, [[(10, 2, 4, T0, "add", 101)]])
-    jobs.favorites_stream(read_stream(spark, tables, "favorite_events", files_per_batch=1), history, f"{out}/events", f"{out}/lists", f"{out}/ck")
-    got = sorted(jobs.favorites_from_log(spark, f"{out}/lists").collect())
-    batch = favorites.current_favorites(spark.read.parquet(folder).dropDuplicates(["event_id"]), history)
-    assert got == sorted(batch.collect())
-    assert [(r["user_id"], r["position"], r["response_id"]) for r in got] == [(1, 1, 102), (1, 2, 101), (1, 3, 100), (2, 1, 101)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", jobs.ROCKSDB)
+    for half in (events[:200], events[200:]):
+        _write_parts(spark, folder, schema, [half[:100], half[100:]])
+        stream = jobs.favorites_stream(read_stream(session, tables, "favorite_events", files_per_batch=1), history)
+        run_to_end(stream, change_log_sink(changes, jobs.FAVORITE_KEYS), f"{workdir}/ck")
+        batch = favorites.current_favorites(spark.read.parquet(folder).dropDuplicates(["event_id"]), history)
+        assert sorted(jobs.favorites_from_log(spark, changes).collect()) == sorted(batch.collect())
