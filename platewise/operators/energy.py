@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.sources.tables import utc_day_end
+from platewise.sources.tables import utc_date
 
 # Activity level -> factor applied to the basal metabolic rate.
 ACTIVITY_FACTORS = {
@@ -166,15 +166,18 @@ def profile_at_day_end(user_days: DataFrame, updates: DataFrame) -> DataFrame:
     """For each (user_id, day) row, the user's latest update (by updated_at, then update_id)
     made before the next day's midnight, as ``profile`` (null when there is none).
 
-    A left join on user_id with the time bound as the join condition, then a grouped
-    ``max_by``; per user it pairs that user's days with that user's few profile updates."""
-    end = utc_day_end(F.col("day"))
-    u = updates.select(
-        F.col("user_id").alias("_uid"),
-        F.struct("update_id", "updated_at", *PROFILE_VALUES).alias("_p"),
-    )
-    joined = user_days.join(u, (F.col("user_id") == F.col("_uid")) & (F.col("_p.updated_at") < end), "left")
-    keys = [c for c in user_days.columns]
-    return joined.groupBy(*keys).agg(
-        F.max_by(F.col("_p"), F.struct(F.col("_p.updated_at"), F.col("_p.update_id"))).alias("profile")
+    An as-of join: days and updates stand in one order per user, and the last profile is carried
+    forward to the days after it. Only the last update of each day takes part, so a user has two
+    rows per day at most."""
+    day_of_update = utc_date(F.col("updated_at"))
+    profile = F.struct("update_id", "updated_at", *PROFILE_VALUES)
+    latest = updates.groupBy("user_id", day_of_update.alias("day")).agg(
+        F.max_by(profile, F.struct("updated_at", "update_id")).alias("profile")
     )
+    days = user_days.select("user_id", "day", F.struct(*user_days.columns).alias("_row"))
+    ordered = days.unionByName(latest, allowMissingColumns=True)
+    # Of one day, the update comes first.
+    order = Window.partitionBy("user_id").orderBy("day", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    carried = ordered.withColumn("profile", F.last("profile", ignorenulls=True).over(order))
+    return carried.filter(F.col("_row").isNotNull()).select("_row.*", "profile")
+

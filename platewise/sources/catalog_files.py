@@ -27,6 +27,9 @@ DEFINITION_SCHEMA = (
 )
 
 
+PARSING_TASKS = 32
+
+
 class _Pairs(list):
     """Key/value pairs of one JSON object, in file order, repeats kept."""
 
@@ -89,5 +92,7 @@ def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def catalog_definitions(catalog_files: DataFrame) -> DataFrame:
     """One row per key/value pair of every catalog file (position is 1-based within its file),
-    plus one row with position 0 for each file whose content is not a JSON object."""
-    return catalog_files.select("file_id", "content").mapInPandas(_split, DEFINITION_SCHEMA)
+    plus one row with position 0 for each file whose content is not a JSON object.
+
+    Files are dealt out to a fixed number of tasks, as many of them fit into one part of the stored table."""
+    return catalog_files.select("file_id", "content").repartition(PARSING_TASKS, "file_id").mapInPandas(_split, DEFINITION_SCHEMA)

@@ -47,11 +47,6 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
 
 
-def utc_day_end(day: Column) -> Column:
-    """The UTC midnight that ends a date (start of the next day)."""
-    return F.timestamp_seconds(F.unix_date(F.date_add(day, 1)).cast("bigint") * F.lit(86_400))
-
-
 def week_start(day: Column) -> Column:
     """Monday of the week holding a date."""
     return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
