@@ -21,6 +21,10 @@ BLOCK_ROWS = 10_000
 """Running totals are kept per block of about this many documents, however large a source is."""
 
 
+NO_SOURCE = "~"
+"""Stands for a null source; it sorts behind all others, which begin with an equals sign."""
+
+
 def word_count(text: Column | str) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -103,25 +107,22 @@ def mix_sources(
     """
     blocks = documents.count() // BLOCK_ROWS + 1
     place = F.xxhash64("doc_id", F.lit(seed))
+    # A key without nulls lets the join below use the documents as the window has dealt them out.
+    source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(NO_SOURCE))
     rows = documents.select(
-        F.struct(*documents.columns).alias("row"), "source", "size", place.alias("place"),
+        F.struct(*documents.columns).alias("row"), source.alias("source"), "size", place.alias("place"),
         F.pmod(F.shiftrightunsigned(place, 16), F.lit(blocks)).alias("block"),
     )
     totals = rows.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     sources = totals.groupBy("source").agg(F.sum("block_size").alias("source_size"))
     schedules = integrate_schedules(ranked_schedules(sources, weights, drift))
-    same = F.col("s.source").eqNullSafe(F.col("t.source"))
-    sources = source_targets(
-        sources.alias("s").join(schedules.alias("t"), same).select("s.*", "t.weight", "t.pieces"), share, max_passes
-    )
+    sources = source_targets(sources.join(schedules, "source"), share, max_passes)
     offset = F.sum("block_size").over(W.partitionBy("source").orderBy("block")) - F.col("block_size")
-    totals = totals.withColumn("offset", offset).alias("s").join(sources.alias("t"), same)
-    totals = totals.select("s.source", "s.block", "offset", "source_size", "target", "weight", "pieces")
+    totals = totals.withColumn("offset", offset).join(sources, "source").drop("block_size")
 
     in_block = W.partitionBy("source", "block").orderBy("place", "row.doc_id", "size")
     before = F.sum("size").over(in_block.rowsBetween(W.unboundedPreceding, 0)) - F.col("size")
-    rows = rows.withColumn("before", before)
-    joined = rows.alias("s").join(totals.alias("t"), same & (F.col("s.block") == F.col("t.block")))
+    joined = rows.withColumn("before", before).join(totals, ["source", "block"])
     first_word = F.col("offset") + F.col("before")
     copies = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda n: n * F.col("source_size") + first_word),
