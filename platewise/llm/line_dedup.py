@@ -140,8 +140,9 @@ def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def likely_groups(classes: DataFrame) -> DataFrame:
     """(node, component): classes of lines that may be linked, directly or through others."""
     # The hash of a block takes in its number, so that only the same blocks meet.
-    parts = [F.xxhash64(F.lit(k), F.substring("sketch", k * BLOCK_BYTES + 1, BLOCK_BYTES)) for k in range(BLOCKS)]
-    blocked = classes.select("id", F.explode(F.array(*parts)).alias("block_value"))
+    parts = [F.hash(F.lit(k), F.substring("sketch", k * BLOCK_BYTES + 1, BLOCK_BYTES)) for k in range(BLOCKS)]
+    # Dealt out by block once, for both the counts and the rows themselves.
+    blocked = classes.select("id", F.explode(F.array(*parts)).alias("block_value")).repartition("block_value")
     shared = blocked.groupBy("block_value").agg(F.count("*").alias("n")).filter("n > 1")
     members = blocked.join(shared, "block_value").join(classes.select("id", "sketch"), "id")
     met = meet_in_blocks(members, "block_value", "n", BUCKET_LINES)
