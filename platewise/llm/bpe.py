@@ -24,8 +24,11 @@ from tokenizers.models import BPE
 
 from platewise.llm.words import text_groups
 
-CACHED_FRAGMENTS = 300_000
-"""Fragments a worker remembers; it starts afresh beyond that, so memory stays bounded."""
+CACHE_BYTES = 64 << 20
+"""Memory for the fragments that a worker remembers; it starts afresh beyond that."""
+
+ENTRY_BYTES = 250
+"""What a remembered word, its pieces and their parts take besides their characters and ids."""
 
 GROUP_BYTES = 1 << 20
 """Texts are encoded in groups of about this many bytes."""
@@ -46,7 +49,7 @@ def read_tokenizer(path: str) -> str:
 class FragmentEncoder:
     """Encodes texts as the tokenizer described by `spec` does, without special tokens added."""
 
-    def __init__(self, spec: str, cached: int = CACHED_FRAGMENTS) -> None:
+    def __init__(self, spec: str, cache_bytes: int = CACHE_BYTES) -> None:
         described = json.loads(spec)
         model = described["model"]
         self.suffix = model.get("end_of_word_suffix") or ""
@@ -65,7 +68,7 @@ class FragmentEncoder:
             raise ValueError("tokens of this vocabulary reach across white space")
         apart = [token["content"] for token in described["added_tokens"]] + OTHER_SPACES
         self.apart = re.compile(b"|".join(re.escape(text.encode()) for text in apart)).search
-        self.cached = cached
+        self.cache_bytes, self.used_bytes = cache_bytes, 0
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.inner_parts: dict[str, bytes] = {}
@@ -103,10 +106,6 @@ class FragmentEncoder:
         text = b" ".join(plain).decode("utf-8")
         text = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
         pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        if len(self.pieces) > self.cached:
-            self.pieces.clear()
-            self.inner_parts.clear()
-            self.final_parts.clear()
         self.encode_pieces(list({piece for piece, _ in pieces}.difference(self.pieces)))
         remaining, ids, reached = iter(plain), [], 0
         for piece, (start, end) in pieces:
@@ -121,12 +120,14 @@ class FragmentEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
         words = set(chain.from_iterable(split))
+        if self.used_bytes > self.cache_bytes:
+            for known in (self.words, self.pieces, self.inner_parts, self.final_parts):
+                known.clear()
+            self.used_bytes = 0
         new = words.difference(self.words)
-        if len(self.words) + len(new) > self.cached:
-            self.words.clear()
-            new = words
         if new:
             self.learn(list(new))
+            self.used_bytes += sum(3 * (len(word) + len(self.words[word])) + ENTRY_BYTES for word in new)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
@@ -156,6 +157,14 @@ def _decoder(spec: str) -> Decoder:
     return Decoder(spec)
 
 
+def _encode(texts: pa.Array, encoder: FragmentEncoder) -> list[bytes]:
+    ids: list[bytes] = []
+    for _, data, bounds in text_groups(texts, GROUP_BYTES):
+        data = data.tobytes()
+        ids += encoder.encode([data[a:b] for a, b in zip(bounds[:-1], bounds[1:])])
+    return ids
+
+
 def token_ids(text: Column | str, spec: str) -> Column:
     """Ids of each text as binary: one little-endian unsigned 32-bit integer per token.
 
@@ -166,11 +175,7 @@ def token_ids(text: Column | str, spec: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(spec)
         for texts in batches:
-            ids: list[bytes] = []
-            for _, data, bounds in text_groups(texts, GROUP_BYTES):
-                data = data.tobytes()
-                ids += encoder.encode([data[a:b] for a, b in zip(bounds[:-1], bounds[1:])])
-            yield pa.array(ids, pa.binary())
+            yield pa.array(_encode(texts, encoder), pa.binary())
 
     return encode(text)
 
@@ -187,6 +192,20 @@ def decoded_text(ids: Column | str, spec: str) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column | str, spec: str) -> Column:
+    """struct(token_ids, decoded): both of the above in one worker, which shares the tokenizer's memory."""
+
+    @F.arrow_udf("token_ids binary, decoded string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(spec), _decoder(spec)
+        for texts in batches:
+            ids = _encode(texts, encoder)
+            decoded = pa.array(map(decoder.decode, ids), pa.string())
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["token_ids", "decoded"])
+
+    return encode_and_decode(text)
+
+
 def encode_documents(documents: DataFrame, spec: str) -> DataFrame:
     """All columns of the documents plus `n_tokens` and `token_ids` (replacing columns so named)."""
     encoded = documents.withColumn("token_ids", token_ids("text", spec))

@@ -22,13 +22,12 @@ def tokenizer_spec(folder: str | None = None) -> str:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text they decode to."""
-    spec = tokenizer_spec()
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return bpe.encode_documents(documents, spec).select(
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", bpe.round_trip("text", tokenizer_spec()).alias("found"))
+    return documents.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text("token_ids", spec), 256).alias("decoded_sha256"),
+        (F.octet_length("found.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.token_ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
