@@ -15,6 +15,9 @@ BREAKS = frozenset(
 SILENT = frozenset("script style template noscript head title textarea select button svg iframe object canvas option".split())
 """Elements whose text is never part of an article."""
 
+IN_HEAD = frozenset("html head title base link meta script style template noscript".split())
+"""Elements that may stand in a page's head; any other one ends it, as its end tag may be missing."""
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASIDE = frozenset("nav aside footer form dialog menu".split())
@@ -24,6 +27,9 @@ ASIDE_NAMES = re.compile(
     r"modal|nav\w*|newsletter|notice|pagination|pager|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|"
     r"signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+STATES = re.compile(r"(?<![\w-])(?:has|no|with|without|show|hide|is)-[\w-]+|[\w-]+-(?:open|closed|visible|hidden|enabled|disabled)(?![\w-])")
+"""Names that tell what a page has or does elsewhere, such as has-sidebar, and not what an element holds."""
+
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|text)(?:$|[\s_-])")
 
 
@@ -55,6 +61,8 @@ class _Page(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and any(t == "head" for t, _, _ in self.open):
+            self.leave("head")
         if tag in BREAKS:
             self.end_block()
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd") and any(t == tag for t, _, _ in self.open[-3:]):
@@ -65,11 +73,11 @@ class _Page(HTMLParser):
             return
         self.number += 1
         place = self.open[-1][2] if self.open else 0
-        if tag in BREAKS:
-            names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+        if tag in BREAKS and tag != "body":
+            names = STATES.sub("", " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role")))
             if tag in ASIDE or tag == "header" and place != 1 or names and ASIDE_NAMES.search(names):
                 place = -1
-            elif place == 0 and (tag in ("article", "main") or names and ARTICLE_NAMES.search(names)):
+            elif tag == "main" or place == 0 and (tag == "article" or names and ARTICLE_NAMES.search(names)):
                 place = 1
         self.open.append((tag, self.number, place))
         self.silent += tag in SILENT
@@ -89,6 +97,8 @@ class _Page(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and not data.isspace():
+            self.leave("head")
         if not self.silent:
             self.parts.append(data)
             if self.links:

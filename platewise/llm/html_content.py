@@ -42,8 +42,12 @@ def block_features(block: Block) -> list[float]:
 
 def fit_classifier(pages: DataFrame, steps: int = 300) -> np.ndarray:
     """Feature weights learned from pages with telling elements."""
-    usable = pages.filter(F.length("html") <= SAMPLE_CHARACTERS).select("html")
-    sample = usable.orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect()
+    usable = pages.filter(F.length("html") <= SAMPLE_CHARACTERS).select("html", F.xxhash64("html").alias("place"))
+    different = usable.agg(F.approx_count_distinct("place")).first()[0]
+    # Few more than the sample's pages have a hash below this, so hardly any others are sent to the driver.
+    highest = min(2**63 - 1, int(2 * SAMPLE_PAGES / max(1, different) * 2**64) - 2**63)
+    drawn = usable.filter(F.col("place") <= highest).groupBy("place").agg(F.first("html").alias("html"))
+    sample = drawn.orderBy("place").limit(SAMPLE_PAGES).collect()
     blocks = [block for row in sample for block in page_blocks(row["html"]) if block.place]
     if not blocks:
         return START
