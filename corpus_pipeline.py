@@ -19,14 +19,20 @@ LEAST_SHARE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that have no letters, or no language for at least half of their words."""
-    judged = docs.withColumn("judged", language_id.language(F.col("text"), language_id.fit_languages(docs)))
-    return judged.filter((F.col("judged.lang") != language_id.UNKNOWN) & (F.col("judged.score") >= LEAST_SHARE)).drop("judged")
+    """Drop documents that have no letters, or no language for at least half of their words.
+
+    If no document has a language to learn from, all those with letters stay."""
+    tagger = language_id.fit_languages(docs)
+    if tagger.labels == [language_id.UNKNOWN]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = docs.select(F.struct(*docs.columns).alias("document"), language_id.language(F.col("text"), tagger).alias("judged"))
+    return judged.filter((F.col("judged.lang") != language_id.UNKNOWN) & (F.col("judged.score") >= LEAST_SHARE)).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take lines out that repeat, exactly or nearly, what another line says."""
-    cleaned = line_dedup.drop_repeated_lines(docs).drop("repeated")
+    others = F.struct(*[name for name in docs.columns if name not in ("doc_id", "text")]).alias("others")
+    cleaned = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", others)).select("doc_id", "text", "others.*")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -38,8 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The training mix in training order: a document stands in it as often as the mix uses it."""
-    mixed = source_mix.mix_sources(docs.withColumn("size", source_mix.word_count("text")))
-    return source_mix.training_order(mixed).select(*(F.col(f"row.{name}") for name in docs.columns))
+    sized = docs.select("doc_id", "source", source_mix.word_count("text").alias("size"), F.struct(*docs.columns).alias("document"))
+    return source_mix.training_order(source_mix.mix_sources(sized)).select("row.document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

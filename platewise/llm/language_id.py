@@ -22,18 +22,23 @@ SAMPLE_TEXTS = 250
 """Texts per language that the model is fitted on."""
 
 SAMPLE_CHARACTERS = 5_000
-"""Only texts of at most this length are taken into the sample."""
+"""Of longer texts, a piece of this length from anywhere in the text is taken into the sample."""
 
 GROUP_WORDS = 1_000_000
 UNKNOWN = "und"
 
 
 def fit_languages(labelled: DataFrame) -> word_tagger.Tagger:
-    """Fit on up to SAMPLE_TEXTS texts of each language; `labelled` has doc_id, text and lang."""
-    fit = labelled.filter("lang is not null and text rlike '\\\\p{L}'").filter(F.length("text") <= SAMPLE_CHARACTERS)
+    """Fit on up to SAMPLE_TEXTS texts of each language; `labelled` has doc_id, text and lang.
+
+    If there are none, an empty table included, the only language known afterwards is `und`."""
+    first = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARACTERS)).cast("int") + 1
+    fit = labelled.select("doc_id", "lang", F.substring("text", first, F.lit(SAMPLE_CHARACTERS)).alias("text"))
+    fit = fit.filter("lang is not null and text rlike '\\\\p{L}'")
     order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = fit.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_TEXTS)
-    sample = fit.join(chosen.select("lang", "doc_id").distinct(), ["lang", "doc_id"], "left_semi")
+    # The chosen ids are few: SAMPLE_TEXTS for each language that the model knows.
+    sample = fit.join(F.broadcast(chosen.select("lang", "doc_id").distinct()), ["lang", "doc_id"], "left_semi")
     sample = sample.select("doc_id", "lang", "text").toArrow().sort_by([("lang", "ascending"), ("doc_id", "ascending")])
     labels = sorted(set(sample["lang"].to_pylist()))
     texts = pa.chunked_array(sample["text"].chunks, pa.string()).combine_chunks()

@@ -15,6 +15,7 @@ from platewise.llm.words import Words, hash_spans
 
 BUCKETS = 1 << 15
 RUN_WORDS = 12
+LEAST_RUNS = 64
 LEXICON_USES = 5
 
 
@@ -114,8 +115,13 @@ def fit(words: Words, text_labels: np.ndarray, labels: list[str], epochs: int =
     features = word_features(words, lexicon)
     label = np.repeat(text_labels, np.diff(words.offsets))
     random = np.random.default_rng(seed)
-    first = np.concatenate([np.arange(a, b - RUN_WORDS + 1, RUN_WORDS) for a, b in zip(words.offsets, words.offsets[1:])] or [[]])
-    first = first.astype(np.int64)
+    # A language's texts follow one another in its runs, so short texts teach as well; its last run is
+    # filled up with its first words, and a few runs are repeated until there is a batch.
+    own_words = [np.flatnonzero(label == k) for k in range(len(labels))]
+    runs_of = [np.resize(own, (-(-len(own) // RUN_WORDS), RUN_WORDS)) for own in own_words if len(own)]
+    run_words = np.concatenate(runs_of) if runs_of else np.zeros((0, RUN_WORDS), dtype=np.int64)
+    if 0 < len(run_words) < LEAST_RUNS:
+        run_words = np.resize(run_words, (LEAST_RUNS // len(run_words) * len(run_words), RUN_WORDS))
     size = len(labels)
     weights = np.zeros((BUCKETS + len(lexicon) + 1, size), dtype=np.float32)
     transitions = np.zeros((size, size), dtype=np.float32)
@@ -123,11 +129,11 @@ def fit(words: Words, text_labels: np.ndarray, labels: list[str], epochs: int =
     lengths = np.diff(np.append(features.offsets, len(features.trigrams)))
     runs, batch = 4, 256
     for _ in range(epochs):
-        dealt = random.permutation(first)
+        dealt = random.permutation(run_words)
         for at in range(0, len(dealt) - runs + 1, runs * batch):
             chosen = dealt[at : at + runs * batch]
             chosen = chosen[: len(chosen) // runs * runs]
-            word = (chosen[:, None] + np.arange(RUN_WORDS)).ravel()
+            word = chosen.ravel()
             n = lengths[word]
             offsets = np.cumsum(n) - n
             trigrams = features.trigrams[np.arange(n.sum()) + np.repeat(features.offsets[word] - offsets, n)]

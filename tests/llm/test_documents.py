@@ -210,11 +210,28 @@ def test_tokens_match_the_library_and_decode(documents, rows):
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids and row["n_tokens"] == len(ids)
         assert row["back"] == library.decode(ids, skip_special_tokens=False)
     odd = ["a<|endoftext|>b it's", "ΟΔΟΣ İ", "éa ́b", "a\x1cb\x85c　d", "日本語 한국어", "👩‍👧 ½ ﬁ", "don't 3.14"]
-    encoder = bpe.FragmentEncoder(spec, cached=3)
+    encoder = bpe.FragmentEncoder(spec, cache_bytes=1000)
     want = [np.array(x.ids, "<u4").tobytes() for x in library.encode_batch(odd, add_special_tokens=False)]
     assert encoder.encode([x.encode() for x in odd]) == want
 
 
+def test_many_long_words_without_white_space(documents, empty):
+    spec = tokenizer_spec()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("abcdeé/日") for _ in range(5000)) for _ in range(40)]
+    encoder = bpe.FragmentEncoder(spec, cache_bytes=100_000)
+    want = [np.array(x.ids, "<u4").tobytes() for x in library.encode_batch(texts, add_special_tokens=False)]
+    for some in range(0, 40, 10):
+        assert encoder.encode([x.encode() for x in texts[some : some + 10]]) == want[some : some + 10]
+        assert encoder.used_bytes < 100_000 + 10 * 100_000
+    for row in documents.select("text", bpe.round_trip("text", spec).alias("found")).collect():
+        ids = library.encode(row["text"] or "", add_special_tokens=False).ids
+        assert np.frombuffer(row["found"]["token_ids"], "<u4").tolist() == ids
+        assert row["found"]["decoded"] == library.decode(ids, skip_special_tokens=False)
+    assert bpe.encode_documents(empty, spec).count() == 0
+
+
 def test_language_model_counts_and_gain(documents, rows, empty):
     learn = F.col("doc_id") % 3 != 1
     scored = {r["doc_id"]: r for r in lm_scoring.score_documents(documents.withColumn("learn", learn)).collect()}
@@ -265,6 +282,20 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert [s["lang"] for s in spans] == ["xx", "yy"] and abs(spans[0]["n_words"] - 30) <= 1
 
 
+def test_languages_with_only_short_or_only_long_texts(spark, empty):
+    rng = random.Random(5)
+    alphabets = {"xx": "aeioklm", "yy": "uzrstäö", "zz": "日本語中文字"}  # made-up languages
+    write = lambda lang, n, size=5: " ".join("".join(rng.choice(alphabets[lang]) for _ in range(size)) for _ in range(n))
+    texts = [("xx", write("xx", 4000)) for _ in range(5)] + [("yy", write("yy", 3)) for _ in range(60)] + [("zz", write("zz", 1, 30)) for _ in range(60)]
+    learned = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(texts)], "doc_id long, text string, lang string")
+    tagger = language_id.fit_languages(learned)
+    tests = [(i, write(lang, n, size)) for i, (lang, n, size) in enumerate([("xx", 3, 5), ("xx", 5000, 5), ("yy", 40, 5), ("zz", 1, 25)])]
+    found = language_id.identify(spark.createDataFrame(tests, "doc_id long, text string"), tagger).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["xx", "xx", "yy", "zz"]
+    nothing = language_id.fit_languages(empty)
+    assert nothing.labels == ["und"] and language_id.identify(empty, nothing).count() == 0
+
+
 def test_mix_meets_its_targets(documents, rows, empty):
     sized = documents.withColumn("size", source_mix.word_count("text"))
     found = source_mix.mix_sources(sized).select("row.*", "source_size", "target", "taken", "positions").collect()
@@ -290,6 +321,23 @@ def test_article_without_menus_and_comments(spark):
     assert texts == ["Head & line\nFirst part, of it. More\nSecond part is a sentence.", "", ""]
 
 
+def test_articles_of_pages_with_missing_tags_and_telling_states(spark):
+    article = "<article><h1>A heading</h1><p>This sentence is the text of the page, and it is long enough.</p></article>"
+    want = "A heading\nThis sentence is the text of the page, and it is long enough."
+    pages = [  # made-up pages
+        f"<html><head><title>T</title><meta charset=utf-8><body>{article}</body></html>",
+        f"<head><title>T</title>{article}",
+        f"<html><head></head><body class='has-sidebar share-open'>{article}<aside>More</aside></body></html>",
+        f"<body><div class='page no-sidebar'>{article}</div><div class=sidebar><p>Elsewhere on this site.</p></div>",
+        f"<body class='menu'><div class='widget'><main>{article}</main></div><footer>Imprint</footer>",
+        f"<body>{'<nav><a href=/>Menu</a></nav>' * 3000}{article}",
+    ]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    weights = html_content.fit_classifier(df)
+    assert [r[0] for r in df.orderBy("page_id").select(html_content.article_text("html", weights)).collect()] == [want] * len(pages)
+    assert html_content.fit_classifier(df.limit(0)).tolist() == html_content.START.tolist()
+
+
 def test_cheapest_labels_match_brute_force():
     rng = random.Random(4)
     for _ in range(200):
