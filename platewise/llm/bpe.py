@@ -24,7 +24,7 @@ from tokenizers.models import BPE
 
 from platewise.llm.words import text_groups
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 144 << 20
 """Memory for the fragments that a worker remembers; it starts afresh beyond that."""
 
 ENTRY_BYTES = 250
