@@ -1,7 +1,8 @@
 """Compare two foods from a user's history: nutrient rows and a healthier-food verdict.
 
 Each name resolves to the user's earliest analysis with exactly that name (a grouped
-``min_by``, not a window), and requests join it twice on (user_id, name).
+``min_by``, not a window), and requests join it twice on (user_id, name). Only analyses that
+some request names are grouped at all.
 """
 
 from __future__ import annotations
@@ -31,11 +32,21 @@ def first_by_name(history: DataFrame) -> DataFrame:
     )
 
 
+def requested_history(pairs: DataFrame, history: DataFrame) -> DataFrame:
+    """The analyses that some pair names.
+
+    A semi-join ahead of any grouping: few requests are sent to the history's tasks, so the rest of
+    the history is never shuffled; for many, Spark filters the scan by a Bloom filter of their keys."""
+    names = [pairs.select("user_id", F.col(name).alias("name")) for name in ("name_1", "name_2")]
+    return history.join(names[0].unionByName(names[1]), ["user_id", "name"], "left_semi")
+
+
 def _chosen(history: DataFrame) -> DataFrame:
     """First-by-name analyses with their flat values and the stored score read for a verdict."""
-    firsts = first_by_name(history)
-    flat = flatten_history(history.withColumn("_score", score_value(F.col("health_score"))), keep=("_score",))
-    return firsts.join(flat.drop("name"), ["user_id", "seq"])
+    exact = history.withColumns({"_score": score_value(F.col("health_score")), "_name": F.col("name")})
+    flat = flatten_history(exact, keep=("_score", "_name"))
+    values = F.struct("_score", *[c for _, c in COMPARE_METRICS])
+    return flat.groupBy("user_id", F.col("_name").alias("name")).agg(F.min_by(values, "seq").alias("_v")).select("user_id", "name", "_v.*")
 
 
 def _named(c: str):
@@ -54,8 +65,8 @@ def _side(chosen: DataFrame, n: int) -> DataFrame:
 
 def compare_pairs(requests: DataFrame, history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Requests whose two names both resolve, with both sides' values (wide)."""
-    chosen = _chosen(history)
     pairs = _valid_pairs(requests).select("user_id", "name_1", "name_2", *keep)
+    chosen = _chosen(requested_history(pairs, history))
     return pairs.join(_side(chosen, 1), ["user_id", "name_1"]).join(_side(chosen, 2), ["user_id", "name_2"])
 
 

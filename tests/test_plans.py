@@ -7,7 +7,9 @@ import os
 
 import pytest
 
-from platewise.plans import catalog_reports, log_reports, meal_reports
+from platewise.operators import compare
+from platewise.plans import catalog_reports, context, log_reports, meal_reports
+from platewise.sources.tables import read_table
 
 PLANS = {
     **{n: getattr(catalog_reports, n) for n in ("cuisine_stats", "search_foods", "search_requests_batch", "search_misses_top", "catalog_coverage")},
@@ -43,6 +45,16 @@ def test_plan_has_no_pairwise_join_or_python(spark, data_dir, name):
         assert node not in plan, f"{name} plans {node}"
 
 
+def test_comparisons_shuffle_only_requested_history(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    requests = read_table(spark, tables, "compare_requests")
+    plan = _plan(compare.requested_history(requests, context.history_table(spark, tables)))
+    assert "LeftSemi" in plan and "Exchange hashpartitioning" not in plan
+    # The same filter stands below the grouping of the whole comparison.
+    grouped = _plan(compare.compare_foods(requests, context.history_table(spark, tables))).split("min_by", 1)[1]
+    assert "LeftSemi" in grouped
+
+
 def test_reports_prune_columns(spark, data_dir):
     plan = _plan(meal_reports.history_stats(spark, os.path.join(data_dir, "sf0.001")))
     assert "raw_text" not in plan and "how_its_made" not in plan and "ingredients" not in plan
