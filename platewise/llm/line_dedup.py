@@ -31,7 +31,11 @@ from platewise.storage import fresh_dir
 MIN_WORDS = 8
 """Lines with fewer words are compared as a whole only."""
 
-BLOCKS, BLOCK_BYTES = 16, 3
+BLOCKS, BLOCK_HASHES = 16, 3
+SKETCH_BYTES = BLOCKS * BLOCK_HASHES
+CHECK_BYTES = 2
+"""Bytes per block behind the sketch. They depend on all bits of its hashes, so different blocks of many lines don't meet."""
+
 LIKELY_BYTES = 20
 """Sketches of 48 bytes that agree in fewer are taken for different lines; similar ones agree in 32 on average, or more."""
 
@@ -39,7 +43,7 @@ SIMILARITY = 0.9
 BUCKET_LINES = 2000
 GROUP_LINES = 500
 
-_FACTORS = np.random.default_rng(192).integers(1, 1 << 63, BLOCKS * BLOCK_BYTES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(192).integers(1, 1 << 63, SKETCH_BYTES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,7 +71,7 @@ def _line_words(words: Words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def sketch_lines(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """One row per line, with a byte of the least hash of its word pairs for each of 48 hash functions.
+    """One row per line, with a byte of the least hash of its word pairs for each of 48 hash functions, then the check bytes.
 
     The line's borders count as words. A pair that comes again is told from its earlier occurrences,
     so that a repetitive line does not hang on a few pairs.
@@ -86,7 +90,8 @@ def sketch_lines(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.n
     earlier[order] = place - run
     pairs = mix(pairs + earlier * _NEXT)
     least = np.stack([np.minimum.reduceat(pairs * factor, begins) for factor in _FACTORS], axis=1)
-    return (least >> np.uint64(24)).astype(np.uint8)
+    checks = mix(least.reshape(-1, BLOCKS, BLOCK_HASHES) @ _FACTORS[:BLOCK_HASHES]).astype(np.uint16)
+    return np.concatenate([(least >> np.uint64(24)).astype(np.uint8), checks.view(np.uint8)], axis=1)
 
 
 def describe_lines(documents: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def describe_lines(documents: DataFrame) -> DataFrame:
                 plain = np.concatenate([zero, np.cumsum(hashes)])
                 whole = (sums[end] - sums[first]) - np.uint64(2) * first.astype(np.uint64) * (plain[end] - plain[first])
                 long = end - first >= MIN_WORDS
-                similar = np.zeros((len(owner), BLOCKS * BLOCK_BYTES), dtype=np.uint8)
+                similar = np.zeros((len(owner), SKETCH_BYTES + CHECK_BYTES * BLOCKS), dtype=np.uint8)
                 if long.any():
                     similar[long] = sketch_lines(hashes, first[long], end[long])
                 data, width = similar.tobytes(), similar.shape[1]
@@ -140,11 +145,18 @@ def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def likely_groups(classes: DataFrame) -> DataFrame:
     """(node, component): classes of lines that may be linked, directly or through others."""
     # The hash of a block takes in its number, so that only the same blocks meet.
-    parts = [F.hash(F.lit(k), F.substring("sketch", k * BLOCK_BYTES + 1, BLOCK_BYTES)) for k in range(BLOCKS)]
+    parts = [
+        F.xxhash64(
+            F.lit(k),
+            F.substring("sketch", k * BLOCK_HASHES + 1, BLOCK_HASHES),
+            F.substring("sketch", SKETCH_BYTES + k * CHECK_BYTES + 1, CHECK_BYTES),
+        )
+        for k in range(BLOCKS)
+    ]
     # Dealt out by block once, for both the counts and the rows themselves.
     blocked = classes.select("id", F.explode(F.array(*parts)).alias("block_value")).repartition("block_value")
     shared = blocked.groupBy("block_value").agg(F.count("*").alias("n")).filter("n > 1")
-    members = blocked.join(shared, "block_value").join(classes.select("id", "sketch"), "id")
+    members = blocked.join(shared, "block_value").join(classes.select("id", F.substring("sketch", 1, SKETCH_BYTES).alias("sketch")), "id")
     met = meet_in_blocks(members, "block_value", "n", BUCKET_LINES)
     return connected_components(met.mapInArrow(_likely_links, "a long, b long"))
 
