@@ -24,7 +24,7 @@ SAMPLE_TEXTS = 250
 SAMPLE_CHARACTERS = 5_000
 """Of longer texts, a piece of this length from anywhere in the text is taken into the sample."""
 
-GROUP_WORDS = 1_000_000
+GROUP_WORDS = 300_000
 UNKNOWN = "und"
 
 
