@@ -2,10 +2,10 @@
 
 Matching works on distinct name keys, never on analysis rows, so a popular food is looked up
 once however often it is analysed. Exact matches are equi-joins on the key. A partial match is
-"the shortest catalog name that contains the key"; instead of a theta join (misses x catalog),
-the catalog is expanded once into all its substrings with the best food for each, and misses
-are resolved by an equi-join on that substring index. The index depends on the catalog only,
-so it stays the same size however many analyses arrive.
+"the shortest catalog name that contains the key". For it the catalog is indexed by the pieces of
+up to three characters in its names: a key is looked up by its rarest piece, and only the foods
+that have this piece are compared with the whole key. The index grows with the length of the
+names, not with its square, and depends on the catalog only.
 """
 
 from __future__ import annotations
@@ -18,32 +18,38 @@ from platewise.functions.text import python_float_text, truncated_text
 
 MATCH_EXACT, MATCH_PARTIAL, MATCH_NONE = "exact", "partial", "none"
 
+PIECE = 3
+"""Characters in the longest pieces that the catalog is indexed by."""
 
-def catalog_substrings(catalog: DataFrame) -> DataFrame:
-    """(sub, food_name) for every distinct non-empty substring of each food's match key.
 
-    A key of n characters has n(n+1)/2 substrings; food names are short, so this is a few
-    hundred rows per food."""
-    n = F.length("match_key")
-    subs = F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                lambda i: F.transform(F.sequence(i, F.greatest(n, F.lit(1))), lambda j: F.substring("match_key", i, j - i + 1)),
-            )
-        )
-    )
-    return (
-        catalog.filter(n > 0)
-        .select("food_name", F.explode(subs).alias("sub"))
-        .filter(F.col("sub") != "")
-    )
+def _pieces(text: Column, size: int) -> Column:
+    """The distinct runs of ``size`` characters in a text; none if it is shorter."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.when(F.length(text) >= size, F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, size))))
 
 
-def partial_index(catalog: DataFrame) -> DataFrame:
-    """For each substring, the food with the fewest characters containing it (ties by name)."""
-    best = F.min(F.struct(F.length("food_name").alias("len"), F.col("food_name").alias("food_name")))
-    return catalog_substrings(catalog).groupBy("sub").agg(best["food_name"].alias("food_name"))
+def piece_index(catalog: DataFrame) -> DataFrame:
+    """(piece, food_id) for each piece of one to PIECE characters in each food's match key."""
+    key = F.col("match_key")
+    short = F.flatten(F.array(*[F.coalesce(_pieces(key, n), F.array().cast("array<string>")) for n in range(1, PIECE + 1)]))
+    return catalog.select(F.explode(short).alias("piece"), F.xxhash64("food_name").alias("food_id")).distinct()
+
+
+def foods_containing(keys: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, ...] | None = None) -> DataFrame:
+    """(key, food_name) for each food whose match key contains a key. ``keys`` are distinct; null and
+    empty ones find nothing.
+
+    Keys of up to PIECE characters are pieces themselves, so together they never meet more rows than
+    the index has. A longer key meets the foods that have its rarest piece."""
+    _, pieces, sizes = indexes or match_indexes(catalog)
+    # A digest stands for the key while its pieces are compared, as keys may be very long.
+    keys = keys.filter(F.col("key") != "").select("key", F.md5("key").alias("key_id"))
+    own = F.when(F.length("key") <= PIECE, F.array("key")).otherwise(_pieces(F.col("key"), PIECE))
+    probes = keys.select("key_id", F.explode(own).alias("piece")).join(sizes, "piece", "left")
+    rarest = probes.groupBy("key_id").agg(F.min(F.struct(F.coalesce("foods", F.lit(0)).alias("foods"), "piece")).alias("rarest"))
+    met = rarest.filter("rarest.foods > 0").select("key_id", "rarest.piece").join(pieces, "piece").select("key_id", "food_id")
+    foods = catalog.select("food_name", "match_key", F.xxhash64("food_name").alias("food_id"))
+    return met.join(keys, "key_id").join(foods, "food_id").filter(F.contains("match_key", "key")).select("key", "food_name")
 
 
 def exact_index(catalog: DataFrame) -> DataFrame:
@@ -65,49 +71,40 @@ def lookup_exact(names: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def match_indexes(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(exact index, partial index) of a catalog; both depend on the catalog only, so a catalog
-    release can write them once next to the catalog table."""
-    return exact_index(catalog), partial_index(catalog)
-
-
-def attach_match(rows: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Add ``key``, ``food_name`` and ``match_type`` to rows holding a ``name``: exact match,
-    else the shortest catalog name containing the key, else none (also for a null name).
-
-    Two left equi-joins against catalog-derived indexes, so it also works row by row on a
-    stream (stream-static joins). ``indexes`` are the catalog's precomputed match indexes."""
-    exact_idx, partial_idx = indexes or match_indexes(catalog)
-    exact = exact_idx.select(F.col("match_key").alias("_ekey"), F.col("food_name").alias("_exact"))
-    part = partial_idx.select(F.col("sub").alias("_pkey"), F.col("food_name").alias("_partial"))
-    keyed = rows.withColumn("key", name_key(F.col("name")))
-    keyed = keyed.withColumn("_key", spread_null_key(keyed, "key", keyed.columns[0]))
-    exact = exact.withColumn("_key", present_key("_ekey"))
-    part = part.withColumn("_key", present_key("_pkey"))
-    joined = keyed.join(exact, "_key", "left").join(part, "_key", "left").drop("_key")
-    usable = F.col("key") != ""
-    food = F.when(usable, F.coalesce(F.col("_exact"), F.col("_partial")))
-    match_type = (
-        F.when(usable & F.col("_exact").isNotNull(), F.lit(MATCH_EXACT))
-        .when(food.isNotNull(), F.lit(MATCH_PARTIAL))
-        .otherwise(F.lit(MATCH_NONE))
-    )
-    return joined.withColumn("food_name", food).withColumn("match_type", match_type).drop(
-        "_ekey", "_exact", "_pkey", "_partial"
-    )
+def match_indexes(catalog: DataFrame) -> tuple[DataFrame, ...]:
+    """The exact index, the piece index and the number of foods per piece. They depend on the
+    catalog only, so a catalog release can write them once next to the catalog table."""
+    pieces = piece_index(catalog)
+    return exact_index(catalog), pieces, pieces.groupBy("piece").agg(F.count("*").alias("foods"))
+
 
+def match_keys(keys: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, ...] | None = None) -> DataFrame:
+    """(key, food_name, match_type) for each of the distinct keys that has a food: the exact match,
+    else the shortest catalog name containing the key (ties by name)."""
+    indexes = indexes or match_indexes(catalog)
+    exact = indexes[0].withColumnRenamed("match_key", "key")
+    known = keys.filter(F.col("key") != "").join(exact, "key", "left")
+    found = known.filter(F.col("food_name").isNotNull()).withColumn("match_type", F.lit(MATCH_EXACT))
+    others = foods_containing(known.filter(F.col("food_name").isNull()).select("key"), catalog, indexes)
+    shortest = F.min(F.struct(F.length("food_name").alias("len"), "food_name"))
+    partial = others.groupBy("key").agg(shortest["food_name"].alias("food_name"), F.lit(MATCH_PARTIAL).alias("match_type"))
+    return found.unionByName(partial)
 
-def lookup_foods(names: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Exact match, else the shortest catalog name containing the key, else none.
+
+def lookup_foods(names: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, ...] | None = None) -> DataFrame:
+    """Exact match, else the shortest catalog name containing the key, else none (also for a null name).
     Columns: name, key, food_name, match_type."""
-    return attach_match(names.select("name"), catalog, indexes).select("name", "key", "food_name", "match_type")
+    keyed = names.select("name", name_key(F.col("name")).alias("key"))
+    found = match_keys(keyed.select("key").distinct(), catalog, indexes)
+    match_type = F.coalesce("match_type", F.lit(MATCH_NONE)).alias("match_type")
+    return keyed.join(found, "key", "left").select("name", "key", "food_name", match_type)
 
 
 def _verified(v: Column) -> Column:
     return F.struct(v.alias("text"), F.lit(None).cast("double").alias("num"))
 
 
-def match_names(names: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def match_names(names: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, ...] | None = None) -> DataFrame:
     """Each name with its ``match_type``, ``catalog_food`` and that food's values (``_c_*``)."""
     return lookup_foods(names, catalog, indexes).join(
         catalog.select(
@@ -156,7 +153,7 @@ def apply_matches(analyses: DataFrame, found: DataFrame) -> DataFrame:
     return out.drop("_c_calories", "_c_protein", "_c_carbs", "_c_fat", "_c_allergens", "_c_cuisine")
 
 
-def enrich(analyses: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def enrich(analyses: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, ...] | None = None) -> DataFrame:
     """Overwrite nutrients, allergens and cuisine with catalog values where the name matches.
 
     Adds ``match_type``, ``catalog_food`` and ``was_enriched``; keeps every other column and the
@@ -166,29 +163,20 @@ def enrich(analyses: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, Da
     return apply_matches(analyses, match_names(distinct_names(analyses), catalog, indexes))
 
 
-def search_index(catalog: DataFrame, limit: int) -> DataFrame:
-    """For each substring of a match key, the first ``limit`` foods containing it by name,
-    plus the empty key (every food) for blank queries. Row-number filters plan as a
-    WindowGroupLimit, so each task keeps only its own top rows before the shuffle."""
-    subs = catalog_substrings(catalog).select("sub", "food_name")
-    everything = catalog.select(F.lit("").alias("sub"), "food_name")
-    w = Window.partitionBy("sub").orderBy("food_name")
-    return (
-        subs.unionByName(everything)
-        .withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= limit)
-    )
-
-
-def search_requests(requests: DataFrame, catalog: DataFrame, limit: int = 8) -> DataFrame:
+def search_requests(
+    requests: DataFrame, catalog: DataFrame, limit: int = 8, indexes: tuple[DataFrame, ...] | None = None
+) -> DataFrame:
     """Answer every logged search with its up-to-``limit`` foods. Requests are reduced to
-    distinct keys before the index join, so repeated popular searches cost one lookup."""
+    distinct keys before the index join, so repeated popular searches cost one lookup. A blank
+    query finds every food. Row-number filters plan as a WindowGroupLimit, so each task keeps only
+    its own top rows before the shuffle."""
     req = requests.filter(F.col("query_text").isNotNull() & (F.col("query_text") != "")).withColumn(
         "key", name_key(F.col("query_text"))
     )
-    keys = req.select("key").distinct()
-    idx = search_index(catalog, limit)
-    answers = keys.join(idx, keys["key"] == idx["sub"]).select("key", "rank", "food_name")
+    everything = catalog.select(F.lit("").alias("key"), "food_name").orderBy("food_name").limit(limit)
+    found = foods_containing(req.select("key").distinct(), catalog, indexes).unionByName(everything)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("food_name"))
+    answers = found.withColumn("rank", rank).filter(F.col("rank") <= limit)
     foods = catalog.select("food_name", "calories", "protein", "carbs", "fat", "cuisine")
     return (
         req.select("request_id", "key")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platewise.functions.keys import lowered_trimmed, name_key
 from platewise.functions.numbers import amount, has_amount
 from platewise.functions.text import loose_shown
-from platewise.operators.matching import MATCH_EXACT, MATCH_NONE, MATCH_PARTIAL, catalog_substrings
+from platewise.operators.matching import MATCH_EXACT, MATCH_NONE, MATCH_PARTIAL, foods_containing
 from platewise.operators.ordering import number_rows
 from platewise.operators.parse import REJECT_REASONS
 from platewise.sources.tables import utc_date
@@ -318,15 +318,17 @@ def orphan_uploads(uploads: DataFrame, replies: DataFrame) -> DataFrame:
     return unanswered.unionByName(unknown)
 
 
-def search_misses_top(requests: DataFrame, catalog: DataFrame, limit: int = 50) -> DataFrame:
+def search_misses_top(
+    requests: DataFrame, catalog: DataFrame, limit: int = 50, indexes: tuple[DataFrame, ...] | None = None
+) -> DataFrame:
     """The most frequent non-empty searches that found no food. A blank query matches every
     food, so it is a miss only for an empty catalog."""
     req = requests.filter(F.col("query_text").isNotNull() & (F.col("query_text") != "")).withColumn(
         "key", name_key(F.col("query_text"))
     )
-    subs = catalog_substrings(catalog).select(F.col("sub").alias("key")).distinct()
+    answered = foods_containing(req.select("key").distinct(), catalog, indexes).select("key").distinct()
     has_foods = catalog.select(F.count("*")).scalar() > 0
-    nonblank_miss = req.filter(F.col("key") != "").join(subs, "key", "left_anti")
+    nonblank_miss = req.filter(F.col("key") != "").join(answered, "key", "left_anti")
     blank_miss = req.filter((F.col("key") == "") & ~has_foods)
     misses = nonblank_miss.unionByName(blank_miss).groupBy("key").agg(
         F.count("*").alias("requests"), F.countDistinct("user_id").alias("users")

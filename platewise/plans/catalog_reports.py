@@ -60,13 +60,13 @@ def search_foods(spark: SparkSession, tables_dir: str, query: str = "soup", limi
 def search_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged catalog search answered with its list of up to eight foods."""
     requests = read_table(spark, tables_dir, "search_requests")
-    return matching.search_requests(requests, context.catalog_table(spark, tables_dir), 8)
+    return matching.search_requests(requests, context.catalog_table(spark, tables_dir), 8, context.match_indexes(spark, tables_dir))
 
 
 def search_misses_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 most frequent logged searches that found no food."""
     requests = read_table(spark, tables_dir, "search_requests")
-    return reports.search_misses_top(requests, context.catalog_table(spark, tables_dir), 50)
+    return reports.search_misses_top(requests, context.catalog_table(spark, tables_dir), 50, context.match_indexes(spark, tables_dir))
 
 
 def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators.history import flatten_history
-from platewise.plans.ingest import append_history, parse_distinct_replies, write_food_catalog, write_match_indexes
+from platewise.plans.ingest import (
+    append_history, parse_distinct_replies, read_match_indexes, write_food_catalog, write_match_indexes,
+)
 from platewise.storage import fresh_dir, shared_dir
 from platewise.sources.tables import read_table, table_path
 
@@ -42,16 +44,15 @@ def catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(_written[key])
 
 
-def match_indexes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The catalog's exact and partial match indexes, written once next to the catalog."""
+def match_indexes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+    """The catalog's match indexes, written once next to the catalog."""
     key = ("indexes", *_stamp(spark, tables_dir, ("catalog_files",)))
     with _build_lock:
         if key not in _written:
             root = fresh_dir(spark, "catalog-indexes")
             write_match_indexes(catalog_table(spark, tables_dir), root)
             _written[key] = root
-    root = _written[key]
-    return spark.read.parquet(f"{root}/exact"), spark.read.parquet(f"{root}/partial")
+    return read_match_indexes(spark, _written[key])
 
 
 def parsed_replies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,7 @@ HISTORY_COLUMNS = (
     "record_key",
 )
 KEY_BUCKETS = 64
+MATCH_INDEXES = ("exact", "pieces", "piece-sizes")
 QUARANTINE_COLUMNS = ("response_id", "user_id", "seq", "captured_at", "received_at", "day", "reject_reason", "raw_text")
 
 
@@ -62,12 +63,15 @@ def write_food_catalog(catalog_files: DataFrame, path: str) -> DataFrame:
     return catalog.sparkSession.read.parquet(path)
 
 
-def write_match_indexes(catalog: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write a catalog's exact and partial match indexes under ``path`` and return them."""
-    indexes = match_indexes(catalog)
-    for name, index in zip(("exact", "partial"), indexes):
+def write_match_indexes(catalog: DataFrame, path: str) -> tuple[DataFrame, ...]:
+    """Write a catalog's match indexes under ``path`` and return them."""
+    for name, index in zip(MATCH_INDEXES, match_indexes(catalog)):
         index.write.parquet(f"{path}/{name}")
-    return tuple(catalog.sparkSession.read.parquet(f"{path}/{name}") for name in ("exact", "partial"))
+    return read_match_indexes(catalog.sparkSession, path)
+
+
+def read_match_indexes(spark: SparkSession, path: str) -> tuple[DataFrame, ...]:
+    return tuple(spark.read.parquet(f"{path}/{name}") for name in MATCH_INDEXES)
 
 
 def parse_distinct_replies(replies: DataFrame) -> DataFrame:

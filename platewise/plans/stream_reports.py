@@ -65,15 +65,13 @@ def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly accepted replies by catalog match type, kept by a streaming aggregate; returns
-    the current counts."""
-    catalog = context.catalog_table(spark, tables_dir)
-    indexes = context.match_indexes(spark, tables_dir)
-
+    """Hourly accepted replies by catalog match type, from a streaming aggregate by hour and name;
+    returns the current counts."""
     def stream():
-        return jobs.match_monitor(read_stream(spark, tables_dir, "meal_responses"), catalog, indexes)
+        return jobs.match_monitor(read_stream(spark, tables_dir, "meal_responses"))
 
-    return _aggregate(spark, stream, ["hour_start"], "stream-matches")
+    current = _aggregate(spark, stream, ["hour_start", "key"], "stream-matches")
+    return jobs.match_rates(current, context.catalog_table(spark, tables_dir), context.match_indexes(spark, tables_dir))
 
 
 def stream_calorie_budget(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from platewise.functions.keys import present_key, spread_null_key
+from platewise.functions.keys import name_key, present_key, spread_null_key
 from platewise.functions.numbers import EXACT
 from platewise.operators import energy, logs
-from platewise.operators.matching import MATCH_EXACT, MATCH_NONE, MATCH_PARTIAL, attach_match
+from platewise.operators.matching import MATCH_EXACT, MATCH_NONE, MATCH_PARTIAL, match_keys
 from platewise.operators.ordering import number_rows
 from platewise.operators.parse import REJECT_REASONS, parse_replies
 from platewise.plans.ingest import append_history, stage_replies
@@ -60,17 +60,22 @@ def reject_monitor(replies: DataFrame) -> DataFrame:
     )
 
 
-def match_monitor(replies: DataFrame, catalog: DataFrame, indexes=None) -> DataFrame:
-    """Streaming aggregate: per UTC hour of received_at, accepted distinct replies by catalog
-    match type (stream-static joins against the catalog indexes)."""
+def match_monitor(replies: DataFrame) -> DataFrame:
+    """Streaming aggregate: per UTC hour of received_at and name key, the accepted distinct replies."""
     parsed = parse_replies(replies.dropDuplicates(["response_id"])).filter(F.col("reject_reason").isNull())
-    matched = attach_match(parsed, catalog, indexes)
-    m = F.col("match_type")
-    return matched.groupBy(utc_hour_start(F.col("received_at")).alias("hour_start")).agg(
-        F.count("*").alias("accepted"),
-        _count_if(m == MATCH_EXACT).alias("exact"),
-        _count_if(m == MATCH_PARTIAL).alias("partial"),
-        _count_if(m == MATCH_NONE).alias("unmatched"),
+    hour = utc_hour_start(F.col("received_at")).alias("hour_start")
+    return parsed.groupBy(hour, name_key(F.col("name")).alias("key")).agg(F.count("*").alias("accepted"))
+
+
+def match_rates(current: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, ...] | None = None) -> DataFrame:
+    """Per hour, the replies that `match_monitor` counted by catalog match type. Names are matched here
+    and not in the stream, so a new catalog release counts for all hours without a restart."""
+    matched = current.join(match_keys(current.select("key").distinct(), catalog, indexes), "key", "left")
+    kind = F.coalesce("match_type", F.lit(MATCH_NONE))
+    counted = {"exact": MATCH_EXACT, "partial": MATCH_PARTIAL, "unmatched": MATCH_NONE}
+    return matched.groupBy("hour_start").agg(
+        F.sum("accepted").alias("accepted"),
+        *[F.sum(F.when(kind == value, F.col("accepted")).otherwise(0)).alias(name) for name, value in counted.items()],
     )
 
 

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
@@ -81,7 +83,19 @@ def test_lookup_rules(spark, catalog):
         assert got[miss] == (None, "none")
 
 
-def test_substring_index_equals_brute_force(spark, catalog):
+def test_very_long_names_and_keys(spark):
+    rng = random.Random(4)
+    long = "".join(rng.choice("abcdefgh ") for _ in range(10_000)) + "x"  # a made-up name
+    foods = [("rice", "rice"), (long, long), ("Rice Bowl", "rice bowl"), ("r\U0001f35ac\u00e9", "r\U0001f35ac\u00e9")]
+    catalog = spark.createDataFrame(foods, "food_name string, match_key string")
+    keys = [long[1:], long[5000:5040], "rice b", "ice" * 3000, "\U0001f35ac", "\U0001f35ac\u00e9", "rice rice", None]
+    names = spark.createDataFrame([(key,) for key in keys], "name string")
+    got = {r["name"]: r["food_name"] for r in matching.lookup_foods(names, catalog).collect()}
+    assert [got[key] for key in keys] == [long, long, "Rice Bowl", None, foods[3][0], foods[3][0], None, None]
+    assert matching.piece_index(catalog).count() < 3 * sum(len(key) for _, key in foods)
+
+
+def test_partial_matches_equal_brute_force(spark, catalog):
     keys = ["o", "oa", "at", "t s", "soup", "be", "e", "g", "fig", "bar", "x", "oat bar", "ba"]
     names = spark.createDataFrame([(k,) for k in keys], "name string")
     got = {r["name"]: r["food_name"] for r in matching.lookup_foods(names, catalog).collect()}
