@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.keys import present_key, spread_null_key
 from platewise.functions.numbers import ascii_digits, exact_sum, round_half_up_1, rounded_mean, rounded_sum
-from platewise.operators.ordering import number_rows, running_totals
+from platewise.operators.ordering import number_rows, range_blocks, running_totals
 from platewise.sources.tables import utc_date, week_start
 
 ENTRY_COLUMNS = ("event_id", "user_id", "seq", "ts", "source", "calories")
@@ -91,12 +91,12 @@ def calorie_event_rejects(events: DataFrame, history: DataFrame) -> DataFrame:
 
 def cumulative_daily_intake(entries: DataFrame) -> DataFrame:
     """For each entry, its number and the running calorie total within the user's UTC day, in
-    order of ts then event_id. Hours are the blocks, so one busy user-day is split 24 ways."""
-    df = entries.withColumn("day", utc_date(F.col("ts")))
+    order of ts then event_id. A user's busy hour is spread over several tasks like any other rows."""
+    df = entries.select("event_id", "user_id", utc_date(F.col("ts")).alias("day"), "ts", "calories")
     out = running_totals(
-        df,
+        range_blocks(df, ["user_id", "ts", "event_id"], "range"),
         ["user_id", "day"],
-        F.floor((F.unix_micros("ts") % F.lit(86_400_000_000)) / F.lit(3_600_000_000)),
+        F.col("range"),
         ["ts", "event_id"],
         "calories",
         "entry_number",

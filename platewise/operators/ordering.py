@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.storage import fresh_dir
+
 DEFAULT_BLOCK = 100_000
 
 
@@ -46,6 +48,18 @@ def number_rows(
     return numbered.withColumn(out_col, value.cast("bigint")).drop("_blk", "_local", "_off", "_total")
 
 
+def range_blocks(df: DataFrame, order_cols: list[str], out_col: str) -> DataFrame:
+    """The rows with the number of their block, ``out_col``, where blocks are ranges of the whole
+    table in the order of ``order_cols``.
+
+    Spark draws the borders from the rows themselves, so blocks are about equally large, however many
+    rows one group has in a short time. They are written once: borders drawn again after a lost
+    executor could differ from those that block sums were made with."""
+    path = fresh_dir(df.sparkSession, "range-blocks")
+    df.repartitionByRange(*order_cols).withColumn(out_col, F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def running_totals(
     df: DataFrame,
     group_cols: list[str],
@@ -56,8 +70,8 @@ def running_totals(
     total_col: str,
 ) -> DataFrame:
     """Add a 1-based entry number and the running sum of ``value_col`` per group in the order
-    of ``order_cols``. ``block`` must be non-decreasing in that order within a group (for
-    example the hour of a timestamp ordered by time), so each block is processed alone and only
+    of ``order_cols``. ``block`` must be non-decreasing in that order within a group (such as
+    the number that `range_blocks` gives), so each block is processed alone and only
     per-block counts and sums cross blocks."""
     with_blk = df.withColumn("_blk", block)
     sums = with_blk.groupBy(*group_cols, "_blk").agg(F.count("*").alias("_n"), F.sum(value_col).alias("_s"))

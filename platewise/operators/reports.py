@@ -244,18 +244,15 @@ def reject_report(parsed: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(replies: DataFrame) -> DataFrame:
-    """Replies delivered more than once, and whether every copy is identical. Distinct copies
-    are counted per id after a map-side distinct, so a heavily repeated id stays cheap."""
-    row = F.struct(*[F.col(c) for c in replies.columns])
-    return (
-        replies.groupBy("response_id")
-        .agg(
-            F.first("user_id").alias("user_id"),
-            F.count("*").alias("copies"),
-            (F.count_distinct(row) == 1).alias("identical"),
-        )
-        .filter(F.col("copies") > 1)
-    )
+    """Replies delivered more than once, and whether every copy is identical.
+
+    Copies are compared by two 64-bit hashes of the whole row, so that texts are not shuffled. Hashes
+    pass over nulls; flags tell where they are."""
+    row = [*replies.columns, F.array(*[F.col(c).isNull() for c in replies.columns])]
+    hashed = replies.select("response_id", "user_id", F.xxhash64(*row).alias("one"), F.xxhash64(F.lit(1), *row).alias("two"))
+    same = (F.min("one") == F.max("one")) & (F.min("two") == F.max("two"))
+    found = hashed.groupBy("response_id").agg(F.first("user_id").alias("user_id"), F.count("*").alias("copies"), same.alias("identical"))
+    return found.filter(F.col("copies") > 1)
 
 
 def late_replies_report(replies: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.operators.history import flatten_history
 from platewise.plans.ingest import (
@@ -25,12 +26,18 @@ _written: dict[tuple, str] = {}
 _build_lock = threading.RLock()
 
 
+def _version(spark: SparkSession, path: str) -> tuple:
+    """Changes with the files of a table. Of those in other storage, Spark lists them without reading them."""
+    if "://" not in path:
+        return (os.stat(path).st_mtime_ns if os.path.exists(path) else None,)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    newest = F.max(F.unix_micros("modificationTime"))
+    return tuple(files.agg(F.count("*"), F.sum("length"), newest).first())
+
+
 def _stamp(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> tuple:
-    stamps = []
-    for name in names:
-        path = table_path(tables_dir, name)
-        stamps.append(os.stat(path).st_mtime_ns if os.path.exists(path) else None)
-    return (os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir, shared_dir(spark), tuple(stamps))
+    place = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir
+    return (place, shared_dir(spark), *[_version(spark, table_path(tables_dir, name)) for name in names])
 
 
 def catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,3 +169,15 @@ def test_dashboard_panels(spark, data_dir):
     expected = catalog_reports.catalog_overview(spark, tables).first()
     assert overview["total_foods"] == expected["total_foods"] and overview["avg_calories"] == expected["avg_calories"]
     assert sum(1 for r in rows if r["section"] == "top_fat") == 8
+
+
+def test_changed_tables_are_read_again(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = spark.read.parquet(os.path.join(data_dir, "sf0.001", "catalog_files.parquet"))
+    files.limit(1).write.parquet(f"{root}/catalog_files.parquet")
+    # Addresses of a storage are told apart from plain paths by their scheme.
+    before = context.catalog_table(spark, f"file://{root}").count()
+    assert context.catalog_table(spark, f"file://{root}").count() == before
+    more = '{"made up dish": {"calories": 1, "protein": 1, "carbs": 1, "fat": 1}}'
+    spark.createDataFrame([(10**6, "more.json", more)], files.schema).write.mode("append").parquet(f"{root}/catalog_files.parquet")
+    assert context.catalog_table(spark, f"file://{root}").count() == before + 1

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platewise.operators import energy, favorites, logs
-from platewise.operators.ordering import number_rows, running_totals
+from platewise.operators.ordering import number_rows, range_blocks, running_totals
 
 EVENT_SCHEMA = "event_id bigint, user_id bigint, seq bigint, ts timestamp, action string, source string, response_id bigint, calories double"
 HISTORY_SCHEMA = "response_id bigint, user_id bigint, seq bigint, name string, nutrients struct<calories:struct<text:string,num:double>>"
@@ -135,3 +135,22 @@ def test_blocked_numbering_and_running_totals_match_windows(spark):
     w = Window.partitionBy("g").orderBy("o")
     plain = df.withColumn("k", F.row_number().over(w)).withColumn("total", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     assert sorted(running.select("g", "o", "v", "k", "total").collect()) == sorted(plain.collect())
+
+
+def test_a_busy_hour_is_spread_over_blocks(spark):
+    start = dt.datetime(2026, 3, 2, 12)
+    rows = [(i, 1 if i % 50 else 2, start + dt.timedelta(milliseconds=i * 37 % 9000), float(i % 7)) for i in range(20_000)]
+    entries = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp, calories double")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # so few rows would be one block otherwise
+    try:
+        blocks = range_blocks(entries, ["user_id", "ts", "event_id"], "part").groupBy("part").count().collect()
+        found = logs.cumulative_daily_intake(entries).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(blocks) > 4 and max(row["count"] for row in blocks) < len(rows) / 3
+    expected, totals = {}, {}
+    for event, user, _, calories in sorted(rows, key=lambda row: (row[2], row[0])):
+        n, total = totals.get(user, (0, 0.0))
+        expected[event] = totals[user] = n + 1, total + calories
+    assert {row["event_id"]: (row["entry_number"], row["running_total"]) for row in found} == expected

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.operators import learning
+from platewise.operators import learning, reports
 from platewise.plans import context, log_reports, meal_reports
 from tests.test_more_reports_brute_force import _tdee
 from tests.test_reports_brute_force import DECIMAL, DIGITS, _close, _rows, amount, key
@@ -180,3 +180,10 @@ def test_favorites_views(spark, tables, history):
         popularity[k][1].add(r["user_id"])
     got = {r["key"]: (r["favorites"], r["users"]) for r in _rows(log_reports.favorite_popularity(spark, tables))}
     assert got == {k: (n, len(u)) for k, (n, u) in popularity.items()}
+
+
+def test_deliveries_with_nulls_in_other_columns_differ(spark):
+    rows = [(1, 5, "a", None), (1, 5, None, "a"), (2, 5, None, "a"), (2, 5, None, "a"), (3, 5, "a", "a"), (None, 5, None, None), (None, 5, None, None)]
+    replies = spark.createDataFrame(rows, "response_id long, user_id long, language string, raw_text string")
+    found = {r["response_id"]: (r["copies"], r["identical"]) for r in reports.duplicate_deliveries(replies).collect()}
+    assert found == {1: (2, False), 2: (2, True), None: (2, True)}
