@@ -15,7 +15,7 @@ from platewise.functions.text import loose_shown
 from platewise.operators.matching import MATCH_EXACT, MATCH_NONE, MATCH_PARTIAL, foods_containing
 from platewise.operators.ordering import number_rows
 from platewise.operators.parse import REJECT_REASONS
-from platewise.sources.tables import utc_date
+from platewise.sources.tables import utc_date, week_start
 
 IMAGE_FORMATS = ("jpg", "jpeg", "png")
 MAX_UPLOAD_BYTES = 20 * 1048576
@@ -83,6 +83,40 @@ def dietary_tag_counts(history: DataFrame) -> DataFrame:
     )
 
 
+# Allergens that a dietary tag rules out.
+RULED_OUT = {
+    "gluten-free": ("gluten",),
+    "dairy-free": ("dairy",),
+    "vegan": ("dairy", "egg", "eggs", "fish", "shellfish"),
+    "vegetarian": ("fish", "shellfish"),
+}
+
+
+def diet_tag_conflicts(history: DataFrame) -> DataFrame:
+    """Each analysis, dietary tag and allergen that contradict each other, ignoring case and surrounding
+    blanks. ``from_catalog`` tells that the allergens are verified and only the tag is the model's."""
+    pairs = F.array(*[F.struct(F.lit(t).alias("tag"), F.lit(a).alias("allergen")) for t, ruled in RULED_OUT.items() for a in ruled])
+    rows = history.withColumns({c: F.transform(c, lowered_trimmed) for c in ("dietary_tags", "allergens")})
+    both = F.filter(pairs, lambda p: F.array_contains("dietary_tags", p["tag"]) & F.array_contains("allergens", p["allergen"]))
+    found = rows.select("user_id", "seq", F.explode(both).alias("pair"), "response_id", "name", F.col("was_enriched").alias("from_catalog"))
+    return found.select("user_id", "seq", "pair.tag", "pair.allergen", "response_id", "name", "from_catalog")
+
+
+def cohort_retention(activity: DataFrame) -> DataFrame:
+    """Per week in which users first appeared and each later week, how many of them were active.
+
+    ``activity`` has a user_id and a time (``at``) per action. A user's weeks are reduced to a set before
+    the shuffle, so a very active account costs no more than any other."""
+    weeks = activity.groupBy("user_id").agg(F.collect_set(week_start(utc_date(F.col("at")))).alias("weeks"))
+    cohorts = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    number = F.floor(F.datediff("week", "cohort_week") / 7).cast("bigint").alias("week_number")
+    active = cohorts.groupBy("cohort_week", number).agg(F.count("*").alias("active_users"))
+    # All users of a cohort are active in its own week.
+    size = F.max(F.when(F.col("week_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    sized = active.withColumn("cohort_users", size)
+    return sized.select("cohort_week", "week_number", "cohort_users", "active_users", (F.col("active_users") / size).alias("retention"))
+
+
 def ingredient_pair_counts(accepted: DataFrame) -> DataFrame:
     """Meals holding each unordered pair of different ingredients.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import rounded_sum
-from platewise.operators import energy, favorites, logs
+from platewise.operators import energy, favorites, logs, reports
 from platewise.plans import context
 from platewise.sources.tables import read_distinct, read_table, utc_date
 from platewise.storage import fresh_dir, read_parquet_or_none
@@ -183,3 +185,20 @@ def calorie_page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "max_entry",
         *budget,
     )
+
+
+ACTIVITY_TIMES = {
+    "meal_responses": "received_at",
+    "photo_uploads": "uploaded_at",
+    "calorie_events": "ts",
+    "favorite_events": "ts",
+    "profile_updates": "updated_at",
+    "compare_requests": "ts",
+    "search_requests": "ts",
+}
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week in which users first did anything, how many of them were active again in each later week."""
+    parts = [read_table(spark, tables_dir, name).select("user_id", F.col(at).alias("at")) for name, at in ACTIVITY_TIMES.items()]
+    return reports.cohort_retention(reduce(DataFrame.unionByName, parts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import compare, history, learning, matching, photos, proposals, reports, sketches, variants
+from platewise.operators import aliases, compare, history, learning, matching, photos, proposals, reports, sketches, variants
 from platewise.operators.parse import accepted
 from platewise.plans import context
 from platewise.plans.ingest import HISTORY_COLUMNS, ingest_meal_analyses as run_ingest
@@ -368,3 +368,13 @@ def catalog_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
     last_file_id = read_table(spark, tables_dir, "catalog_files").select(F.coalesce(F.max("file_id"), F.lit(0))).scalar()
     proposals.draft_catalog_files(drafts, last_file_id).write.parquet(f"{root}/catalog_files")
     return drafts
+
+
+def catalog_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For names the catalog doesn't know, the catalog food named inside them, to be reviewed as aliases."""
+    return aliases.catalog_aliases(context.history_table(spark, tables_dir), context.catalog_table(spark, tables_dir))
+
+
+def diet_tag_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analyses whose dietary tags contradict their allergens after catalog correction."""
+    return reports.diet_tag_conflicts(context.history_table(spark, tables_dir))
