@@ -38,15 +38,17 @@ def containment_links(keys: DataFrame) -> DataFrame:
     """(a, b) with b a proper substring of a, both keys.
 
     A key is looked up by its rarest piece of PIECE_LENGTH characters (a shorter key by itself)
-    among the pieces of all keys, so the work grows with the length of a name, not its square."""
+    among the pieces of all keys, so the work grows with the length of a name, not its square.
+    Spark takes the pieces for as small as the keys they are from and would send all of them through
+    its driver to every executor, so these joins are hinted to shuffle."""
     key = F.col("key")
     longest = F.least(F.length(key), F.lit(PIECE_LENGTH))
     held = F.flatten(F.transform(F.sequence(F.lit(1), longest), lambda length: _pieces(key, length)))
     holders = keys.select(key.alias("a"), F.explode(F.array_distinct(held)).alias("piece"))
     counts = holders.groupBy("piece").agg(F.count("*").alias("holders"))
-    own = keys.select(key.alias("b"), F.explode(_pieces(key, longest)).alias("piece")).join(counts, "piece")
+    own = keys.select(key.alias("b"), F.explode(_pieces(key, longest)).alias("piece")).join(counts.hint("merge"), "piece")
     rarest = own.groupBy("b").agg(F.min(F.struct("holders", "piece"))["piece"].alias("piece"))
-    found = holders.join(rarest, "piece")
+    found = holders.hint("merge").join(rarest, "piece")
     return found.filter((F.col("a") != F.col("b")) & F.col("a").contains(F.col("b"))).select("a", "b")
 
 
@@ -88,6 +90,7 @@ def name_variant_groups(history: DataFrame) -> DataFrame:
     work = fresh_dir(history.sparkSession, "variant-groups")
     keys.write.parquet(f"{work}/keys")
     keys = history.sparkSession.read.parquet(f"{work}/keys")
-    groups = connected_components(keys.select("key"), containment_links(keys), work)
+    containment_links(keys).write.parquet(f"{work}/links")  # every round of the components reads them
+    groups = connected_components(keys.select("key"), history.sparkSession.read.parquet(f"{work}/links"), work)
     sizes = groups.groupBy("group_key").agg(F.count("*").alias("group_size"))
     return groups.join(sizes, "group_key").join(keys, "key").select("key", "group_key", "group_size", "analyses")
