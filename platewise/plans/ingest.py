@@ -74,9 +74,23 @@ def read_match_indexes(spark: SparkSession, path: str) -> tuple[DataFrame, ...]:
     return tuple(spark.read.parquet(f"{path}/{name}") for name in MATCH_INDEXES)
 
 
+def distinct_replies(replies: DataFrame) -> DataFrame:
+    """One row per response_id.
+
+    Only ids are grouped to find those that repeat, and only their replies are sorted and shuffled with
+    their text. The ids are written, so that Spark knows how few they are before it plans the joins."""
+    path = fresh_dir(replies.sparkSession, "repeated-replies")
+    counts = replies.groupBy(F.col("response_id").alias("_repeated")).agg(F.count("*").alias("_rows"))
+    counts.filter("_rows > 1").select("_repeated").write.parquet(path)
+    repeated = replies.sparkSession.read.parquet(path)
+    same = F.col("response_id").eqNullSafe(F.col("_repeated"))
+    copies = replies.join(repeated, same, "left_semi").dropDuplicates(["response_id"])
+    return replies.join(repeated, same, "left_anti").unionByName(copies)
+
+
 def parse_distinct_replies(replies: DataFrame) -> DataFrame:
     """One parsed row per response_id (repeated deliveries collapsed first)."""
-    return parse_replies(replies.dropDuplicates(["response_id"]))
+    return parse_replies(distinct_replies(replies))
 
 
 def history_rows(parsed: DataFrame, catalog: DataFrame, indexes=None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Jobs that write tables: exactly-once ingest, catalog re-enrichment, profile merges, and
 results that do not depend on partitioning or on batch versus stream execution."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 import tempfile
 
@@ -13,7 +15,7 @@ from platewise.operators import energy, logs
 from platewise.plans import catalog_reports, context, log_reports, meal_reports, stream_reports
 from platewise.plans.ingest import ingest_meal_analyses, reenrich_history
 from platewise.folders import FolderTable
-from platewise.plans.ingest import WrittenKeys, append_history, parse_distinct_replies
+from platewise.plans.ingest import WrittenKeys, append_history, history_rows, parse_distinct_replies
 from platewise.operators.parse import REJECT_REASONS
 from platewise.sources.tables import utc_hour_start
 from tests.fixtures import CATALOG_JSON, catalog_files, replies
@@ -24,6 +26,13 @@ def workdir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+def plan_text(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def test_ingest_is_exactly_once(spark, workdir):
     catalog = cat.load_food_catalog(catalog_files(spark)).cache()
     # Invented replies: two batches overlapping in seq 3 and 4, and one repeated delivery.
@@ -181,3 +190,18 @@ def test_changed_tables_are_read_again(spark, data_dir):
     more = '{"made up dish": {"calories": 1, "protein": 1, "carbs": 1, "fat": 1}}'
     spark.createDataFrame([(10**6, "more.json", more)], files.schema).write.mode("append").parquet(f"{root}/catalog_files.parquet")
     assert context.catalog_table(spark, f"file://{root}").count() == before + 1
+
+
+def test_only_repeated_replies_are_shuffled_with_their_text(spark, workdir):
+    # Invented replies: one is delivered three times, and two have no id.
+    first = replies(spark, ['{"name": "oat"}', '{"name": "fig"}', "nothing"])
+    unnamed = first.filter("seq = 2").withColumn("response_id", F.lit(None).cast("bigint"))
+    again = first.filter("seq = 1")
+    for part in (first, unnamed, unnamed, again, again):
+        part.write.mode("append").parquet(f"{workdir}/replies")
+    parsed = parse_distinct_replies(spark.read.parquet(f"{workdir}/replies"))
+    plan = plan_text(parsed)
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted((r["response_id"] or 0, r["name"] or "") for r in parsed.collect()) == sorted(
+        [(0, "fig"), *[(r["response_id"], name) for r, name in zip(first.orderBy("seq").collect(), ("oat", "fig", ""))]]
+    )
