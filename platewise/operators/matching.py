@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.keys import name_key, present_key, spread_null_key
 from platewise.functions.text import python_float_text, truncated_text
+from platewise.storage import fresh_dir
 
 MATCH_EXACT, MATCH_PARTIAL, MATCH_NONE = "exact", "partial", "none"
 
@@ -159,8 +160,13 @@ def enrich(analyses: DataFrame, catalog: DataFrame, indexes: tuple[DataFrame, ..
     Adds ``match_type``, ``catalog_food`` and ``was_enriched``; keeps every other column and the
     row count. Calories become truncated whole-number text, macros the catalog value with a
     ``g`` unit; no portion scaling. Names are resolved once per distinct name and joined back;
-    AQE splits the partitions of very popular names in that join."""
-    return apply_matches(analyses, match_names(distinct_names(analyses), catalog, indexes))
+    AQE splits the partitions of very popular names in that join.
+
+    Names that have a food are written first. So Spark knows how few they are before it plans the
+    join, and shuffles the analyses, which are wide, only where the names are too many to send around."""
+    path = fresh_dir(analyses.sparkSession, "matched-names")
+    match_names(distinct_names(analyses), catalog, indexes).filter("catalog_food is not null").write.parquet(path)
+    return apply_matches(analyses, analyses.sparkSession.read.parquet(path))
 
 
 def search_requests(

@@ -205,3 +205,11 @@ def test_only_repeated_replies_are_shuffled_with_their_text(spark, workdir):
     assert sorted((r["response_id"] or 0, r["name"] or "") for r in parsed.collect()) == sorted(
         [(0, "fig"), *[(r["response_id"], name) for r, name in zip(first.orderBy("seq").collect(), ("oat", "fig", ""))]]
     )
+
+
+def test_analyses_stay_in_place_while_their_names_are_matched(spark, workdir):
+    catalog = cat.load_food_catalog(catalog_files(spark)).cache()
+    parse_distinct_replies(replies(spark, ['{"name": "oat"}', '{"name": "zzz"}'])).write.parquet(f"{workdir}/parsed")
+    rows = history_rows(spark.read.parquet(f"{workdir}/parsed"), catalog)
+    assert "Exchange hashpartitioning" not in plan_text(rows)
+    assert rows.count() == 2
