@@ -68,7 +68,7 @@ def parsed_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     with _build_lock:
         if key not in _written:
             path = fresh_dir(spark, "parsed-replies")
-            parse_distinct_replies(read_table(spark, tables_dir, "meal_responses")).write.parquet(path)
+            parse_distinct_replies(read_table(spark, tables_dir, "meal_responses")).write.parquet(path, compression="zstd")
             _written[key] = path
     return spark.read.parquet(_written[key])
 

@@ -159,7 +159,7 @@ def append_history(parsed: DataFrame, catalog: DataFrame, history_path: str, qua
 def stage_replies(replies: DataFrame) -> DataFrame:
     """Parse replies into a table in the shared folder, so that an executor lost later costs no second parsing."""
     staged = fresh_dir(replies.sparkSession, "parsed-batch")
-    parse_distinct_replies(replies).write.parquet(staged)
+    parse_distinct_replies(replies).write.parquet(staged, compression="zstd")
     return replies.sparkSession.read.parquet(staged)
 
 
