@@ -156,6 +156,16 @@ def test_lines_at_the_edit_limit_go_as_in_brute_force(spark):
     assert gone <= similar and len(gone) >= 0.98 * len(similar)
 
 
+def test_blocks_of_lines_are_shuffled_once(spark):
+    width = line_dedup.SKETCH_BYTES + line_dedup.CHECK_BYTES * line_dedup.BLOCKS
+    alone, twice = bytes(range(width)), bytes(width)
+    classes = spark.createDataFrame([(1, twice), (2, alone), (3, twice)], "id long, sketch binary")
+    shared = line_dedup.shared_blocks(classes)
+    assert sorted((r["id"], r["n"]) for r in shared.collect()) == [(1, 2)] * line_dedup.BLOCKS + [(3, 2)] * line_dedup.BLOCKS
+    assert shared._jdf.queryExecution().sparkPlan().toString().count("Scan") == 1
+    assert shared._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
 def test_edit_similarity_matches_dynamic_programming():
     rng = random.Random(1)
     for _ in range(300):
