@@ -112,6 +112,16 @@ def test_word_counts_never_claim_too_many_edits():
         assert line_dedup.least_edits(counts[:1], counts[1:])[0] <= edits
 
 
+def test_word_counts_tell_of_added_words():
+    rng = random.Random(6)
+    for _ in range(200):
+        line = [rng.randint(0, 600) for _ in range(rng.randint(8, 700))]
+        replaced, added = rng.randint(0, 8), rng.randint(0, 60)
+        other = [1000] * replaced + line[replaced:] + [rng.randint(0, 600) for _ in range(added)]
+        counts = line_dedup.word_counts([np.array(x, dtype=np.uint64) for x in (line, other)])
+        assert added <= line_dedup.least_edits(counts[:1], counts[1:], added)[0] <= replaced + added
+
+
 def test_repeated_lines_go_once(documents, rows, empty):
     found = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(documents).collect()}
     assert len(found) == len(rows)
