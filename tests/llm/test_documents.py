@@ -329,6 +329,19 @@ def test_mix_meets_its_targets(documents, rows, empty):
     assert source_mix.mix_sources(empty.withColumn("size", F.lit(0).cast("long"))).count() == 0
 
 
+def test_mix_goes_from_easy_to_hard(spark):
+    easy, hard = "We ran to the sea. It was hot. " * 9, "Constitutional interpretation presupposes jurisprudential sophistication " * 9
+    texts = spark.createDataFrame([(i, (hard, easy)[i % 2], f"s{i % 3}") for i in range(600)], "doc_id long, text string, source string")
+    sized = texts.withColumn("size", source_mix.word_count("text"))
+    mixed = source_mix.mix_sources(sized.withColumn("level", source_mix.reading_level("text", F.col("size")))).collect()
+    assert {r["row"]["level"] for r in mixed if r["row"]["text"] == easy} == {1}
+    assert {r["row"]["level"] for r in mixed if r["row"]["text"] == hard} == {14}
+    for source in ("s0", "s1", "s2"):
+        at = {text: [p for r in mixed if r["row"]["source"] == source and r["row"]["text"] == text for p in r["positions"]] for text in (easy, hard)}
+        assert 0 <= min(at[easy]) < max(at[easy]) <= min(at[hard]) < max(at[hard]) <= 1
+        assert len(set(at[easy])) == len(at[easy]) > 20 and len(at[hard]) > 20
+
+
 def test_article_without_menus_and_comments(spark):
     page = (
         "<html><head><title>T</title><script>x='</p>'</script></head><body><nav><a href=/a>Menu</a></nav>"
