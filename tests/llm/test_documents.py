@@ -330,6 +330,7 @@ def test_mix_meets_its_targets(documents, rows, empty):
 
 
 def test_mix_goes_from_easy_to_hard(spark):
+    # Both texts are made up for this test.
     easy, hard = "We ran to the sea. It was hot. " * 9, "Constitutional interpretation presupposes jurisprudential sophistication " * 9
     texts = spark.createDataFrame([(i, (hard, easy)[i % 2], f"s{i % 3}") for i in range(600)], "doc_id long, text string, source string")
     sized = texts.withColumn("size", source_mix.word_count("text"))
