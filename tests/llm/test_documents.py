@@ -267,6 +267,43 @@ def test_language_model_counts_and_gain(documents, rows, empty):
     assert lm_scoring.score_documents(empty.withColumn("learn", F.lit(True))).count() == 0
 
 
+def test_language_model_knows_which_word_follows(spark):
+    verse = "the cat sat on a mat while my dog ate some fish".split()
+    shuffled = verse[::2] + verse[1::2]
+    texts = [(i, " ".join(verse[i % 4 :] + verse[: i % 4]), True) for i in range(40)]
+    texts += [(100, " ".join(verse), False), (101, " ".join(shuffled), False)]
+    scored = lm_scoring.score_documents(spark.createDataFrame(texts, "doc_id long, text string, learn boolean"))
+    found = {r["doc_id"]: r for r in scored.collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 5
+
+
+def test_chances_of_all_followers_add_up(spark):
+    learned = [(-1 - i, f"a {'b' if i % 3 else 'c'} a d{i % 4} b", True) for i in range(60)]
+    words = ["a", "b", "c", "d0", "d1", "d2", "d3", "unseen"]
+    n = len(words)
+    asked = ["", *words, *(f"{u} {w}" for u in words for w in words)]
+    texts = learned + [(i, text, False) for i, text in enumerate(asked)]
+    scored = lm_scoring.score_documents(spark.createDataFrame(texts, "doc_id long, text string, learn boolean"))
+    score = np.array([r["score"] for r in scored.filter("doc_id >= 0").orderBy("doc_id").collect()])
+    # Each word's chances, scaled by its chance to end a text. That leaves the eigenvalues as they are,
+    # of which the largest is 1 if the chances of what follows each word add up to 1.
+    scaled = np.ones((n + 1, n + 1))
+    scaled[0] = 10 ** score[: n + 1]
+    scaled[1:, 1:] = 10 ** (score[n + 1 :].reshape(n, n) - score[1 : n + 1, None])
+    assert max(abs(np.linalg.eigvals(scaled))) == pytest.approx(1, abs=1e-6)
+
+
+def test_busy_words_have_several_rooms():
+    hashes = np.sort(np.append(0, np.random.default_rng(1).integers(1, 1 << 63, 500))).astype(np.uint64)
+    common = lm_scoring.Common(hashes[:2], np.array([3 * lm_scoring.ROOM_CUSTOMERS, 9]), np.array([0.1, 0.1]), 1e-7)
+    tokens = np.random.default_rng(2).integers(0, 501, 50_000)
+    pairs = lm_scoring.word_pairs(hashes, tokens, common)
+    assert (pairs.second[pairs.of_token] == tokens).all()
+    assert (pairs.first[pairs.of_token] == np.append(0, tokens[:-1])).all()
+    assert (pairs.shares == 4).sum() == 4 and len(pairs.rooms) == len(set(np.append(0, tokens[:-1]).tolist())) + 3
+
+
 def test_quality_measures_match_plain_python(rows):
     for row in rows:
         text, own = row[1] or "", [w.decode() for w in words(row[1], lower=False)]
